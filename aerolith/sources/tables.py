@@ -18,6 +18,13 @@ TABLES = (
     "predictions",
 )
 
+OBSERVATION_COLUMNS = (
+    "seq", "station_id", "measured_at", "ingested_at", "temp_k", "temp_c", "feels_like_k", "feels_like_c",
+    "temp_min_k", "temp_max_k", "pressure_hpa", "humidity_pct", "visibility_m", "wind_speed_ms", "wind_deg",
+    "wind_gust_ms", "clouds_pct", "rain_1h_mm", "snow_1h_mm", "weather_id", "weather_main", "weather_description",
+    "weather_icon", "sunrise_at", "sunset_at", "lat", "lon", "raw_payload",
+)
+
 
 def table_path(base: str, name: str) -> str:
     return f"{base.rstrip('/')}/{name}.parquet"

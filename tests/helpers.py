@@ -2,24 +2,34 @@
 
 from __future__ import annotations
 
+import datetime
 import decimal
 import math
 
+import numpy as np
 import pandas as pd
 
 
 def _norm(v):
-    if v is None:
+    if v is None or v is pd.NA or v is pd.NaT:
         return None
     if isinstance(v, float) and math.isnan(v):
         return None
+    if isinstance(v, datetime.datetime):
+        v = pd.Timestamp(v)
+    elif isinstance(v, datetime.date):
+        return pd.Timestamp(v).to_datetime64().astype("datetime64[us]")
+    if isinstance(v, np.datetime64):
+        if np.isnat(v):
+            return None
+        return v.astype("datetime64[us]")
     if isinstance(v, decimal.Decimal):
         return float(v)
     if isinstance(v, pd.Timestamp):
         if v.tzinfo is not None:
             v = v.tz_convert("UTC").tz_localize(None)
-        return v.to_datetime64()
-    if hasattr(v, "item") and not isinstance(v, (str, bytes)):
+        return v.to_datetime64().astype("datetime64[us]")
+    if isinstance(v, (np.integer, np.floating, np.bool_)):
         try:
             return v.item()
         except (ValueError, AttributeError):
