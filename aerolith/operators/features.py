@@ -139,8 +139,13 @@ def build_features(obs: DataFrame, tz: str = DEFAULT_TZ) -> DataFrame:
 
 
 def complete_cases(feat: DataFrame, cols=FEATURES + TARGETS) -> DataFrame:
-    """Rows with every feature and target present."""
-    return feat.dropna(subset=list(cols))
+    """Rows with every feature and target present.
+
+    One count of non-null values instead of a NULL test per column keeps the
+    optimizer from deriving a constraint per column through the wide plan.
+    """
+    present = F.size(F.array_compact(F.array(*[F.col(c).cast("double") for c in cols])))
+    return feat.where(present == F.lit(len(cols)))
 
 
 def chronological_split(feat: DataFrame, train_share: float = 0.8) -> DataFrame:
