@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from aerolith.operators import accuracy
 from aerolith.session import use_utc
-from aerolith.sources.tables import distinct_observations, read_table
+from aerolith.sources.tables import read_table
 
 AS_OF = "2026-01-01 00:00:00"
 
@@ -42,7 +42,7 @@ def backfill_actuals(spark: SparkSession, tables: str, as_of=AS_OF) -> DataFrame
     """The predictions table with past forecasts' actuals filled in."""
     use_utc(spark)
     return accuracy.backfill_actuals(read_table(spark, tables, "predictions"),
-                                     distinct_observations(read_table(spark, tables, "observations")), as_of)
+                                     read_table(spark, tables, "observations"), as_of)
 
 
 def write_backfill_snapshot(spark: SparkSession, predictions_path: str, observations_path: str, output_path: str,
@@ -55,7 +55,7 @@ def write_backfill_snapshot(spark: SparkSession, predictions_path: str, observat
     """
     use_utc(spark)
     preds = spark.read.parquet(predictions_path)
-    out = accuracy.backfill_actuals(preds, distinct_observations(spark.read.parquet(observations_path)), as_of)
+    out = accuracy.backfill_actuals(preds, spark.read.parquet(observations_path), as_of)
     out.write.mode("errorifexists").parquet(output_path)
     before = preds.where("actual_temp_c IS NOT NULL").count()
     after = spark.read.parquet(output_path).where("actual_temp_c IS NOT NULL").count()

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from aerolith.operators import accuracy, features, forecast
 from aerolith.operators.evaluation import error_metrics
 from aerolith.session import new_run_dir, use_utc, work_dir
-from aerolith.sources.tables import distinct_observations, read_table, table_path
+from aerolith.sources.tables import read_table, table_path
 from aerolith.streaming.sinks import path_exists
 
 AS_OF = "2026-01-01 00:00:00"
@@ -30,7 +30,7 @@ def split_features(spark: SparkSession, tables: str) -> DataFrame:
     """
     use_utc(spark)
     work_dir(spark)
-    obs = distinct_observations(read_table(spark, tables, "observations"))
+    obs = read_table(spark, tables, "observations")
     return features.chronological_split(features.build_features(obs).checkpoint(), TRAIN_SHARE)
 
 
@@ -97,7 +97,7 @@ def rank_features(spark: SparkSession, tables: str) -> DataFrame:
 def latest_features(spark: SparkSession, tables: str, as_of=AS_OF) -> DataFrame:
     """Newest feature row per station from its last 55 hours."""
     use_utc(spark)
-    return forecast.latest_features(distinct_observations(read_table(spark, tables, "observations")), as_of)
+    return forecast.latest_features(read_table(spark, tables, "observations"), as_of)
 
 
 def cycle_forecasts(spark: SparkSession, obs: DataFrame, preds: DataFrame, models, as_of) -> DataFrame:
@@ -110,7 +110,7 @@ def cycle_forecasts(spark: SparkSession, obs: DataFrame, preds: DataFrame, model
 def forecast_cycle(spark: SparkSession, tables: str, as_of=AS_OF, **params) -> DataFrame:
     """The forecasts one cycle at ``as_of`` appends for all stations."""
     models, _ = trained_models(spark, tables, **params)
-    obs = distinct_observations(read_table(spark, tables, "observations"))
+    obs = read_table(spark, tables, "observations")
     return cycle_forecasts(spark, obs, read_table(spark, tables, "predictions"), models, as_of)
 
 
@@ -119,7 +119,7 @@ def run_forecast_cycle(spark: SparkSession, observations_path: str, predictions_
     """One cycle: load models, append forecasts, then backfill actuals into a new snapshot."""
     use_utc(spark)
     models = forecast.load_models(models_path)
-    obs = distinct_observations(spark.read.parquet(observations_path))
+    obs = spark.read.parquet(observations_path)
     preds = spark.read.parquet(predictions_path)
     rows = cycle_forecasts(spark, obs, preds, models, as_of).checkpoint()
     n = rows.count()
@@ -134,3 +134,24 @@ def run_forecast_cycle(spark: SparkSession, observations_path: str, predictions_
     updated = accuracy.backfill_actuals(spark.read.parquet(predictions_path), obs, as_of)
     updated.write.mode("errorifexists").parquet(snapshot_path)
     return {"forecasts": n}
+
+
+def holdout_residual_distribution(spark: SparkSession, tables: str, **params) -> DataFrame:
+    """Error histogram (50 bins per horizon) of the trained models on the test rows."""
+    from aerolith.operators.evaluation import residual_distribution
+
+    return residual_distribution(score_holdout(spark, tables, **params))
+
+
+def holdout_bias_by_decile(spark: SparkSession, tables: str, **params) -> DataFrame:
+    """Mean actual and error of the trained models by decile of the actual, on the test rows."""
+    from aerolith.operators.evaluation import bias_by_decile
+
+    return bias_by_decile(score_holdout(spark, tables, **params))
+
+
+def holdout_error_by_calendar(spark: SparkSession, tables: str, **params) -> DataFrame:
+    """MAE of the trained models per horizon by local hour and month of issue."""
+    from aerolith.operators.evaluation import error_by_calendar
+
+    return error_by_calendar(score_holdout(spark, tables, **params))

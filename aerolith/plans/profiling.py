@@ -20,19 +20,29 @@ def readings(spark: SparkSession, tables: str) -> DataFrame:
     return distinct_observations(read_table(spark, tables, "observations"))
 
 
+def stored_rows(spark: SparkSession, tables: str) -> DataFrame:
+    """Readings as stored, copies included, for aggregates that copies cannot change."""
+    use_utc(spark)
+    return read_table(spark, tables, "observations")
+
+
 def filled_series(spark: SparkSession, tables: str) -> DataFrame:
-    """The filled and interpolated hourly series of every station."""
-    return hourly.fill_and_interpolate(hourly.resample_hourly(readings(spark, tables)))
+    """The filled and interpolated hourly series of every station.
+
+    Resampling keeps the value at the latest (time, seq) of each hour, which
+    copies of a row share, so it reads the stored rows without a dedup pass.
+    """
+    return hourly.fill_and_interpolate(hourly.resample_hourly(stored_rows(spark, tables)))
 
 
 def resample_hourly(spark: SparkSession, tables: str) -> DataFrame:
     """One row per station and hour with the last known value of each measure."""
-    return hourly.resample_hourly(readings(spark, tables))
+    return hourly.resample_hourly(stored_rows(spark, tables))
 
 
 def last_reading_per_hour(spark: SparkSession, tables: str) -> DataFrame:
     """The latest stored row of each station and UTC hour."""
-    return hourly.last_reading_per_hour(readings(spark, tables))
+    return hourly.last_reading_per_hour(stored_rows(spark, tables))
 
 
 def fill_and_interpolate(spark: SparkSession, tables: str) -> DataFrame:

@@ -24,6 +24,12 @@ def _obs(spark: SparkSession, tables: str) -> DataFrame:
     return distinct_observations(read_table(spark, tables, "observations"))
 
 
+def _stored(spark: SparkSession, tables: str) -> DataFrame:
+    """Rows as stored; for maxima and latest values, which copies cannot change."""
+    use_utc(spark)
+    return read_table(spark, tables, "observations")
+
+
 def edge_observations(spark: SparkSession, tables: str) -> DataFrame:
     """The three oldest and three newest readings of each station."""
     return reports.edge_observations(_obs(spark, tables), 3)
@@ -42,7 +48,7 @@ def series_summary(spark: SparkSession, tables: str) -> DataFrame:
 
 def station_status_board(spark: SparkSession, tables: str, as_of=AS_OF) -> DataFrame:
     """Freshness, current temperature and alerts of the last 24 hours per station."""
-    obs = _obs(spark, tables)
+    obs = _stored(spark, tables)
     return reports.station_status_board(
         read_table(spark, tables, "stations"), obs, read_table(spark, tables, "alerts"), as_of
     )
@@ -99,12 +105,12 @@ def alert_firing(spark: SparkSession, tables: str, as_of=AS_OF) -> DataFrame:
 
 def freshness(spark: SparkSession, tables: str, as_of=AS_OF) -> DataFrame:
     """Minutes since each station's newest reading, with a status."""
-    return reports.freshness(_obs(spark, tables), as_of)
+    return reports.freshness(_stored(spark, tables), as_of)
 
 
 def current_temperature(spark: SparkSession, tables: str) -> DataFrame:
     """Temperature of each station's newest reading, with its colour band."""
-    return reports.current_temperature(_obs(spark, tables))
+    return reports.current_temperature(_stored(spark, tables))
 
 
 def dataset_extent(spark: SparkSession, tables: str) -> DataFrame:

@@ -38,11 +38,16 @@ def distinct_observations(obs: DataFrame) -> DataFrame:
     """Stored readings with retried appends collapsed.
 
     A retried append repeats a whole row under the same ``seq``, so rows equal
-    in ``seq`` are copies.  Keying the dedup on ``seq`` alone keeps the shuffle
-    key narrow, and the partial aggregate collapses copies before the shuffle,
-    so a large group of copies never reaches one task whole.
+    in ``seq`` are copies.  The dedup key also names station and time, which
+    copies share: filters on them are then pushed below the dedup into the
+    scan.  The partial aggregate collapses copies before the shuffle, so a
+    large group of copies never reaches one task whole.
+
+    Aggregates that only take maxima, minima or the value at the latest
+    (time, seq) give the same result with or without copies and skip this
+    step and its shuffle.
     """
-    return obs.dropDuplicates(["seq"])
+    return obs.dropDuplicates(["station_id", "measured_at", "seq"])
 
 
 def observations(spark: SparkSession, base: str) -> DataFrame:
