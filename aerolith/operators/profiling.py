@@ -153,8 +153,8 @@ def kernel_density(filled: DataFrame, cols=DISTRIBUTION_VARS, points: int = 1000
     reach = F.lit(KERNEL_REACH) * F.col("h")
     first = F.greatest(F.ceil((F.col("x") - reach - F.col("g0")) / F.col("step")), F.lit(0)).cast("int")
     last = F.least(F.floor((F.col("x") + reach - F.col("g0")) / F.col("step")), F.lit(points - 1)).cast("int")
-    spread = j.select("variable", "x", "cnt", "h", "g0", "step",
-                      F.explode(F.sequence(first, last)).alias("point"))
+    spread = j.where(first <= last).select("variable", "x", "cnt", "h", "g0", "step",
+                                           F.explode(F.sequence(first, last)).alias("point"))
     gx = F.col("g0") + F.col("point") * F.col("step")
     z = (gx - F.col("x")) / F.col("h")
     terms = spread.select("variable", "point", (F.col("cnt") * F.exp(-0.5 * z * z)).alias("k"))
@@ -259,29 +259,34 @@ def hour_weekday_pivot(filled: DataFrame, tz: str = DEFAULT_TZ) -> DataFrame:
 
 
 def correlation_matrix(filled: DataFrame, cols=CORRELATED) -> DataFrame:
-    """Pearson r and pair count for each pair of columns, lower triangle, per station."""
+    """Pearson r and pair count for each pair of columns, lower triangle, per station.
+
+    Each row is spread into one (pair, a, b) row per pair and aggregated per
+    (station, pair): a narrow aggregate that is partially combined before the
+    shuffle, rather than one very wide aggregate row.
+    """
     pairs = [(a, b) for i, a in enumerate(cols) for b in cols[i + 1:]]
-    aggs = []
-    for k, (a, b) in enumerate(pairs):
-        aggs += [pair_count(a, b).alias(f"n{k}"), safe_corr(a, b).alias(f"r{k}")]
-    one = filled.groupBy("station_id").agg(*aggs)
-    items = [F.struct(F.lit(a).alias("var_a"), F.lit(b).alias("var_b"), F.col(f"n{k}").cast("long").alias("n"),
-                      F.col(f"r{k}").alias("r")) for k, (a, b) in enumerate(pairs)]
-    return _stack(one, ["station_id"], items)
+    items = [F.struct(F.lit(a).alias("var_a"), F.lit(b).alias("var_b"), F.col(a).cast("double").alias("_a"),
+                      F.col(b).cast("double").alias("_b")) for a, b in pairs]
+    long = filled.select("station_id", F.inline(F.array(*items)))
+    return long.groupBy("station_id", "var_a", "var_b").agg(
+        pair_count("_a", "_b").cast("long").alias("n"), safe_corr("_a", "_b").alias("r"))
 
 
 def lagged_correlations(df: DataFrame, keys, order: str, col: str, max_lag: int = MAX_LAG) -> DataFrame:
-    """Pearson r between a series and itself k rows earlier, k = 1..max_lag, per group."""
+    """Pearson r between a series and itself k rows earlier, k = 1..max_lag, per group.
+
+    ``_n`` is the number of non-null values of the series.  The lagged
+    copies are spread into one row per lag and aggregated per (group, lag).
+    """
     w = Window.partitionBy(*keys).orderBy(order)
-    lags = df.select(*keys, F.col(col).cast("double").alias("_x"),
-                     *[F.lag(F.col(col).cast("double"), k).over(w).alias(f"_l{k}") for k in range(1, max_lag + 1)])
-    aggs = [F.count("_x").alias("_n")]
-    for k in range(1, max_lag + 1):
-        aggs += [pair_count("_x", f"_l{k}").alias(f"p{k}"), safe_corr("_x", f"_l{k}").alias(f"r{k}")]
-    one = lags.groupBy(*keys).agg(*aggs)
-    items = [F.struct(F.lit(k).alias("lag"), F.col(f"p{k}").cast("long").alias("pairs"), F.col(f"r{k}").alias("r"))
-             for k in range(1, max_lag + 1)]
-    return one.select(*keys, "_n", F.inline(F.array(*items)))
+    x = F.col(col).cast("double")
+    lagged = df.select(*keys, x.alias("_x"), *[F.lag(x, k).over(w).alias(f"_l{k}") for k in range(1, max_lag + 1)])
+    items = [F.struct(F.lit(k).alias("lag"), F.col(f"_l{k}").alias("_y")) for k in range(1, max_lag + 1)]
+    long = lagged.select(*keys, "_x", F.inline(F.array(*items)))
+    return long.groupBy(*keys, "lag").agg(
+        F.count("_x").alias("_n"), pair_count("_x", "_y").cast("long").alias("pairs"),
+        safe_corr("_x", "_y").alias("r"))
 
 
 def autocorrelation(filled: DataFrame, col: str = "temp_c", max_lag: int = MAX_LAG) -> DataFrame:

@@ -149,7 +149,9 @@ def alert_batch(spark: SparkSession, ctx: DataFrame, batch_id: int, stored: Sequ
                 topic: str, emitted: str, id_base: int) -> None:
     """Rules, repeat guard and both sinks for one micro-batch; the batch is computed once."""
     now = F.current_timestamp()
+    ctx = ctx.persist()
     cands = first_alert_per_reading_time(context_alerts(ctx), "msg_offset")
+    lo, hi = ctx.agg(F.min("measured_at"), F.max("measured_at")).first()
     guard = [s.select("station_id", "alert_type", "measured_at") for s in stored]
     earlier = read_batches(spark, table, ALERTS, before=batch_id)
     if earlier is not None:
@@ -157,6 +159,9 @@ def alert_batch(spark: SparkSession, ctx: DataFrame, batch_id: int, stored: Sequ
     g = guard[0]
     for x in guard[1:]:
         g = g.unionByName(x)
+    if lo is not None:
+        # Stored alerts outside the batch's reading times cannot match it.
+        g = g.where(F.col("measured_at").between(F.lit(lo), F.lit(hi)))
     fresh = new_alerts(cands, g).persist()
     try:
         write_batch(alert_table_rows(fresh, now, id_base), table, batch_id)
@@ -164,6 +169,7 @@ def alert_batch(spark: SparkSession, ctx: DataFrame, batch_id: int, stored: Sequ
         write_batch(fresh.select(*STREAM_ALERT_COLUMNS), emitted, batch_id)
     finally:
         fresh.unpersist()
+        ctx.unpersist()
 
 
 def start_alert_stream(spark: SparkSession, messages: DataFrame, stored_alerts: Sequence[DataFrame], table: str,
