@@ -168,18 +168,33 @@ def pressure_alerts(readings: DataFrame, delta: float = 5.0, chunk_rows: int = D
                    direction, message, "seq")
 
 
-def anomaly_alerts(readings: DataFrame, chunk_rows: int = DEFAULT_CHUNK_ROWS) -> DataFrame:
-    """All four rules over deduplicated readings: at most one alert per rule and row."""
-    cols = readings.select("station_id", "seq", "measured_at", "temp_c", "pressure_hpa",
-                           "wind_speed_ms", "visibility_m")
+def anomaly_alerts(readings: DataFrame, chunk_rows: int = DEFAULT_CHUNK_ROWS, copies: bool = True) -> DataFrame:
+    """All four rules over the readings: at most one alert per rule and row.
+
+    With ``copies`` the input may hold stored copies of a row (same seq).
+    Each rule then drops NULL inputs and collapses copies on its own narrow
+    projection, so only the rows a rule can use are shuffled; the wind and
+    visibility rules filter to alerting rows before any shuffle.
+    """
+    def prepared(value: str, condition=None) -> DataFrame:
+        d = readings.select("station_id", "seq", "measured_at", value).where(F.col(value).isNotNull())
+        if condition is not None:
+            d = d.where(condition)
+        return distinct_readings(d) if copies else d
+
     return (
-        temperature_alerts(cols, chunk_rows=chunk_rows)
-        .unionByName(pressure_alerts(cols, chunk_rows=chunk_rows))
-        .unionByName(wind_alerts(cols))
-        .unionByName(visibility_alerts(cols))
+        temperature_alerts(prepared("temp_c"), chunk_rows=chunk_rows)
+        .unionByName(pressure_alerts(prepared("pressure_hpa"), chunk_rows=chunk_rows))
+        .unionByName(wind_alerts(prepared("wind_speed_ms", F.col("wind_speed_ms") > F.lit(Decimal("15")))))
+        .unionByName(visibility_alerts(prepared("visibility_m", F.col("visibility_m") < F.lit(1000))))
     )
 
 
+def distinct_readings(df: DataFrame) -> DataFrame:
+    """Copies of a stored row share (station, time, seq); keep one."""
+    return df.dropDuplicates(["station_id", "measured_at", "seq"])
+
+
 def first_alert_per_reading_time(alerts: DataFrame, order_col: str = "seq") -> DataFrame:
     """One alert per (station, type, measured_at): the lowest ``order_col`` wins."""
     best = F.min_by(F.struct(*[c for c in alerts.columns]), F.col(order_col))

@@ -13,7 +13,7 @@ from aerolith.operators.anomalies import (
     new_alerts,
 )
 from aerolith.session import use_utc
-from aerolith.sources.tables import distinct_observations, read_table
+from aerolith.sources.tables import read_table
 
 ALERT_TYPE_CODE = {"TEMP_ANOMALY": 0, "PRESSURE_DROP": 1, "HIGH_WIND": 2, "LOW_VISIBILITY": 3}
 
@@ -69,13 +69,12 @@ WHERE NOT EXISTS (SELECT 1 FROM alerts a WHERE a.station_id = b.station_id
 def anomaly_alerts(spark: SparkSession, tables: str, chunk_rows: int = DEFAULT_CHUNK_ROWS) -> DataFrame:
     """Apply the four alert rules to every stored reading."""
     use_utc(spark)
-    obs = distinct_observations(read_table(spark, tables, "observations"))
-    return apply_rules(obs, chunk_rows=chunk_rows).select(*ALERT_COLUMNS)
+    return apply_rules(read_table(spark, tables, "observations"), chunk_rows=chunk_rows).select(*ALERT_COLUMNS)
 
 
 def scan_candidates(obs: DataFrame, stored_alerts: DataFrame, chunk_rows: int = DEFAULT_CHUNK_ROWS) -> DataFrame:
     """Alerts the rules give on ``obs`` that ``stored_alerts`` lacks, one per reading time."""
-    cands = first_alert_per_reading_time(apply_rules(distinct_observations(obs), chunk_rows=chunk_rows))
+    cands = first_alert_per_reading_time(apply_rules(obs, chunk_rows=chunk_rows))
     return new_alerts(cands, stored_alerts).select(*ALERT_COLUMNS)
 
 
@@ -125,7 +124,7 @@ def run_historical_scan(
     from aerolith.session import work_dir
 
     work_dir(spark)
-    obs = distinct_observations(spark.read.parquet(observations_path))
+    obs = spark.read.parquet(observations_path)
     stored = spark.read.parquet(alerts_path)
     cands = first_alert_per_reading_time(apply_rules(obs, chunk_rows=chunk_rows)).checkpoint()
     fresh = new_alerts(cands, stored).checkpoint()
