@@ -7,6 +7,8 @@ recent hours, so training and serving share one feature builder.
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
+
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.feature import VectorAssembler
 from pyspark.ml.regression import GBTRegressor
@@ -24,11 +26,13 @@ TREES, DEPTH, STEP, SAMPLING, SEED = 300, 6, 0.05, 0.8, 42
 
 
 def model_pipeline(horizon: int, features=FEATURES, trees: int = TREES, depth: int = DEPTH, step: float = STEP,
-                   sampling: float = SAMPLING, seed: int = SEED, checkpoint_interval: int = 10) -> Pipeline:
+                   sampling: float = SAMPLING, seed: int = SEED, checkpoint_interval: int = 50) -> Pipeline:
     """Feature assembly plus a gradient-boosted regressor for one horizon.
 
     The assembler carries the ordered feature list, so a saved model knows
-    which columns it scores.
+    which columns it scores.  Boosting state is checkpointed every
+    ``checkpoint_interval`` rounds into the shared folder, which bounds the
+    lineage of a 300-round fit without writing every few rounds.
     """
     assembler = VectorAssembler(inputCols=list(features), outputCol="features", handleInvalid="keep")
     gbt = GBTRegressor(
@@ -40,10 +44,18 @@ def model_pipeline(horizon: int, features=FEATURES, trees: int = TREES, depth: i
 
 
 def train_models(train: DataFrame, horizons=HORIZONS, **params) -> dict[int, PipelineModel]:
-    """Fit one model per horizon on the same cached training rows."""
+    """Fit one model per horizon on the same cached training rows.
+
+    The fits are independent, so they are submitted together from one thread
+    each; each boosting round is a handful of small jobs, and running the
+    horizons side by side keeps the executors busy between them.
+    """
     cached = train.select(*FEATURES, *[f"target_temp_{h}h" for h in horizons]).persist()
     try:
-        return {h: model_pipeline(h, **params).fit(cached) for h in horizons}
+        cached.count()
+        with ThreadPoolExecutor(max_workers=len(horizons)) as pool:
+            futures = {h: pool.submit(model_pipeline(h, **params).fit, cached) for h in horizons}
+            return {h: f.result() for h, f in futures.items()}
     finally:
         cached.unpersist()
 
