@@ -85,7 +85,7 @@ def pressure_rule(p: Column, prev: Column, delta: float = 5.0) -> tuple[Column,
     return fires, F.abs(d), direction, message
 
 
-def _alerts(df: DataFrame, alert_type: str, severity: Column, trigger: Column, threshold: Column,
+def alert_rows(df: DataFrame, alert_type: str, severity: Column, trigger: Column, threshold: Column,
             direction: Column, message: Column, order_col: str) -> DataFrame:
     return df.select(
         "station_id",
@@ -106,7 +106,7 @@ def wind_alerts(readings: DataFrame, warn: float = 15.0, critical: float = 25.0,
     hits = readings.where(v > F.lit(Decimal(str(warn))))
     sev = F.when(v > F.lit(Decimal(str(critical))), F.lit("CRITICAL")).otherwise(F.lit("WARNING"))
     msg = F.format_string("Wind %.1f m/s above %.1f m/s", v.cast("double"), F.lit(float(warn)))
-    return _alerts(hits, "HIGH_WIND", sev, v, F.lit(Decimal(str(warn))), F.lit(None), msg, order_col)
+    return alert_rows(hits, "HIGH_WIND", sev, v, F.lit(Decimal(str(warn))), F.lit(None), msg, order_col)
 
 
 def visibility_alerts(readings: DataFrame, warn: int = 1000, critical: int = 200, order_col: str = "seq") -> DataFrame:
@@ -115,7 +115,7 @@ def visibility_alerts(readings: DataFrame, warn: int = 1000, critical: int = 200
     hits = readings.where(v < F.lit(warn))
     sev = F.when(v < F.lit(critical), F.lit("CRITICAL")).otherwise(F.lit("WARNING"))
     msg = F.format_string("Visibility %d m below %d m", v, F.lit(warn))
-    return _alerts(hits, "LOW_VISIBILITY", sev, v, F.lit(warn), F.lit(None), msg, order_col)
+    return alert_rows(hits, "LOW_VISIBILITY", sev, v, F.lit(warn), F.lit(None), msg, order_col)
 
 
 def temperature_context(
@@ -156,7 +156,7 @@ def temperature_alerts(readings: DataFrame, size: int = 20, sigma: float = 2.0,
         F.col("_x"), F.col("_n"), F.col("_s"), F.col("_q"), sigma, min_n
     )
     hits = ctx.where(fires)
-    return _alerts(hits, "TEMP_ANOMALY", F.lit("WARNING"), F.col("_x") / F.lit(1000), threshold,
+    return alert_rows(hits, "TEMP_ANOMALY", F.lit("WARNING"), F.col("_x") / F.lit(1000), threshold,
                    direction, message, "seq")
 
 
@@ -164,7 +164,7 @@ def pressure_alerts(readings: DataFrame, delta: float = 5.0, chunk_rows: int = D
     """PRESSURE_DROP (WARNING) where pressure moved more than ``delta`` hPa either way."""
     ctx = pressure_context(readings, chunk_rows)
     fires, change, direction, message = pressure_rule(F.col("pressure_hpa"), F.col("_prev_p"), delta)
-    return _alerts(ctx.where(fires), "PRESSURE_DROP", F.lit("WARNING"), change, F.lit(Decimal(str(delta))),
+    return alert_rows(ctx.where(fires), "PRESSURE_DROP", F.lit("WARNING"), change, F.lit(Decimal(str(delta))),
                    direction, message, "seq")
 
 

@@ -1,7 +1,7 @@
 """Dashboard, status and data-overview reports as jobs over the stored tables.
 
-Each job takes the session and the folder holding the tables; reference
-instants default to 2026-01-01 00:00 UTC.  The ``*_SQL`` constants state the
+Each job takes the session and the folder holding the tables; report
+times default to 2026-01-01 00:00 UTC.  The ``*_SQL`` constants state the
 same results in DuckDB over views named after the tables.
 """
 

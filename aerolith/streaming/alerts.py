@@ -23,7 +23,7 @@ from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from aerolith.operators.anomalies import (
-    _alerts,
+    alert_rows,
     first_alert_per_reading_time,
     new_alerts,
     pressure_rule,
@@ -109,10 +109,10 @@ def with_rule_context(readings: DataFrame) -> DataFrame:
 def context_alerts(ctx: DataFrame) -> DataFrame:
     """The four rules over readings with their window context, keyed by offset."""
     fires, threshold, direction, message = temperature_rule(F.col("_x"), F.col("_n"), F.col("_s"), F.col("_q"))
-    temp = _alerts(ctx.where(fires), "TEMP_ANOMALY", F.lit("WARNING"), F.col("_x") / F.lit(1000), threshold,
+    temp = alert_rows(ctx.where(fires), "TEMP_ANOMALY", F.lit("WARNING"), F.col("_x") / F.lit(1000), threshold,
                    direction, message, "msg_offset")
     pf, change, pdir, pmsg = pressure_rule(F.col("pressure_hpa"), F.col("_prev_p"))
-    pres = _alerts(ctx.where(pf), "PRESSURE_DROP", F.lit("WARNING"), change, F.lit(Decimal(5)), pdir, pmsg,
+    pres = alert_rows(ctx.where(pf), "PRESSURE_DROP", F.lit("WARNING"), change, F.lit(Decimal(5)), pdir, pmsg,
                    "msg_offset")
     return (temp.unionByName(pres).unionByName(wind_alerts(ctx, order_col="msg_offset"))
             .unionByName(visibility_alerts(ctx, order_col="msg_offset")).select(*STREAM_ALERT_COLUMNS))
