@@ -232,3 +232,105 @@ def null_profile_sql(columns=OBSERVATION_COLUMNS) -> str:
     """The NULL profile statement for a table with ``columns``."""
     cols = ", ".join(f"CAST({c} IS NULL AS INT) AS {c}" for c in columns)
     return NULL_PROFILE_SQL.replace("{cols}", cols)
+
+
+def _filled_sql() -> str:
+    measures = hourly.MEASURES
+    base = ", ".join(
+        f"coalesce({c}, 0)::DOUBLE AS {c}" if c in hourly.ZERO_FILLED
+        else "coalesce(wind_gust_ms, wind_speed_ms)::DOUBLE AS wind_gust_ms" if c == "wind_gust_ms"
+        else f"{c}::DOUBLE AS {c}" for c in measures)
+    sides = ",\n  ".join(
+        f"last_value(CASE WHEN {c} IS NOT NULL THEN t END IGNORE NULLS) OVER up AS {c}_bt, "
+        f"last_value({c} IGNORE NULLS) OVER up AS {c}_bv, "
+        f"first_value(CASE WHEN {c} IS NOT NULL THEN t END IGNORE NULLS) OVER down AS {c}_at, "
+        f"first_value({c} IGNORE NULLS) OVER down AS {c}_av" for c in hourly.INTERPOLATED)
+    out = ", ".join(
+        f"{c}" if c in hourly.ZERO_FILLED else
+        f"CASE WHEN {c}_bv IS NULL THEN NULL WHEN {c}_av IS NULL OR {c}_at = {c}_bt THEN {c}_bv "
+        f"ELSE {c}_bv + ({c}_av - {c}_bv) * ((t - {c}_bt) / ({c}_at - {c}_bt)) END AS {c}" for c in measures)
+    return f"""
+WITH h AS ({RESAMPLE_HOURLY_SQL}),
+d AS (SELECT station_id, hour_start, epoch_us(hour_start)::DOUBLE AS t, {base} FROM h),
+i AS (SELECT *, {sides}
+      FROM d
+      WINDOW up AS (PARTITION BY station_id ORDER BY hour_start ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW),
+             down AS (PARTITION BY station_id ORDER BY hour_start ROWS BETWEEN CURRENT ROW AND UNBOUNDED FOLLOWING))
+SELECT station_id, hour_start, {out} FROM i
+"""
+
+
+# The filled hourly series, then statements over it; local calendar parts in Europe/Warsaw.
+FILL_AND_INTERPOLATE_SQL = _filled_sql()
+_FILLED = f"({FILL_AND_INTERPOLATE_SQL})"
+_LOCAL = "(hour_start AT TIME ZONE 'Europe/Warsaw')"
+_SERIES = "(PARTITION BY station_id ORDER BY hour_start)"
+
+LEAD_TARGETS_SQL = f"""
+SELECT station_id, hour_start,
+       {", ".join(f"lead(temp_c, {h}) OVER {_SERIES} AS target_temp_{h}h" for h in features.HORIZONS)}
+FROM {_FILLED}
+"""
+
+LAG_FEATURES_SQL = f"""
+SELECT station_id, hour_start,
+       {", ".join(f"lag({features.SOURCE[c.split('_')[0]]}, {int(c.split('_')[-1][:-1])}) OVER {_SERIES} AS {c}"
+                  for c in features.LAG_FEATURES)},
+       {", ".join(f"{features.SOURCE[p]} - lag({features.SOURCE[p]}, {n}) OVER {_SERIES} AS {p}_delta_{n}h"
+                  for p, n in features.DELTAS)}
+FROM {_FILLED}
+"""
+
+ROLLING_FEATURES_SQL = f"""
+SELECT station_id, hour_start,
+       {", ".join(
+           f"avg(temp_c) OVER (PARTITION BY station_id ORDER BY hour_start ROWS BETWEEN {n - 1} PRECEDING AND CURRENT ROW) AS temp_roll_mean_{n}h, "
+           f"stddev_samp(temp_c) OVER (PARTITION BY station_id ORDER BY hour_start ROWS BETWEEN {n - 1} PRECEDING AND CURRENT ROW) AS temp_roll_std_{n}h, "
+           f"avg(pressure_hpa) OVER (PARTITION BY station_id ORDER BY hour_start ROWS BETWEEN {n - 1} PRECEDING AND CURRENT ROW) AS pressure_roll_mean_{n}h"
+           for n in features.ROLL_WINDOWS)}
+FROM {_FILLED}
+"""
+
+PRECIPITATION_SHARE_SQL = f"""
+SELECT station_id, count(*)::BIGINT AS hours, count(*) FILTER (WHERE rain_1h_mm > 0)::BIGINT AS rain_hours,
+       100.0 * count(*) FILTER (WHERE rain_1h_mm > 0) / count(*) AS rain_pct,
+       count(*) FILTER (WHERE snow_1h_mm > 0)::BIGINT AS snow_hours,
+       100.0 * count(*) FILTER (WHERE snow_1h_mm > 0) / count(*) AS snow_pct
+FROM {_FILLED} GROUP BY station_id
+"""
+
+DIURNAL_PROFILE_SQL = f"""
+SELECT station_id, hour({_LOCAL})::INT AS hour, avg(temp_c) AS mean_temp_c, stddev_samp(temp_c) AS std_temp_c,
+       avg(temp_c) + stddev_samp(temp_c) AS upper, avg(temp_c) - stddev_samp(temp_c) AS lower
+FROM {_FILLED} WHERE temp_c IS NOT NULL GROUP BY ALL
+"""
+
+WEEKDAY_PROFILE_SQL = f"""
+SELECT station_id, (isodow({_LOCAL}) - 1)::INT AS dayofweek, avg(temp_c) AS mean_temp_c,
+       stddev_samp(temp_c) AS std_temp_c, avg(wind_speed_ms) AS mean_wind_speed_ms
+FROM {_FILLED} GROUP BY ALL
+"""
+
+HOUR_WEEKDAY_PIVOT_SQL = f"""
+SELECT station_id, hour({_LOCAL})::INT AS hour,
+       {", ".join(f"avg(temp_c) FILTER (WHERE isodow({_LOCAL}) - 1 = {k}) AS d{k}" for k in range(7))}
+FROM {_FILLED} GROUP BY ALL
+"""
+
+DELTA_QUANTILES_SQL = f"""
+SELECT station_id, count(delta)::BIGINT AS n, quantile_cont(delta, 0.01) AS p01, quantile_cont(delta, 0.99) AS p99
+FROM (SELECT station_id, temp_c - lag(temp_c) OVER {_SERIES} AS delta FROM {_FILLED})
+WHERE delta IS NOT NULL GROUP BY station_id
+"""
+
+PERSISTENCE_FORECAST_METRICS_SQL = f"""
+WITH s AS (
+  SELECT h AS horizon_hours, temp_c - lead_t AS error, lead_t AS actual
+  FROM (SELECT temp_c, {", ".join(f"lead(temp_c, {h}) OVER {_SERIES} AS a{h}" for h in features.HORIZONS)} FROM {_FILLED})
+  CROSS JOIN LATERAL (VALUES {", ".join(f"({h}, a{h})" for h in features.HORIZONS)}) v(h, lead_t)
+  WHERE temp_c IS NOT NULL AND lead_t IS NOT NULL)
+SELECT horizon_hours::INT AS horizon_hours, count(*)::BIGINT AS rows, avg(abs(error)) AS mae,
+       sqrt(avg(error * error)) AS rmse,
+       100 * avg(CASE WHEN abs(actual) > 0.5 THEN abs(error / actual) END) AS mape
+FROM s GROUP BY horizon_hours
+"""
