@@ -167,3 +167,13 @@ def sparse_columns(filled: DataFrame, cols, max_null: float = 0.5) -> DataFrame:
         F.struct(F.lit(c).alias("column_name"), F.col(c).cast("double").alias("null_share")) for c in cols
     ])))
     return stacked.withColumn("dropped", F.col("null_share") > F.lit(max_null))
+
+
+def drop_sparse_columns(df: DataFrame, cols, max_null: float = 0.5) -> DataFrame:
+    """``df`` without the columns of ``cols`` that are more than ``max_null`` NULL.
+
+    The shares come from one aggregate row; only the column names return to
+    the driver.
+    """
+    shares = sparse_columns(df, cols, max_null).where("dropped").select("column_name").collect()
+    return df.drop(*[r.column_name for r in shares])

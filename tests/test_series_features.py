@@ -130,3 +130,10 @@ def test_sparse_columns(spark, tables, filled):
         share = filled[c].isna().mean()
         assert got.loc[c, "null_share"] == pytest.approx(share)
         assert bool(got.loc[c, "dropped"]) == (share > 0.5)
+
+
+def test_drop_sparse_columns(spark):
+    rows = [(1, None, 1.0), (2, None, None), (3, 3.0, None), (4, None, 4.0)]
+    df = spark.createDataFrame(rows, "k int, mostly_null double, half_null double")
+    kept = feat_ops.drop_sparse_columns(df, ["mostly_null", "half_null"])
+    assert kept.columns == ["k", "half_null"]
