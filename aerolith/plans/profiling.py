@@ -334,3 +334,12 @@ SELECT horizon_hours::INT AS horizon_hours, count(*)::BIGINT AS rows, avg(abs(er
        100 * avg(CASE WHEN abs(actual) > 0.5 THEN abs(error / actual) END) AS mape
 FROM s GROUP BY horizon_hours
 """
+
+CALENDAR_FEATURES_SQL = f"""
+SELECT station_id, hour_start, hour::INT AS hour, dow::INT AS dayofweek, month::INT AS month,
+       dayofyear({_LOCAL})::INT AS dayofyear, CASE WHEN dow >= 5 THEN 1 ELSE 0 END AS is_weekend,
+       sin(2 * pi() * hour / 24) AS hour_sin, cos(2 * pi() * hour / 24) AS hour_cos,
+       sin(2 * pi() * month / 12) AS month_sin, cos(2 * pi() * month / 12) AS month_cos,
+       sin(2 * pi() * dow / 7) AS dow_sin, cos(2 * pi() * dow / 7) AS dow_cos
+FROM (SELECT *, hour({_LOCAL}) AS hour, isodow({_LOCAL}) - 1 AS dow, month({_LOCAL}) AS month FROM {_FILLED})
+"""
