@@ -343,3 +343,31 @@ SELECT station_id, hour_start, hour::INT AS hour, dow::INT AS dayofweek, month::
        sin(2 * pi() * dow / 7) AS dow_sin, cos(2 * pi() * dow / 7) AS dow_cos
 FROM (SELECT *, hour({_LOCAL}) AS hour, isodow({_LOCAL}) - 1 AS dow, month({_LOCAL}) AS month FROM {_FILLED})
 """
+
+AUTOCORRELATION_SQL = f"""
+WITH s AS (SELECT station_id, temp_c AS x,
+                  {", ".join(f"lag(temp_c, {k}) OVER {_SERIES} AS l{k}" for k in range(1, profiling.MAX_LAG + 1))}
+           FROM {_FILLED}),
+p AS (SELECT station_id, v.lag, x, v.y FROM s
+      CROSS JOIN LATERAL (VALUES {", ".join(f"({k}, l{k})" for k in range(1, profiling.MAX_LAG + 1))}) v(lag, y))
+SELECT station_id, lag::INT AS lag, regr_count(x, y)::BIGINT AS pairs,
+       regr_sxy(x, y) / nullif(sqrt(regr_sxx(x, y) * regr_syy(x, y)), 0) AS r
+FROM p GROUP BY ALL
+"""
+
+CORRELATION_MATRIX_SQL = " UNION ALL ".join(
+    f"""SELECT station_id, '{a}' AS var_a, '{b}' AS var_b, regr_count({a}, {b})::BIGINT AS n,
+       regr_sxy({a}, {b}) / nullif(sqrt(regr_sxx({a}, {b}) * regr_syy({a}, {b})), 0) AS r
+FROM {_FILLED} GROUP BY station_id"""
+    for i, a in enumerate(profiling.CORRELATED) for b in profiling.CORRELATED[i + 1:])
+
+MONTHLY_BOX_STATS_SQL = f"""
+WITH t AS (SELECT station_id, month({_LOCAL})::INT AS month, temp_c AS x FROM {_FILLED} WHERE temp_c IS NOT NULL),
+q AS (SELECT station_id, month, count(*)::BIGINT AS n, quantile_cont(x, 0.25) AS q1, quantile_cont(x, 0.5) AS median,
+             quantile_cont(x, 0.75) AS q3 FROM t GROUP BY ALL)
+SELECT q.station_id, q.month, n, q1, median, q3, q3 - q1 AS iqr,
+       min(x) FILTER (WHERE x >= q1 - 1.5 * (q3 - q1)) AS whisker_low,
+       max(x) FILTER (WHERE x <= q3 + 1.5 * (q3 - q1)) AS whisker_high,
+       count(*) FILTER (WHERE x < q1 - 1.5 * (q3 - q1) OR x > q3 + 1.5 * (q3 - q1))::BIGINT AS outliers
+FROM q JOIN t USING (station_id, month) GROUP BY q.station_id, q.month, n, q1, median, q3
+"""
