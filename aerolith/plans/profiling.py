@@ -371,3 +371,59 @@ SELECT q.station_id, q.month, n, q1, median, q3, q3 - q1 AS iqr,
        count(*) FILTER (WHERE x < q1 - 1.5 * (q3 - q1) OR x > q3 + 1.5 * (q3 - q1))::BIGINT AS outliers
 FROM q JOIN t USING (station_id, month) GROUP BY q.station_id, q.month, n, q1, median, q3
 """
+
+STRONGEST_LAGS_SQL = f"""
+SELECT station_id, CAST(row_number() OVER (PARTITION BY station_id ORDER BY r DESC, lag DESC) AS INT) AS rank, lag, r
+FROM ({AUTOCORRELATION_SQL}) WHERE r IS NOT NULL QUALIFY rank <= 5
+"""
+
+DAILY_PRECIPITATION_SQL = f"""
+WITH f AS (SELECT station_id, CAST({_LOCAL} AS DATE) AS day, rain_1h_mm, snow_1h_mm FROM {_FILLED}),
+s AS (SELECT station_id, day, sum(rain_1h_mm) AS rain_mm, sum(snow_1h_mm) AS snow_mm FROM f GROUP BY ALL),
+d AS (SELECT station_id, CAST(unnest(generate_series(min(day), max(day), INTERVAL 1 DAY)) AS DATE) AS day
+      FROM s GROUP BY station_id)
+SELECT d.station_id, d.day, coalesce(s.rain_mm, 0)::DOUBLE AS rain_mm, coalesce(s.snow_mm, 0)::DOUBLE AS snow_mm
+FROM d LEFT JOIN s USING (station_id, day)
+"""
+
+SPARSE_COLUMNS_SQL = " UNION ALL ".join(
+    f"""SELECT '{c}' AS column_name, count(*) FILTER (WHERE {c} IS NULL)::DOUBLE / count(*) AS null_share,
+       count(*) FILTER (WHERE {c} IS NULL)::DOUBLE / count(*) > 0.5 AS dropped FROM {_FILLED}"""
+    for c in hourly.MEASURES)
+
+_SCORED = f"""(
+  SELECT station_id, hour_start, h AS horizon_hours, temp_c AS prediction, lead_t AS actual, temp_c - lead_t AS error
+  FROM (SELECT station_id, hour_start, temp_c,
+               {", ".join(f"lead(temp_c, {h}) OVER {_SERIES} AS a{h}" for h in features.HORIZONS)} FROM {_FILLED})
+  CROSS JOIN LATERAL (VALUES {", ".join(f"({h}, a{h})" for h in features.HORIZONS)}) v(h, lead_t)
+  WHERE temp_c IS NOT NULL AND lead_t IS NOT NULL)"""
+
+ERROR_BY_CALENDAR_SQL = f"""
+SELECT horizon_hours::INT AS horizon_hours, 'hour' AS by, hour({_LOCAL})::INT AS value, count(*)::BIGINT AS rows,
+       avg(abs(error)) AS mae FROM {_SCORED} GROUP BY ALL
+UNION ALL
+SELECT horizon_hours::INT, 'month', month({_LOCAL})::INT, count(*)::BIGINT, avg(abs(error)) FROM {_SCORED} GROUP BY ALL
+"""
+
+BIAS_BY_DECILE_SQL = f"""
+WITH s AS {_SCORED},
+e AS (SELECT horizon_hours, quantile_cont(actual, [0, 0.1, 0.2, 0.3, 0.4, 0.5, 0.6, 0.7, 0.8, 0.9, 1]) AS edges
+      FROM s GROUP BY horizon_hours),
+b AS (SELECT s.horizon_hours, actual, error, len(list_filter(edges, lambda q: q <= actual)) AS bin
+      FROM s JOIN e USING (horizon_hours))
+SELECT horizon_hours::INT AS horizon_hours, bin::INT AS bin, count(*)::BIGINT AS rows, avg(actual) AS mean_actual,
+       avg(error) AS mean_error
+FROM b WHERE bin BETWEEN 1 AND 10 GROUP BY ALL
+"""
+
+RESIDUAL_AUTOCORRELATION_SQL = f"""
+WITH s AS (SELECT station_id, horizon_hours, error AS x, count(*) OVER (PARTITION BY station_id, horizon_hours) AS n,
+                  {", ".join(f"lag(error, {k}) OVER (PARTITION BY station_id, horizon_hours ORDER BY hour_start) AS l{k}"
+                             for k in range(1, profiling.MAX_LAG + 1))}
+           FROM {_SCORED}),
+p AS (SELECT station_id, horizon_hours, n, v.lag, x, v.y FROM s
+      CROSS JOIN LATERAL (VALUES {", ".join(f"({k}, l{k})" for k in range(1, profiling.MAX_LAG + 1))}) v(lag, y))
+SELECT station_id, horizon_hours::INT AS horizon_hours, lag::INT AS lag,
+       regr_sxy(x, y) / nullif(sqrt(regr_sxx(x, y) * regr_syy(x, y)), 0) AS r, 1.96 / sqrt(n) AS band
+FROM p WHERE lag <= least(48, n // 2 - 1) GROUP BY station_id, horizon_hours, lag, n
+"""
