@@ -61,12 +61,12 @@ def test_kernel_density(spark, tables, filled):
         h = s * n ** (-0.2)
         lo, hi = x.min(), x.max()
         grid = np.linspace(lo - (hi - lo) / 2, hi + (hi - lo) / 2, 1000)
-        pick = [0, 137, 500, 999]
+        pick = list(range(1000))
         want = [np.exp(-0.5 * ((g - x) / h) ** 2).sum() / (n * h * math.sqrt(2 * math.pi)) for g in grid[pick]]
         g = got[got.variable == v].set_index("point").sort_index()
         assert len(g) == 1000
         assert np.allclose(g.loc[pick, "x"], grid[pick], rtol=1e-9)
-        assert np.allclose(g.loc[pick, "density"], want, rtol=1e-9, atol=1e-15)
+        assert np.allclose(g.loc[pick, "density"], want, rtol=1e-9, atol=1e-300)
 
 
 def test_correlation_and_autocorrelation(spark, tables, filled):
