@@ -26,13 +26,13 @@ TREES, DEPTH, STEP, SAMPLING, SEED = 300, 6, 0.05, 0.8, 42
 
 
 def model_pipeline(horizon: int, features=FEATURES, trees: int = TREES, depth: int = DEPTH, step: float = STEP,
-                   sampling: float = SAMPLING, seed: int = SEED, checkpoint_interval: int = 50) -> Pipeline:
+                   sampling: float = SAMPLING, seed: int = SEED, checkpoint_interval: int = 10) -> Pipeline:
     """Feature assembly plus a gradient-boosted regressor for one horizon.
 
     The assembler carries the ordered feature list, so a saved model knows
     which columns it scores.  Boosting state is checkpointed every
     ``checkpoint_interval`` rounds into the shared folder, which bounds the
-    lineage of a 300-round fit without writing every few rounds.
+    lineage of a 300-round fit; every 10 rounds measured faster than every 50.
     """
     assembler = VectorAssembler(inputCols=list(features), outputCol="features", handleInvalid="keep")
     gbt = GBTRegressor(
