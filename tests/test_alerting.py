@@ -120,3 +120,10 @@ def test_scan_job_is_repeatable(spark, tables, tmp_path):
     second = alerting.run_historical_scan(spark, obs_path, alerts_path, dt.datetime(2026, 1, 3))
     assert second["new"] == 0
     assert second["skipped"] == first["new"] + first["skipped"]
+
+
+def test_small_chunks_on_odd_rows(spark, odd_tables, duck_odd):
+    # Chunks far smaller than the busiest station force many chunk boundaries and halo copies.
+    got = alerting.anomaly_alerts(spark, odd_tables, chunk_rows=21).toPandas()
+    want = duck_odd.execute(alerting.ANOMALY_ALERTS_SQL).df()
+    assert_same_rows(got, want, COLS)
