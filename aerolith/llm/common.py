@@ -30,6 +30,15 @@ def written(df: DataFrame, name: str) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
+def send_small_batches(df: DataFrame) -> DataFrame:
+    """``df``, in a session that sends rows to Python 4 MB at a time.
+
+    By default 10,000 rows go at once, which for long texts takes hundreds of MB in every task.
+    """
+    df.sparkSession.conf.set("spark.sql.execution.arrow.maxBytesPerBatch", "4m")
+    return df
+
+
 def tokenizer_file(name: str, folder: str | None = None) -> bytes:
     """Bytes of a vocabulary file (a few MB, whatever the corpus) for sending to the tasks.
 

@@ -37,7 +37,7 @@ def toxic_documents(spark: SparkSession, base: str) -> DataFrame:
 def secrets(spark: SparkSession, base: str) -> DataFrame:
     """How many secrets of each kind every document holds, and where."""
     spans = F.col("secrets")
-    found = read_table(spark, base, "documents").select("doc_id", secret_scan.find_secrets("text").alias("secrets"))
+    found = secret_scan.find_secrets(read_table(spark, base, "documents").select("doc_id", "text"))
     known = F.filter(spans, lambda s: s["kind"] != "entropy")
     kinds = F.transform(spans, lambda s: s["kind"])
     counts = [(F.size(spans) - F.size(F.array_remove(kinds, k))).cast("long").alias(f"n_{k}") for k in KNOWN_KINDS]
@@ -75,7 +75,7 @@ def document_quality(spark: SparkSession, base: str) -> DataFrame:
 
 def document_tokens(spark: SparkSession, base: str) -> DataFrame:
     """Size of each document in bytes and tokens, and whether it is over a context of 4,096 tokens."""
-    docs = read_table(spark, base, "documents")
-    counted = docs.select("doc_id", F.coalesce(F.octet_length("text"), F.lit(0)).cast("long").alias("n_bytes"),
-                          token_counts.token_count(spark, "text", tokenizer_file("piece_bpe_32k.model")).alias("n_tokens"))
-    return counted.withColumn("over_limit", F.col("n_tokens") > 4096)
+    docs = read_table(spark, base, "documents").select("doc_id", "text")
+    counted = token_counts.count_tokens(docs, tokenizer_file("piece_bpe_32k.model"))
+    return counted.select("doc_id", F.coalesce(F.octet_length("text"), F.lit(0)).cast("long").alias("n_bytes"), "n_tokens",
+                          (F.col("n_tokens") > 4096).alias("over_limit"))

@@ -17,9 +17,11 @@ import re
 from collections.abc import Iterator
 
 import pandas as pd
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from aerolith.llm.common import send_small_batches
+
 KINDS = ("assign", "access", "hex", "entropy")
 SPANS = "array<struct<kind:string,start:int,end:int>>"
 
@@ -77,15 +79,15 @@ def secret_spans(text: str | None) -> list[tuple[str, int, int]]:
     return [(KINDS[k], start, end) for start, k, end in sorted(found)]
 
 
-def find_secrets(text: str) -> Column:
-    """The secrets in a text column."""
+def find_secrets(docs: DataFrame) -> DataFrame:
+    """``docs`` with ``secrets``: the spans of the secrets in ``text``."""
 
     @F.pandas_udf(SPANS)
     def found(texts: Iterator[pd.Series]) -> Iterator[pd.Series]:
         for batch in texts:
             yield pd.Series([[{"kind": k, "start": s, "end": e} for k, s, e in secret_spans(t)] for t in batch], dtype=object)
 
-    return found(text)
+    return send_small_batches(docs).withColumn("secrets", found("text"))
 
 
 def masked(text: str | None, mask: str = "[SECRET]") -> str | None:
@@ -107,15 +109,15 @@ def masked(text: str | None, mask: str = "[SECRET]") -> str | None:
     return "".join(parts) + text[done:]
 
 
-def mask_secrets(text: str) -> Column:
-    """A text column with its secrets masked."""
+def mask_secrets(docs: DataFrame) -> DataFrame:
+    """``docs`` with the secrets in ``text`` masked."""
 
     @F.pandas_udf("string")
     def clean(texts: Iterator[pd.Series]) -> Iterator[pd.Series]:
         for batch in texts:
             yield pd.Series([masked(t) for t in batch], dtype=object)
 
-    return clean(text)
+    return send_small_batches(docs).withColumn("text", clean("text"))
 
 
 def span_list(spans: Column) -> Column:

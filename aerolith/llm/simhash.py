@@ -30,7 +30,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from aerolith.llm import golay
-from aerolith.llm.common import written
+from aerolith.llm.common import send_small_batches, written
 from aerolith.llm.components import components
 
 SEED = 42
@@ -65,7 +65,7 @@ def fingerprints(docs: DataFrame, shingle: int = 3) -> DataFrame:
         for batch in texts:
             yield pd.Series([fingerprint(t, shingle) for t in batch], dtype="int64")
 
-    return docs.select("doc_id", of("text").alias("fingerprint"))
+    return send_small_batches(docs).select("doc_id", of("text").alias("fingerprint"))
 
 
 def _segment_keys(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:

@@ -20,14 +20,16 @@ from functools import lru_cache
 import numpy as np
 import pandas as pd
 import sentencepiece
-from pyspark.sql import Column, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from aerolith.llm.common import send_small_batches
+
 #: How the vocabulary writes a blank.
 _BLANK = "▁"
 _PARTS = re.compile(r" +[^ \n]*|\n|[^ \n]+")
 #: Parts kept with their counts; beyond that the memory starts anew.
-_KEPT = 1_000_000
+_KEPT = 500_000
 
 
 class PrefixCounter:
@@ -109,9 +111,9 @@ def prefix_counter(file: bytes) -> PrefixCounter:
     return PrefixCounter(file)
 
 
-def token_count(spark: SparkSession, text: str, model: bytes) -> Column:
-    """Tokens of a text column, without begin and end tokens."""
-    sent = spark.sparkContext.broadcast(model)  # one vocabulary file
+def count_tokens(docs: DataFrame, model: bytes) -> DataFrame:
+    """``docs`` with ``n_tokens``: tokens of ``text`` without begin and end tokens."""
+    sent = docs.sparkSession.sparkContext.broadcast(model)  # one vocabulary file
 
     @F.pandas_udf("long")
     def counted(texts: Iterator[pd.Series]) -> Iterator[pd.Series]:
@@ -119,4 +121,4 @@ def token_count(spark: SparkSession, text: str, model: bytes) -> Column:
         for batch in texts:
             yield pd.Series([counter.table(t).total for t in batch], dtype="int64")
 
-    return counted(text)
+    return send_small_batches(docs).withColumn("n_tokens", counted("text"))

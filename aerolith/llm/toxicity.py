@@ -28,7 +28,7 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from aerolith.llm.common import written
+from aerolith.llm.common import send_small_batches, written
 
 #: ASCII characters other than letters and digits separate words.
 _SEPARATORS = bytes(c for c in range(128) if not chr(c).isalnum())
@@ -131,7 +131,7 @@ def train_toxicity(docs: DataFrame, labels: DataFrame, sample: int = 20_000, pri
         return ToxicityModel()
     chosen = [usable.where(F.col("toxic") == k).orderBy(F.xxhash64("doc_id"), "doc_id").limit(sample) for k in (0, 1)]
     picked = F.broadcast(chosen[0].unionByName(chosen[1]))  # at most twice the sample, of two numbers a row
-    texts = written(docs.select("doc_id", "text").join(picked, "doc_id").select("text", "toxic").distinct(), "toxicity-sample")
+    texts = written(send_small_batches(docs).select("doc_id", "text").join(picked, "doc_id").select("text", "toxic").distinct(), "toxicity-sample")
     read = {r["toxic"]: r["n"] for r in texts.groupBy("toxic").agg(F.count("*").alias("n")).collect()}
     if len(read) < 2:
         return ToxicityModel()
@@ -190,4 +190,4 @@ def score_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:
             yield pd.DataFrame({"score": [score for score, _ in found], "passages": [
                 [{"first_word": a, "last_word": b, "score": s} for a, b, s in passages] for _, passages in found]})
 
-    return docs.withColumn("toxicity", judged("text"))
+    return send_small_batches(docs).withColumn("toxicity", judged("text"))
