@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from aerolith.llm import host_rules, mixing, packing, secret_scan, simhash, spots, token_counts, toxicity
+from aerolith.llm import host_rules, mixing, packing, repeats, secret_scan, simhash, spots, token_counts, toxicity
 from aerolith.llm.common import tokenizer_file
 from aerolith.sources.tables import read_table
 
@@ -79,3 +79,11 @@ def document_tokens(spark: SparkSession, base: str) -> DataFrame:
     counted = token_counts.count_tokens(docs, tokenizer_file("piece_bpe_32k.model"))
     return counted.select("doc_id", F.coalesce(F.octet_length("text"), F.lit(0)).cast("long").alias("n_bytes"), "n_tokens",
                           (F.col("n_tokens") > 4096).alias("over_limit"))
+
+
+def without_repeats(spark: SparkSession, base: str) -> DataFrame:
+    """What is left of each document without strings of 200 bytes or more that occur elsewhere in the corpus."""
+    clean = repeats.remove_repeats(read_table(spark, base, "documents").select("doc_id", "text"), length=200)
+    n_removed = repeats.total_removed(F.col("removed"))
+    return clean.select("doc_id", (F.length("kept") + n_removed).alias("n_bytes"), n_removed.alias("n_removed"),
+                        F.size("removed").cast("long").alias("n_spans"), F.sha2("kept", 256).alias("kept_sha256"))
