@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from aerolith.llm import host_rules, mixing, packing, repeats, secret_scan, simhash, spots, token_counts, toxicity
+from aerolith.llm import host_rules, masked_lm, mixing, packing, repeats, secret_scan, simhash, spots, token_counts, toxicity
 from aerolith.llm.common import tokenizer_file
 from aerolith.sources.tables import read_table
 
@@ -87,3 +87,8 @@ def without_repeats(spark: SparkSession, base: str) -> DataFrame:
     n_removed = repeats.total_removed(F.col("removed"))
     return clean.select("doc_id", (F.length("kept") + n_removed).alias("n_bytes"), n_removed.alias("n_removed"),
                         F.size("removed").cast("long").alias("n_spans"), F.sha2("kept", 256).alias("kept_sha256"))
+
+
+def document_likelihood(spark: SparkSession, base: str) -> DataFrame:
+    """Masked pseudo-likelihood of each document under a network trained on all of them."""
+    return masked_lm.score_documents(read_table(spark, base, "documents").select("doc_id", "text"))
