@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import datetime as dt
+from decimal import Decimal
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -38,3 +39,11 @@ def hour_start(ts: Column | str) -> Column:
 def weekday(ts: Column) -> Column:
     """Monday 0 to Sunday 6."""
     return F.weekday(ts)
+
+
+def reading_order() -> Column:
+    """Order of readings by time, then ``seq``, as one number.
+
+    An aggregate over a number can hash its groups; ordered by a struct it would sort the whole input first.
+    """
+    return F.unix_micros("measured_at").cast("decimal(17,0)") * F.lit(Decimal(10**19)) + F.col("seq")

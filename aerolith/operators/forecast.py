@@ -23,23 +23,24 @@ from aerolith.operators.hourly import fill_and_interpolate, resample_hourly
 MODEL_NAME = "gbt_temperature"
 MODEL_VERSION = "1.0"
 TREES, DEPTH, STEP, SAMPLING, SEED = 300, 6, 0.05, 0.8, 42
+ROWS_PER_TASK = 100_000
 
 
 def model_pipeline(horizon: int, features=FEATURES, trees: int = TREES, depth: int = DEPTH, step: float = STEP,
-                   sampling: float = SAMPLING, seed: int = SEED, checkpoint_interval: int = 10) -> Pipeline:
+                   sampling: float = SAMPLING, seed: int = SEED, checkpoint_interval: int = 50) -> Pipeline:
     """Feature assembly plus a gradient-boosted regressor for one horizon.
 
     The assembler carries the ordered feature list, so a saved model knows
     which columns it scores.  Boosting state is checkpointed every
     ``checkpoint_interval`` rounds into the shared folder, which bounds the
-    lineage of a 300-round fit; every 10 rounds measured faster than every 50.
+    lineage of a 300-round fit.
     """
     assembler = VectorAssembler(inputCols=list(features), outputCol="features", handleInvalid="keep")
     gbt = GBTRegressor(
         featuresCol="features", labelCol=f"target_temp_{horizon}h", predictionCol="prediction",
         maxIter=trees, maxDepth=depth, stepSize=step, subsamplingRate=sampling,
         featureSubsetStrategy=str(sampling), seed=seed, checkpointInterval=checkpoint_interval,
-        cacheNodeIds=True, maxBins=64)
+        cacheNodeIds=False, maxBins=64, maxMemoryInMB=1024)
     return Pipeline(stages=[assembler, gbt])
 
 
@@ -50,7 +51,9 @@ def train_models(train: DataFrame, horizons=HORIZONS, **params) -> dict[int, Pip
     each; each boosting round is a handful of small jobs, and running the
     horizons side by side keeps the executors busy between them.
     """
-    cached = train.select(*FEATURES, *[f"target_temp_{h}h" for h in horizons]).persist()
+    rows = train.select(*FEATURES, *[f"target_temp_{h}h" for h in horizons]).persist()
+    # Each of the thousands of small steps of a fit runs one task per partition, so partitions follow the row count.
+    cached = rows.coalesce(rows.count() // ROWS_PER_TASK + 1).persist()
     try:
         cached.count()
         with ThreadPoolExecutor(max_workers=len(horizons)) as pool:
@@ -58,11 +61,12 @@ def train_models(train: DataFrame, horizons=HORIZONS, **params) -> dict[int, Pip
             return {h: f.result() for h, f in futures.items()}
     finally:
         cached.unpersist()
+        rows.unpersist()
 
 
 def save_models(models: dict[int, PipelineModel], path: str) -> None:
     for h, m in models.items():
-        m.write().overwrite().save(f"{path.rstrip('/')}/h{h}")
+        m.save(f"{path.rstrip('/')}/h{h}")
 
 
 def load_models(path: str, horizons=HORIZONS) -> dict[int, PipelineModel]:

@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from aerolith.functions.timefns import hour_start
+from aerolith.functions.timefns import hour_start, reading_order
 
 MEASURES = (
     "temp_c", "feels_like_c", "pressure_hpa", "humidity_pct", "wind_speed_ms", "wind_deg", "wind_gust_ms",
@@ -22,7 +22,7 @@ INTERPOLATED = tuple(c for c in MEASURES if c not in ZERO_FILLED)
 
 def _last_non_null(col: str) -> Column:
     c = F.col(col)
-    return F.max_by(c, F.when(c.isNotNull(), F.struct("measured_at", "seq")))
+    return F.max_by(c, F.when(c.isNotNull(), reading_order()))
 
 
 def resample_hourly(obs: DataFrame, measures=MEASURES) -> DataFrame:

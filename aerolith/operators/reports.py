@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from aerolith.functions.exact import mean_rounded, round_micros_to_minutes
 from aerolith.functions.stats import mean_double
-from aerolith.functions.timefns import instant
+from aerolith.functions.timefns import instant, reading_order
 
 EDGE_COLUMNS = ("seq", "measured_at", "temp_c", "pressure_hpa", "humidity_pct", "wind_speed_ms")
 DISPLAY_COLUMNS = (
@@ -29,13 +29,13 @@ TOP_BAND = "30_plus"
 
 def latest(col: str) -> Column:
     """Value of ``col`` on the newest row by (measured_at, seq), even if NULL."""
-    return F.max_by(F.col(col), F.struct("measured_at", "seq"))
+    return F.max_by(F.col(col), reading_order())
 
 
 def latest_non_null(col: str) -> Column:
     """Value of ``col`` on the newest row where it is not NULL."""
     c = F.col(col)
-    return F.max_by(c, F.when(c.isNotNull(), F.struct("measured_at", "seq")))
+    return F.max_by(c, F.when(c.isNotNull(), reading_order()))
 
 
 def temperature_band(temp: Column) -> Column:

@@ -13,7 +13,7 @@ from aerolith.operators.anomalies import (
     new_alerts,
 )
 from aerolith.session import use_utc
-from aerolith.sources.tables import read_table
+from aerolith.sources.tables import read_observations, read_table
 
 ALERT_TYPE_CODE = {"TEMP_ANOMALY": 0, "PRESSURE_DROP": 1, "HIGH_WIND": 2, "LOW_VISIBILITY": 3}
 
@@ -124,7 +124,7 @@ def run_historical_scan(
     from aerolith.session import work_dir
 
     work_dir(spark)
-    obs = spark.read.parquet(observations_path)
+    obs = read_observations(spark, observations_path)
     stored = spark.read.parquet(alerts_path)
     cands = first_alert_per_reading_time(apply_rules(obs, chunk_rows=chunk_rows)).checkpoint()
     fresh = new_alerts(cands, stored).checkpoint()

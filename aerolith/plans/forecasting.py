@@ -1,22 +1,18 @@
 """Forecast model jobs: train, evaluate, explain and serve one model per horizon.
 
-Trained models are saved under the shared work folder, keyed by the input
-table's files and the training parameters, so the evaluation, importance
-and serving jobs of one table reuse a single training run.
+Trained models are saved under the shared work folder.  Within a process, the
+evaluation, importance and serving jobs of one table share a training run.
 """
 
 from __future__ import annotations
 
-import hashlib
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from aerolith.operators import accuracy, features, forecast
 from aerolith.operators.evaluation import error_metrics
 from aerolith.session import new_run_dir, use_utc, work_dir
-from aerolith.sources.tables import read_table, table_path
-from aerolith.streaming.sinks import path_exists
+from aerolith.sources.tables import read_observations, read_table
 
 AS_OF = "2026-01-01 00:00:00"
 TRAIN_SHARE = 0.8
@@ -34,36 +30,33 @@ def split_features(spark: SparkSession, tables: str) -> DataFrame:
     return features.chronological_split(features.build_features(obs).checkpoint(), TRAIN_SHARE)
 
 
-def _model_dir(spark: SparkSession, tables: str, params: dict) -> str:
-    path = table_path(tables, "observations")
-    files = spark.read.parquet(path).inputFiles()
-    jvm = spark._jvm
-    conf = spark._jsc.hadoopConfiguration()
-    stamp = []
-    for f in sorted(files):
-        p = jvm.org.apache.hadoop.fs.Path(f)
-        st = p.getFileSystem(conf).getFileStatus(p)
-        stamp.append(f"{f}:{st.getLen()}:{st.getModificationTime()}")
-    key = hashlib.sha256(("|".join(stamp) + repr(sorted(params.items()))).encode()).hexdigest()[:16]
-    return f"{work_dir(spark).rstrip('/')}/models-{key}"
-
-
-def trained_models(spark: SparkSession, tables: str, **params):
-    """The four models for this table, trained once and then loaded from the work folder."""
-    path = _model_dir(spark, tables, params)
-    if path_exists(spark, f"{path}/_COMPLETE"):
-        return forecast.load_models(path), path
-    split = split_features(spark, tables)
-    models = forecast.train_models(split.where(F.col("split") == "train"), **params)
-    forecast.save_models(models, path)
-    spark.createDataFrame([(1,)], "done int").write.mode("overwrite").parquet(f"{path}/_COMPLETE")
-    return models, path
+#: Folders of the models trained in this process, by session, table content, parameters and horizon.
+_TRAINED: dict[tuple, str] = {}
+
+
+def trained_models(spark: SparkSession, tables: str, horizons=features.HORIZONS, **params):
+    """Models of the given horizons for this table, and the folder of each.
+
+    A model is trained once per process and table content.  Every training run saves into a new folder, whose name is
+    used only once the models are complete, so runs side by side cannot mix.
+    """
+    obs = read_table(spark, tables, "observations")
+    content = tuple(obs.agg(F.count("*"), F.max("seq"), F.max("ingested_at")).first())
+    key = (spark.sparkContext.applicationId, tables, content, repr(sorted(params.items())))
+    missing = [h for h in horizons if (*key, h) not in _TRAINED]
+    if missing:
+        train = split_features(spark, tables).where(F.col("split") == "train")
+        path = new_run_dir(spark, "models")
+        forecast.save_models(forecast.train_models(train, missing, **params), path)
+        _TRAINED.update({(*key, h): path for h in missing})
+    paths = {h: _TRAINED[(*key, h)] for h in horizons}
+    return {h: forecast.load_models(p, [h])[h] for h, p in paths.items()}, paths
 
 
 def train_forecast_models(spark: SparkSession, tables: str, **params) -> DataFrame:
     """Train and save one model per horizon; one row per model with its size and location."""
-    models, path = trained_models(spark, tables, **params)
-    rows = [(h, f"{path}/h{h}", m.stages[-1].getNumTrees, m.stages[-1].totalNumNodes, forecast.MODEL_NAME,
+    models, paths = trained_models(spark, tables, **params)
+    rows = [(h, f"{paths[h]}/h{h}", m.stages[-1].getNumTrees, m.stages[-1].totalNumNodes, forecast.MODEL_NAME,
              forecast.MODEL_VERSION) for h, m in models.items()]
     return spark.createDataFrame(rows, "horizon_hours int, model_path string, trees int, nodes int, "
                                        "model_name string, model_version string")
@@ -84,7 +77,7 @@ def evaluate_forecast_models(spark: SparkSession, tables: str, **params) -> Data
 
 def feature_importance(spark: SparkSession, tables: str, **params) -> DataFrame:
     """Top 15 features of the 1-hour model by gain."""
-    models, _ = trained_models(spark, tables, **params)
+    models, _ = trained_models(spark, tables, [1], **params)
     return forecast.feature_importance(spark, models[1], 15)
 
 
@@ -119,7 +112,7 @@ def run_forecast_cycle(spark: SparkSession, observations_path: str, predictions_
     """One cycle: load models, append forecasts, then backfill actuals into a new snapshot."""
     use_utc(spark)
     models = forecast.load_models(models_path)
-    obs = spark.read.parquet(observations_path)
+    obs = read_observations(spark, observations_path)
     preds = spark.read.parquet(predictions_path)
     rows = cycle_forecasts(spark, obs, preds, models, as_of).checkpoint()
     n = rows.count()

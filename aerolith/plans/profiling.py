@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from aerolith.functions.timefns import DEFAULT_TZ
 from aerolith.operators import evaluation, features, hourly, profiling
 from aerolith.session import use_utc
-from aerolith.sources.tables import OBSERVATION_COLUMNS, distinct_observations, read_table
+from aerolith.sources.tables import OBSERVATION_COLUMNS, distinct_observations, null_flags, read_table
 
 
 def readings(spark: SparkSession, tables: str) -> DataFrame:
@@ -87,7 +87,7 @@ def sparse_columns(spark: SparkSession, tables: str) -> DataFrame:
 
 def null_profile(spark: SparkSession, tables: str) -> DataFrame:
     """NULL count and share for every observations column with missing values."""
-    return profiling.null_profile(readings(spark, tables))
+    return profiling.null_profile(null_flags(stored_rows(spark, tables)))
 
 
 def describe_columns(spark: SparkSession, tables: str) -> DataFrame:

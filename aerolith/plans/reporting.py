@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from aerolith.operators import reports
 from aerolith.session import use_utc
-from aerolith.sources.tables import distinct_observations, read_table
+from aerolith.sources.tables import distinct_observations, null_flags, read_table
 
 AS_OF = "2026-01-01 00:00:00"
 RANGE_STATION = "st_hub_0001"
@@ -78,7 +78,7 @@ def daily_stats(spark: SparkSession, tables: str) -> DataFrame:
 
 def source_breakdown(spark: SparkSession, tables: str) -> DataFrame:
     """Archive versus live rows per station."""
-    return reports.source_breakdown(_obs(spark, tables))
+    return reports.source_breakdown(null_flags(_stored(spark, tables)))
 
 
 def downsample(spark: SparkSession, tables: str) -> DataFrame:

@@ -11,31 +11,30 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from aerolith.session import new_run_dir, use_utc
-from aerolith.sources.tables import read_table
+from aerolith.sources.tables import read_table, table_path
 from aerolith.streaming import alerts as stream_alerts
 from aerolith.streaming import ingest as stream_ingest
 from aerolith.streaming import rollups
-from aerolith.streaming.sinks import BATCH_COLUMN, read_batches
+from aerolith.streaming.sinks import written_rows
 
 
 def anomaly_alert_stream(spark: SparkSession, tables: str) -> DataFrame:
     """Alerts the live stream detector emits over the landed messages, past stored alerts."""
     use_utc(spark)
     run = new_run_dir(spark, "alert-stream")
-    messages = stream_ingest.read_message_files(spark, tables, "weather_messages.parquet")
+    messages = stream_ingest.read_message_files(spark, table_path(tables, "weather_messages"))
     q = stream_alerts.start_alert_stream(
         spark, messages, [read_table(spark, tables, "alerts")], f"{run}/alerts", f"{run}/topic",
         f"{run}/emitted", f"{run}/checkpoint")
     q.awaitTermination()
-    out = read_batches(spark, f"{run}/emitted", stream_alerts.EMITTED_SCHEMA)
-    return out.drop(BATCH_COLUMN)
+    return written_rows(spark, f"{run}/emitted", stream_alerts.EMITTED_SCHEMA)
 
 
 def stream_downsample(spark: SparkSession, tables: str) -> DataFrame:
     """Hourly averages maintained from the observation files as a stream."""
     use_utc(spark)
     run = new_run_dir(spark, "stream-downsample")
-    q = rollups.start_stream_downsample(spark, tables, "observations.parquet", f"{run}/rollup", f"{run}/checkpoint")
+    q = rollups.start_stream_downsample(spark, table_path(tables, "observations"), f"{run}/rollup", f"{run}/checkpoint")
     q.awaitTermination()
     return rollups.current_rollup(spark, f"{run}/rollup", rollups.DOWNSAMPLE_SCHEMA, list(rollups.DOWNSAMPLE_KEYS))
 
@@ -44,7 +43,7 @@ def stream_alert_counts(spark: SparkSession, tables: str) -> DataFrame:
     """Alert counts per station, type and 15-minute window, maintained from the alerts as a stream."""
     use_utc(spark)
     run = new_run_dir(spark, "stream-alert-counts")
-    q = rollups.start_stream_alert_counts(spark, tables, "alerts.parquet", f"{run}/rollup", f"{run}/checkpoint")
+    q = rollups.start_stream_alert_counts(spark, table_path(tables, "alerts"), f"{run}/rollup", f"{run}/checkpoint")
     q.awaitTermination()
     return rollups.current_rollup(spark, f"{run}/rollup", rollups.ALERT_COUNT_SCHEMA,
                                   list(rollups.ALERT_COUNT_KEYS))

@@ -7,6 +7,8 @@ lazy DataFrames, so Catalyst pushes filters and column pruning into the scan.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 TABLES = (
     "observations",
@@ -30,8 +32,42 @@ def table_path(base: str, name: str) -> str:
     return f"{base.rstrip('/')}/{name}.parquet"
 
 
+def path_exists(spark: SparkSession, path: str) -> bool:
+    jvm_path = spark._jvm.org.apache.hadoop.fs.Path(path)
+    return jvm_path.getFileSystem(spark._jsc.hadoopConfiguration()).exists(jvm_path)
+
+
+def live_path(observations_path: str) -> str:
+    """Where rows streamed into an observations table lie: a dataset beside it, one folder per micro-batch.
+
+    Inside the table such folders would hide its other files from Spark's partition discovery.
+    """
+    return f"{observations_path.rstrip('/').removesuffix('.parquet')}_live.parquet"
+
+
+def read_observations(spark: SparkSession, path: str) -> DataFrame:
+    """All rows of an observations table: stored, loaded from the archive and streamed."""
+    stored = spark.read.parquet(path)
+    if not path_exists(spark, live_path(path)):
+        return stored
+    return stored.unionByName(spark.read.schema(stored.schema).parquet(live_path(path)).select(*stored.columns))
+
+
 def read_table(spark: SparkSession, base: str, name: str) -> DataFrame:
-    return spark.read.parquet(table_path(base, name))
+    path = table_path(base, name)
+    return read_observations(spark, path) if name == "observations" else spark.read.parquet(path)
+
+
+def stream_files(spark: SparkSession, path: str, schema: StructType, max_files: int | None = None) -> DataFrame:
+    """A Parquet table as a stream from its first file on, whether it is one file or a folder of files."""
+    jvm_path = spark._jvm.org.apache.hadoop.fs.Path(path)
+    reader = spark.readStream.schema(schema)
+    if max_files:
+        reader = reader.option("maxFilesPerTrigger", max_files)
+    if jvm_path.getFileSystem(spark._jsc.hadoopConfiguration()).getFileStatus(jvm_path).isDirectory():
+        return reader.option("pathGlobFilter", "*.parquet").parquet(path)
+    folder, _, name = path.rpartition("/")
+    return reader.option("pathGlobFilter", name).parquet(folder)
 
 
 def distinct_observations(obs: DataFrame) -> DataFrame:
@@ -55,6 +91,12 @@ def observations(spark: SparkSession, base: str) -> DataFrame:
     return distinct_observations(read_table(spark, base, "observations"))
 
 
+def null_flags(obs: DataFrame) -> DataFrame:
+    """Readings with each value but the dedup key reduced to 1 or NULL, so that payload texts need no shuffle."""
+    keys = {"station_id", "measured_at", "seq"}
+    return distinct_observations(obs.select(*[F.col(c) if c in keys else F.when(F.col(c).isNotNull(), 1).alias(c) for c in obs.columns]))
+
+
 def distinct_messages(messages: DataFrame) -> DataFrame:
     """Landed messages with sink-restart copies collapsed (same partition and offset)."""
     return messages.dropDuplicates(["kafka_partition", "msg_offset"])

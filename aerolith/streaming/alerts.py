@@ -31,7 +31,7 @@ from aerolith.operators.anomalies import (
     visibility_alerts,
     wind_alerts,
 )
-from aerolith.operators.ingest import parse_messages, split_rejects
+from aerolith.operators.ingest import MAX_PARTITIONS, message_number, parse_messages, split_rejects
 from aerolith.plans.alerting import ALERT_TYPE_CODE
 from aerolith.schemas import ALERTS
 from aerolith.streaming.sinks import pinned_value, read_batches, write_batch
@@ -63,10 +63,14 @@ STATE_SCHEMA = T.StructType([
 
 
 def readings_from_messages(messages: DataFrame) -> DataFrame:
-    """Accepted messages as readings keyed by station, in the stream's columns."""
+    """Accepted messages as readings keyed by station, in the stream's columns.
+
+    ``msg_offset`` is the message's number over all partitions, for offsets repeat between them.
+    """
     good, _ = split_rejects(parse_messages(messages))
     return good.select(
-        F.col("station_key").alias("station_id"), "msg_offset", "measured_at",
+        F.col("station_key").alias("station_id"),
+        message_number(F.col("msg_offset"), F.col("kafka_partition")).alias("msg_offset"), "measured_at",
         (F.col("temp_k") - F.lit(Decimal("273.15"))).cast("decimal(7,3)").alias("temp_c"),
         "pressure_hpa", "wind_speed_ms", "visibility_m")
 
@@ -137,6 +141,11 @@ def topic_messages(alerts: DataFrame, published_at) -> DataFrame:
     return alerts.select(F.col("station_id").alias("key"), F.to_json(body).alias("value"))
 
 
+def publish_alerts(records: DataFrame, servers: str, topic: str = "weather-alerts") -> None:
+    """Publish alert records (``topic_messages``) to a Kafka topic, keyed by station."""
+    records.write.format("kafka").option("kafka.bootstrap.servers", servers).option("topic", topic).save()
+
+
 EMITTED_SCHEMA = T.StructType([
     T.StructField("station_id", T.StringType()), T.StructField("measured_at", T.TimestampType()),
     T.StructField("alert_type", T.StringType()), T.StructField("severity", T.StringType()),
@@ -166,7 +175,8 @@ def alert_batch(spark: SparkSession, ctx: DataFrame, batch_id: int, stored: Sequ
     try:
         write_batch(alert_table_rows(fresh, now, id_base), table, batch_id)
         write_batch(topic_messages(fresh, now), topic, batch_id, fmt="json")
-        write_batch(fresh.select(*STREAM_ALERT_COLUMNS), emitted, batch_id)
+        own_offset = F.floor(F.col("msg_offset") / MAX_PARTITIONS).cast("long")
+        write_batch(fresh.withColumn("msg_offset", own_offset).select(*STREAM_ALERT_COLUMNS), emitted, batch_id)
     finally:
         fresh.unpersist()
         ctx.unpersist()

@@ -13,6 +13,7 @@ from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
 from aerolith.schemas import ALERTS, OBSERVATIONS
+from aerolith.sources.tables import stream_files
 from aerolith.streaming.sinks import latest_versions, read_batches, write_batch
 
 DOWNSAMPLE_KEYS = ("station_id", "bucket_start")
@@ -28,13 +29,6 @@ ALERT_COUNT_SCHEMA = T.StructType([
 ALERT_COUNT_KEYS = ("station_id", "alert_type", "window_start")
 
 
-def read_files(spark: SparkSession, folder: str, pattern: str, schema, max_files: int | None = None) -> DataFrame:
-    reader = spark.readStream.schema(schema).option("pathGlobFilter", pattern)
-    if max_files:
-        reader = reader.option("maxFilesPerTrigger", max_files)
-    return reader.parquet(folder)
-
-
 def hourly_state(obs: DataFrame) -> DataFrame:
     """Sums, counts and maximum gust per station and epoch hour; copies (same seq) count once."""
     d = obs.dropDuplicates(["seq"])
@@ -67,18 +61,18 @@ def start_update_log(df: DataFrame, target: str, checkpoint: str, available_now:
     return writer.start()
 
 
-def start_stream_downsample(spark: SparkSession, folder: str, pattern: str, target: str, checkpoint: str,
+def start_stream_downsample(spark: SparkSession, path: str, target: str, checkpoint: str,
                             max_files: int | None = None, available_now: bool = True) -> StreamingQuery:
-    return start_update_log(hourly_result(hourly_state(read_files(spark, folder, pattern, OBSERVATIONS, max_files))),
+    return start_update_log(hourly_result(hourly_state(stream_files(spark, path, OBSERVATIONS, max_files))),
                             target, checkpoint, available_now)
 
 
-def start_stream_alert_counts(spark: SparkSession, folder: str, pattern: str, target: str, checkpoint: str,
+def start_stream_alert_counts(spark: SparkSession, path: str, target: str, checkpoint: str,
                               max_files: int | None = None, available_now: bool = True) -> StreamingQuery:
-    return start_update_log(alert_count_state(read_files(spark, folder, pattern, ALERTS, max_files)),
+    return start_update_log(alert_count_state(stream_files(spark, path, ALERTS, max_files)),
                             target, checkpoint, available_now)
 
 
 def current_rollup(spark: SparkSession, target: str, schema, keys) -> DataFrame:
     log = read_batches(spark, target, schema)
-    return latest_versions(log, keys)
+    return spark.createDataFrame([], schema) if log is None else latest_versions(log, keys)

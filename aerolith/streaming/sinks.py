@@ -13,12 +13,9 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-BATCH_COLUMN = "ingest_batch"
-
+from aerolith.sources.tables import path_exists
 
-def path_exists(spark: SparkSession, path: str) -> bool:
-    jvm_path = spark._jvm.org.apache.hadoop.fs.Path(path)
-    return jvm_path.getFileSystem(spark._jsc.hadoopConfiguration()).exists(jvm_path)
+BATCH_COLUMN = "ingest_batch"
 
 
 def write_batch(df: DataFrame, path: str, batch_id: int, fmt: str = "parquet") -> None:
@@ -37,6 +34,12 @@ def read_batches(spark: SparkSession, path: str, schema: T.StructType, before: i
     return df
 
 
+def written_rows(spark: SparkSession, path: str, schema: T.StructType, fmt: str = "parquet") -> DataFrame:
+    """All rows a stream has written, without their batch; empty if it has written no batch."""
+    df = read_batches(spark, path, schema, fmt=fmt)
+    return spark.createDataFrame([], schema) if df is None else df.drop(BATCH_COLUMN)
+
+
 def latest_versions(log: DataFrame, keys: Sequence[str]) -> DataFrame:
     """The newest version of each key in an update log."""
     cols = [c for c in log.columns if c != BATCH_COLUMN]

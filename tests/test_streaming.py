@@ -65,7 +65,7 @@ def test_ingest_restart_neither_loses_nor_repeats(spark, tables, tmp_path):
     codes = spark.read.parquet(f"{tables}/weather_codes.parquet")
     out, rej, ck = str(tmp_path / "out"), str(tmp_path / "rej"), str(tmp_path / "ck")
     for _ in range(2):
-        msgs = stream_ingest.read_message_files(spark, src, "*.parquet", max_files=1)
+        msgs = stream_ingest.read_message_files(spark, src, max_files=1)
         stream_ingest.start_live_ingest(spark, msgs, existing, codes, out, rej, ck).awaitTermination()
         for f in files[2:]:
             if os.path.exists(f + ".later"):
@@ -111,7 +111,7 @@ def test_alert_stream_matches_brute_force(spark, tables):
     stored = spark.read.parquet(f"{tables}/alerts.parquet").toPandas()
     stored_keys = {(a, b, pd.Timestamp(c)) for a, b, c in zip(stored.station_id, stored.alert_type, stored.measured_at)
                    if not pd.isna(c)}
-    want = {k for k in brute_alerts(readings) if k[:3] not in stored_keys}
+    want = {(*k[:3], k[3] // ops.MAX_PARTITIONS) for k in brute_alerts(readings) if k[:3] not in stored_keys}
     have = {(a, b, pd.Timestamp(c), o) for a, b, c, o in zip(got.station_id, got.alert_type, got.measured_at,
                                                                got.msg_offset)}
     assert len(want) > 0
@@ -125,7 +125,7 @@ def test_alert_stream_restart(spark, tables, tmp_path):
     stored = [spark.read.parquet(f"{tables}/alerts.parquet")]
     dirs = {k: str(tmp_path / k) for k in ("alerts", "topic", "emitted", "ck")}
     for _ in range(2):
-        msgs = stream_ingest.read_message_files(spark, src, "*.parquet", max_files=1)
+        msgs = stream_ingest.read_message_files(spark, src, max_files=1)
         stream_alerts.start_alert_stream(spark, msgs, stored, dirs["alerts"], dirs["topic"], dirs["emitted"],
                                          dirs["ck"]).awaitTermination()
         if os.path.exists(files[2] + ".later"):
@@ -144,7 +144,7 @@ def test_stream_downsample_equals_batch(spark, tables, tmp_path):
     split_file(f"{tables}/observations.parquet", src, 3, "part")
     split_file(f"{tables}/observations.parquet", src, 1, "copy")  # every row again: copies count once
     target, ck = str(tmp_path / "rollup"), str(tmp_path / "ck")
-    rollups.start_stream_downsample(spark, src, "*.parquet", target, ck, max_files=1).awaitTermination()
+    rollups.start_stream_downsample(spark, src, target, ck, max_files=1).awaitTermination()
     got = rollups.current_rollup(spark, target, rollups.DOWNSAMPLE_SCHEMA, list(rollups.DOWNSAMPLE_KEYS)).toPandas()
     want = reports.downsample(spark.read.parquet(f"{tables}/observations.parquet").dropDuplicates(["seq"])).toPandas()
     assert_same_rows(got, want, list(want.columns), rel=1e-12, abs_tol=1e-9)
