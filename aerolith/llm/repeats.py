@@ -183,7 +183,8 @@ def remove_repeats(docs: DataFrame, length: int = 200) -> DataFrame:
 
     Removes each byte inside a string of ``length`` bytes that also starts anywhere else in the corpus.
     """
-    keyed = send_small_batches(docs).withColumn("doc", F.xxhash64("doc_id", "text"))
+    others = F.struct(*[c for c in docs.columns if c != "text"]).alias("others")
+    keyed = send_small_batches(docs).select(others, "text", F.xxhash64("doc_id", "text").alias("doc"))
     runs = repeated_windows(keyed.select("doc", "text"), length)
     spans = written(runs.groupBy("doc").agg(F.collect_set(F.struct("begin", "end")).alias("runs")), "document-runs")
 
@@ -203,9 +204,8 @@ def remove_repeats(docs: DataFrame, length: int = 200) -> DataFrame:
             yield pd.DataFrame({"kept": kept, "removed": removed})
 
     cleaned = F.pandas_udf(clean, "struct<kept:binary,removed:array<struct<start:int,end:int>>>")
-    others = [c for c in docs.columns if c != "text"]
     return (keyed.join(spans, "doc", "left").withColumn("clean", cleaned("text", "runs"))
-            .select(*others, "clean.kept", "clean.removed"))
+            .select("others.*", "clean.kept", "clean.removed"))
 
 
 def total_removed(removed: Column) -> Column:

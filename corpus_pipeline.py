@@ -18,7 +18,8 @@ from aerolith.sources.tables import read_table
 def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents that are probably not toxic."""
     model = toxicity.train_toxicity(docs, read_table(spark, sf_dir, "labels"))
-    return toxicity.score_toxicity(docs, model).where("toxicity.score < 0.7").select(*docs.columns)
+    rows = docs.select(F.struct(*docs.columns).alias("document"), "text")
+    return toxicity.score_toxicity(rows, model).where("toxicity.score < 0.7").select("document.*")
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
