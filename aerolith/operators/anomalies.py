@@ -14,10 +14,10 @@ from __future__ import annotations
 
 from decimal import Decimal
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from aerolith.functions.series import DEFAULT_CHUNK_ROWS, chunk_window, ordered_series
+from aerolith.functions.series import DEFAULT_CHUNK_ROWS, chunk_window, ordered_series, with_position
 
 ALERT_COLUMNS = (
     "station_id",
@@ -209,3 +209,63 @@ def new_alerts(candidates: DataFrame, stored: DataFrame) -> DataFrame:
     """Candidates whose (station, type, measured_at) is not stored yet."""
     keys = stored.select("station_id", "alert_type", "measured_at").where(F.col("measured_at").isNotNull())
     return candidates.join(keys, ["station_id", "alert_type", "measured_at"], "left_anti")
+
+
+#: The measure each rule looks at.
+RULE_MEASURES = {"TEMP_ANOMALY": "temp_c", "PRESSURE_DROP": "pressure_hpa", "HIGH_WIND": "wind_speed_ms",
+                 "LOW_VISIBILITY": "visibility_m"}
+
+
+def _episodes(readings: DataFrame, alert_type: str, hit: Column, critical: Column, peak) -> DataFrame:
+    """Unbroken runs of ``hit`` among a station's readings of the rule's measure."""
+    value = RULE_MEASURES[alert_type]
+    order = ["measured_at", "seq"]
+    rows = distinct_readings(readings.where(F.col(value).isNotNull()).select("station_id", "seq", "measured_at", value))
+    placed = with_position(rows, "station_id", order, "measured_at").withColumnRenamed("_pos", "_place")
+    # Within a run, the place among all readings and the place among hits rise together.
+    hits = with_position(placed.where(hit), "station_id", order, "measured_at")
+    return hits.groupBy("station_id", (F.col("_place") - F.col("_pos")).alias("_run")).agg(
+        F.min_by("seq", "_place").alias("first_seq"),
+        F.min("measured_at").alias("started_at"),
+        F.max("measured_at").alias("ended_at"),
+        F.count(F.lit(1)).alias("readings"),
+        peak(value).cast(ALERT_VALUE).alias("peak_value"),
+        F.when(F.max(critical), F.lit("CRITICAL")).otherwise(F.lit("WARNING")).alias("severity"),
+    ).select("station_id", F.lit(alert_type).alias("alert_type"), "first_seq", "started_at", "ended_at", "readings",
+             "peak_value", "severity")
+
+
+def extreme_weather_episodes(readings: DataFrame) -> DataFrame:
+    """Spells of high wind and of low visibility: start, end, number of readings, peak and severity."""
+    wind, visibility = F.col("wind_speed_ms"), F.col("visibility_m")
+    return _episodes(readings, "HIGH_WIND", wind > 15, wind > 25, F.max).unionByName(
+        _episodes(readings, "LOW_VISIBILITY", visibility < 1000, visibility < 200, F.min))
+
+
+def resolve_alerts(alerts: DataFrame, readings: DataFrame) -> DataFrame:
+    """``alerts`` with ``resolved_at`` set where the station has since had a reading that fires no such alert.
+
+    The next calm reading is searched within the alert's day first, then among
+    the first calm readings of later days, so no task holds a whole series.
+    """
+    items = [F.struct(F.lit(rule).alias("alert_type"), F.col(c).isNotNull().alias("_has")) for rule, c in RULE_MEASURES.items()]
+    measured = distinct_readings(readings).select("station_id", "seq", "measured_at", F.inline(F.array(*items))).where("_has")
+    fired = anomaly_alerts(readings).select("station_id", "alert_type", "seq", "measured_at")
+    calm = measured.join(fired, ["station_id", "alert_type", "seq", "measured_at"], "left_anti").select(
+        "station_id", "alert_type", "measured_at", F.col("measured_at").alias("_calm"))
+    open_alerts = alerts.where(F.col("resolved_at").isNull() & F.col("measured_at").isNotNull()
+                               & F.col("alert_type").isin(*RULE_MEASURES))
+    asked = open_alerts.select("station_id", "alert_type", "measured_at").distinct()
+    keys = ["station_id", "alert_type"]
+    events = asked.withColumn("_calm", F.lit(None).cast("timestamp")).unionByName(calm).withColumn(
+        "_day", F.to_date("measured_at"))
+    backwards = -F.unix_micros("measured_at")
+    later = Window.partitionBy(*keys, "_day").orderBy(backwards).rangeBetween(Window.unboundedPreceding, -1)
+    same_day = events.withColumn("_same_day", F.min("_calm").over(later)).where(F.col("_calm").isNull())
+    days = events.groupBy(*keys, "_day").agg(F.min("_calm").alias("_first"))
+    later_days = Window.partitionBy(*keys).orderBy(F.desc("_day")).rowsBetween(Window.unboundedPreceding, -1)
+    next_days = days.select(*keys, "_day", F.min("_first").over(later_days).alias("_next_day"))
+    ended = same_day.join(next_days, [*keys, "_day"]).select(
+        *keys, "measured_at", F.coalesce("_same_day", "_next_day").alias("_ended"))
+    return alerts.join(ended, [*keys, "measured_at"], "left").withColumn(
+        "resolved_at", F.coalesce("resolved_at", "_ended")).select(*alerts.columns)

@@ -130,6 +130,12 @@ def histogram(filled: DataFrame, cols=DISTRIBUTION_VARS, bins: int = 50) -> Data
     )
 
 
+def delta_histogram(lags: DataFrame, cols=("temp_delta_1h", "pressure_delta_1h"), bins: int = 60) -> DataFrame:
+    """Counts of hourly changes in equal-width bins, all stations pooled."""
+    h = equal_width_bins(_long_values(lags, cols), ["variable"], "x", bins)
+    return h.select("variable", "bin", "bin_low", "bin_high", "count")
+
+
 def kernel_density(filled: DataFrame, cols=DISTRIBUTION_VARS, points: int = 1000) -> DataFrame:
     """Gaussian KDE on an even grid reaching half the range past each end.
 

@@ -152,6 +152,14 @@ def downsample(obs: DataFrame, interval: str = "1 hour", start=None, end=None) -
     )
 
 
+def bucket_summary(buckets: DataFrame, value: str = "avg_temp_c", name: str = "temp_c") -> DataFrame:
+    """Last non-NULL, minimum, maximum and mean bucket value per station."""
+    v = F.col(value)
+    return buckets.groupBy("station_id").agg(
+        F.max_by(v, F.when(v.isNotNull(), F.col("bucket_start"))).alias(f"last_{name}"), F.min(v).alias(f"min_{name}"),
+        F.max(v).alias(f"max_{name}"), F.avg(v).alias(f"mean_{name}"))
+
+
 def daily_temperature_band(obs: DataFrame, start=None, end=None) -> DataFrame:
     """Minimum, mean and maximum temperature per station and epoch-aligned UTC day."""
     df = obs

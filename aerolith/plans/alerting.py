@@ -9,8 +9,10 @@ from aerolith.functions.series import DEFAULT_CHUNK_ROWS
 from aerolith.operators.anomalies import (
     ALERT_COLUMNS,
     anomaly_alerts as apply_rules,
+    extreme_weather_episodes as find_episodes,
     first_alert_per_reading_time,
     new_alerts,
+    resolve_alerts as end_alerts,
 )
 from aerolith.session import use_utc
 from aerolith.sources.tables import read_observations, read_table
@@ -65,6 +67,63 @@ WHERE NOT EXISTS (SELECT 1 FROM alerts a WHERE a.station_id = b.station_id
                   AND a.alert_type = b.alert_type AND a.measured_at = b.measured_at)
 """
 
+# Runs are told apart by how many readings of the measure before them met no rule.
+EXTREME_WEATHER_EPISODES_SQL = """
+WITH obs AS (SELECT DISTINCT * FROM observations),
+m AS (
+  SELECT station_id, 'HIGH_WIND' AS alert_type, seq, measured_at, wind_speed_ms AS v, wind_speed_ms > 15 AS hit,
+         wind_speed_ms > 25 AS critical FROM obs WHERE wind_speed_ms IS NOT NULL
+  UNION ALL
+  SELECT station_id, 'LOW_VISIBILITY', seq, measured_at, visibility_m, visibility_m < 1000, visibility_m < 200
+  FROM obs WHERE visibility_m IS NOT NULL
+),
+runs AS (
+  SELECT *, count(*) FILTER (WHERE NOT hit) OVER (PARTITION BY station_id, alert_type ORDER BY measured_at, seq) AS run FROM m
+)
+SELECT station_id, alert_type, arg_min(seq, (measured_at, seq)) AS first_seq, min(measured_at) AS started_at,
+       max(measured_at) AS ended_at, count(*) AS readings,
+       CAST(CASE WHEN alert_type = 'HIGH_WIND' THEN max(v) ELSE min(v) END AS DECIMAL(10,3)) AS peak_value,
+       CASE WHEN bool_or(critical) THEN 'CRITICAL' ELSE 'WARNING' END AS severity
+FROM runs WHERE hit GROUP BY station_id, alert_type, run
+"""
+
+RESOLVE_ALERTS_SQL = f"""
+WITH fired AS ({ANOMALY_ALERTS_SQL}),
+m AS (
+  SELECT DISTINCT station_id, seq, measured_at, unnest([
+    CASE WHEN temp_c IS NOT NULL THEN 'TEMP_ANOMALY' END, CASE WHEN pressure_hpa IS NOT NULL THEN 'PRESSURE_DROP' END,
+    CASE WHEN wind_speed_ms IS NOT NULL THEN 'HIGH_WIND' END,
+    CASE WHEN visibility_m IS NOT NULL THEN 'LOW_VISIBILITY' END]) AS alert_type
+  FROM observations
+),
+calm AS (SELECT m.* FROM m ANTI JOIN fired f ON m.seq = f.seq AND m.alert_type = f.alert_type),
+ended AS (
+  SELECT a.station_id, a.alert_type, a.measured_at, min(c.measured_at) AS ended_at
+  FROM (SELECT DISTINCT station_id, alert_type, measured_at FROM alerts) a
+  JOIN calm c ON c.station_id = a.station_id AND c.alert_type = a.alert_type AND c.measured_at > a.measured_at
+  GROUP BY ALL
+)
+SELECT a.* REPLACE (coalesce(a.resolved_at, e.ended_at) AS resolved_at)
+FROM alerts a LEFT JOIN ended e USING (station_id, alert_type, measured_at)
+"""
+
+
+def extreme_weather_episodes(spark: SparkSession, tables: str) -> DataFrame:
+    """Each unbroken spell of high wind or low visibility per station."""
+    use_utc(spark)
+    return find_episodes(read_table(spark, tables, "observations"))
+
+
+def resolve_alerts(spark: SparkSession, tables: str) -> DataFrame:
+    """The alerts table with the time at which each alert's condition ended."""
+    use_utc(spark)
+    return end_alerts(read_table(spark, tables, "alerts"), read_table(spark, tables, "observations"))
+
+
+def write_resolved_alerts(spark: SparkSession, tables: str, snapshot_path: str) -> None:
+    """Write the alerts with their end times as a new snapshot; the stored table stays as it is."""
+    resolve_alerts(spark, tables).write.mode("errorifexists").parquet(snapshot_path)
+
 
 def anomaly_alerts(spark: SparkSession, tables: str, chunk_rows: int = DEFAULT_CHUNK_ROWS) -> DataFrame:
     """Apply the four alert rules to every stored reading."""

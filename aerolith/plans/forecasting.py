@@ -107,6 +107,21 @@ def forecast_cycle(spark: SparkSession, tables: str, as_of=AS_OF, **params) -> D
     return cycle_forecasts(spark, obs, read_table(spark, tables, "predictions"), models, as_of)
 
 
+def numbered_forecasts(rows: DataFrame, preds: DataFrame) -> DataFrame:
+    """Forecast rows in the layout of the predictions table, numbered above its ids."""
+    top = preds.agg(F.max("prediction_id")).first()[0] or 0
+    numbered = rows.withColumn("prediction_id", F.lit(top + 1) + F.monotonically_increasing_id())
+    return numbered.select(*[(F.col(c) if c in numbered.columns else F.lit(None)).cast(preds.schema[c].dataType).alias(c)
+                             for c in accuracy.PREDICTION_COLUMNS])
+
+
+def forecast_cycle_backfilled(spark: SparkSession, tables: str, as_of=AS_OF, **params) -> DataFrame:
+    """The predictions after one cycle at ``as_of``: its forecasts appended, then past forecasts given their actuals."""
+    preds = read_table(spark, tables, "predictions")
+    appended = numbered_forecasts(forecast_cycle(spark, tables, as_of, **params).checkpoint(), preds)
+    return accuracy.backfill_actuals(preds.unionByName(appended), read_table(spark, tables, "observations"), as_of)
+
+
 def run_forecast_cycle(spark: SparkSession, observations_path: str, predictions_path: str, models_path: str,
                        snapshot_path: str, as_of) -> dict[str, int]:
     """One cycle: load models, append forecasts, then backfill actuals into a new snapshot."""
@@ -117,13 +132,7 @@ def run_forecast_cycle(spark: SparkSession, observations_path: str, predictions_
     rows = cycle_forecasts(spark, obs, preds, models, as_of).checkpoint()
     n = rows.count()
     if n:
-        top = preds.agg(F.max("prediction_id")).first()[0] or 0
-        full = rows.select(
-            (F.lit(top + 1) + F.monotonically_increasing_id()).alias("prediction_id"), "*").select(
-            *[F.col(c) if c in rows.columns or c == "prediction_id" else F.lit(None).alias(c)
-              for c in accuracy.PREDICTION_COLUMNS])
-        full = full.select(*[full[c].cast(preds.schema[c].dataType).alias(c) for c in accuracy.PREDICTION_COLUMNS])
-        full.write.mode("append").parquet(predictions_path)
+        numbered_forecasts(rows, preds).write.mode("append").parquet(predictions_path)
     updated = accuracy.backfill_actuals(spark.read.parquet(predictions_path), obs, as_of)
     updated.write.mode("errorifexists").parquet(snapshot_path)
     return {"forecasts": n}
@@ -143,6 +152,13 @@ def holdout_bias_by_decile(spark: SparkSession, tables: str, **params) -> DataFr
     return bias_by_decile(score_holdout(spark, tables, **params))
 
 
+def holdout_residual_autocorrelation(spark: SparkSession, tables: str, **params) -> DataFrame:
+    """Autocorrelation of the trained models' errors on the test rows, with the white-noise band."""
+    from aerolith.operators.evaluation import residual_autocorrelation
+
+    return residual_autocorrelation(score_holdout(spark, tables, **params))
+
+
 def holdout_error_by_calendar(spark: SparkSession, tables: str, **params) -> DataFrame:
     """MAE of the trained models per horizon by local hour and month of issue."""
     from aerolith.operators.evaluation import error_by_calendar

@@ -100,6 +100,11 @@ def histogram(spark: SparkSession, tables: str) -> DataFrame:
     return profiling.histogram(filled_series(spark, tables))
 
 
+def delta_histogram(spark: SparkSession, tables: str) -> DataFrame:
+    """Hourly temperature and pressure changes in 60 bins."""
+    return profiling.delta_histogram(lag_features(spark, tables))
+
+
 def kernel_density(spark: SparkSession, tables: str) -> DataFrame:
     """Gaussian kernel density curves of six measures on a 1000-point grid."""
     return profiling.kernel_density(filled_series(spark, tables))

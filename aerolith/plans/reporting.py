@@ -86,6 +86,11 @@ def downsample(spark: SparkSession, tables: str) -> DataFrame:
     return reports.downsample(_obs(spark, tables), "1 hour")
 
 
+def bucket_series_summary(spark: SparkSession, tables: str) -> DataFrame:
+    """Last, minimum, maximum and mean of each station's hourly averages; every hour weighs the same."""
+    return reports.bucket_summary(downsample(spark, tables))
+
+
 def daily_temperature_band(spark: SparkSession, tables: str) -> DataFrame:
     """Minimum, mean and maximum temperature per station and UTC day."""
     return reports.daily_temperature_band(_obs(spark, tables))
@@ -235,6 +240,12 @@ SELECT station_id, time_bucket(INTERVAL 1 HOUR, measured_at) AS bucket_start,
 FROM {_OBS} GROUP BY ALL
 """
 
+BUCKET_SERIES_SUMMARY_SQL = f"""
+SELECT station_id, arg_max(avg_temp_c, bucket_start) AS last_temp_c, min(avg_temp_c) AS min_temp_c,
+       max(avg_temp_c) AS max_temp_c, avg(avg_temp_c) AS mean_temp_c
+FROM ({DOWNSAMPLE_SQL}) GROUP BY station_id
+"""
+
 DAILY_TEMPERATURE_BAND_SQL = f"""
 SELECT station_id, time_bucket(INTERVAL 1 DAY, measured_at, TIMESTAMPTZ '1970-01-01 00:00:00+00') AS day_start,
        min(temp_c) AS min_temp_c, avg(temp_c)::DOUBLE AS mean_temp_c, max(temp_c) AS max_temp_c

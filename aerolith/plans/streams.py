@@ -9,6 +9,7 @@ continuously in production with a processing-time trigger.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from aerolith.session import new_run_dir, use_utc
 from aerolith.sources.tables import read_table, table_path
@@ -18,8 +19,8 @@ from aerolith.streaming import rollups
 from aerolith.streaming.sinks import written_rows
 
 
-def anomaly_alert_stream(spark: SparkSession, tables: str) -> DataFrame:
-    """Alerts the live stream detector emits over the landed messages, past stored alerts."""
+def _run_alert_stream(spark: SparkSession, tables: str) -> str:
+    """Run the detector over the landed messages; the folder with what it wrote."""
     use_utc(spark)
     run = new_run_dir(spark, "alert-stream")
     messages = stream_ingest.read_message_files(spark, table_path(tables, "weather_messages"))
@@ -27,7 +28,18 @@ def anomaly_alert_stream(spark: SparkSession, tables: str) -> DataFrame:
         spark, messages, [read_table(spark, tables, "alerts")], f"{run}/alerts", f"{run}/topic",
         f"{run}/emitted", f"{run}/checkpoint")
     q.awaitTermination()
-    return written_rows(spark, f"{run}/emitted", stream_alerts.EMITTED_SCHEMA)
+    return run
+
+
+def anomaly_alert_stream(spark: SparkSession, tables: str) -> DataFrame:
+    """Alerts the live stream detector emits over the landed messages, past stored alerts."""
+    return written_rows(spark, f"{_run_alert_stream(spark, tables)}/emitted", stream_alerts.EMITTED_SCHEMA)
+
+
+def alert_topic_messages(spark: SparkSession, tables: str) -> DataFrame:
+    """The JSON records the detector publishes to the alert topic, with their members as columns."""
+    records = written_rows(spark, f"{_run_alert_stream(spark, tables)}/topic", stream_alerts.TOPIC_SCHEMA, fmt="json")
+    return records.select(F.from_json("value", stream_alerts.ALERT_RECORD).alias("alert"), "value").select("alert.*", "value")
 
 
 def stream_downsample(spark: SparkSession, tables: str) -> DataFrame:

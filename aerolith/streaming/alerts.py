@@ -16,7 +16,7 @@ from collections.abc import Iterator, Sequence
 from decimal import Decimal
 
 import pandas as pd
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
@@ -130,14 +130,26 @@ def alert_table_rows(alerts: DataFrame, created_at, id_base: int) -> DataFrame:
         "trigger_value", "threshold_value", F.lit(None).cast("timestamp").alias("resolved_at"))
 
 
+TOPIC_SCHEMA = T.StructType([T.StructField("key", T.StringType()), T.StructField("value", T.StringType())])
+ALERT_RECORD = T.StructType(
+    [T.StructField(c, T.StringType()) for c in ("station_id", "alert_type", "measured_at", "severity", "message")]
+    + [T.StructField("trigger_value", T.DoubleType()), T.StructField("threshold_value", T.DoubleType()),
+       T.StructField("published_at", T.StringType())])
+
+
+def iso_time(t: Column) -> Column:
+    """UTC time as ISO-8601 text, with a fraction of a second only where there is one."""
+    fraction = F.when(F.unix_micros(t) % 1_000_000 != 0, F.date_format(t, ".SSSSSS")).otherwise("")
+    return F.concat(F.date_format(t, "yyyy-MM-dd'T'HH:mm:ss"), fraction, F.lit("+00:00"))
+
+
 def topic_messages(alerts: DataFrame, published_at) -> DataFrame:
     """Alert topic records: station key and JSON of the alert with measured and published times."""
     body = F.struct(
-        "station_id", "alert_type", "severity", "message", "direction",
+        "station_id", "alert_type", "severity", "message",
         F.col("trigger_value").cast("double").alias("trigger_value"),
         F.col("threshold_value").cast("double").alias("threshold_value"),
-        F.date_format("measured_at", "yyyy-MM-dd'T'HH:mm:ssXXX").alias("measured_at"),
-        F.date_format(published_at, "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX").alias("published_at"))
+        iso_time(F.col("measured_at")).alias("measured_at"), iso_time(published_at).alias("published_at"))
     return alerts.select(F.col("station_id").alias("key"), F.to_json(body).alias("value"))
 
 

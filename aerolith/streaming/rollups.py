@@ -1,19 +1,24 @@
 """Continuously maintained rollups: hourly observation averages and alert counts.
 
-Neither uses a watermark: late rows of any age must update their bucket, so
-aggregate state is kept for every bucket.  Results are emitted in update
-mode into a version log (see ``sinks``); readers take each key's newest row.
+Late rows of any age must update their bucket, so there is no watermark, and a
+stream that kept every bucket and row number in its state would grow for ever.
+Instead each micro-batch computes the buckets it touches anew from the stored
+rows.  Results go into a version log (see ``sinks``); readers take each key's
+newest row.
 """
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
+from aerolith.operators.reports import downsample
 from aerolith.schemas import ALERTS, OBSERVATIONS
-from aerolith.sources.tables import stream_files
+from aerolith.sources.tables import distinct_observations, stream_files
 from aerolith.streaming.sinks import latest_versions, read_batches, write_batch
 
 DOWNSAMPLE_KEYS = ("station_id", "bucket_start")
@@ -29,22 +34,12 @@ ALERT_COUNT_SCHEMA = T.StructType([
 ALERT_COUNT_KEYS = ("station_id", "alert_type", "window_start")
 
 
-def hourly_state(obs: DataFrame) -> DataFrame:
-    """Sums, counts and maximum gust per station and epoch hour; copies (same seq) count once."""
-    d = obs.dropDuplicates(["seq"])
-    return d.groupBy("station_id", F.window("measured_at", "1 hour").start.alias("bucket_start")).agg(
-        *[x for c in ("temp_c", "pressure_hpa", "humidity_pct", "clouds_pct", "wind_speed_ms")
-          for x in (F.sum(F.col(c).cast("decimal(20,3)")).alias(f"s_{c}"), F.count(c).alias(f"n_{c}"))],
-        F.max("wind_gust_ms").alias("max_wind_gust_ms"))
-
-
-def hourly_result(state: DataFrame) -> DataFrame:
-    means = {f"avg_{c}": (F.col(f"s_{c}").cast("double") / F.col(f"n_{c}")).cast("double")
-             for c in ("temp_c", "pressure_hpa", "humidity_pct", "clouds_pct", "wind_speed_ms")}
-    return state.select("station_id", "bucket_start", *[v.alias(k) for k, v in means.items()], "max_wind_gust_ms")
+def hourly_averages(obs: DataFrame) -> DataFrame:
+    """Averages and maximum gust per station and epoch hour; copies count once."""
+    return downsample(distinct_observations(obs), "1 hour")
 
 
-def alert_count_state(alerts: DataFrame) -> DataFrame:
+def alert_counts(alerts: DataFrame) -> DataFrame:
     """Alerts and critical alerts per station, type and 15-minute window; copies (same id) once."""
     d = alerts.dropDuplicates(["alert_id"])
     return d.groupBy("station_id", "alert_type", F.window("created_at", "15 minutes").start.alias("window_start")).agg(
@@ -52,25 +47,45 @@ def alert_count_state(alerts: DataFrame) -> DataFrame:
         F.sum(F.when(F.col("severity") == "CRITICAL", 1).otherwise(0)).cast("long").alias("critical"))
 
 
-def start_update_log(df: DataFrame, target: str, checkpoint: str, available_now: bool = True) -> StreamingQuery:
-    def run(batch: DataFrame, batch_id: int) -> None:
-        write_batch(batch, target, batch_id)
+def start_rollup(spark: SparkSession, path: str, schema: T.StructType, time: str, bucket: str,
+                 rollup: Callable[[DataFrame], DataFrame], target: str, checkpoint: str,
+                 max_files: int | None = None, available_now: bool = True) -> StreamingQuery:
+    """Keep ``rollup`` of the table at ``path`` current as its files arrive.
 
-    writer = df.writeStream.outputMode("update").foreachBatch(run).option("checkpointLocation", checkpoint)
+    A batch names the (station, ``bucket`` of ``time``) pairs it touches.  Their
+    stored rows, found by a time range that reaches the scan, are rolled up
+    whole, so a repeated batch or file changes nothing.
+    """
+    def run(batch: DataFrame, batch_id: int) -> None:
+        touched = batch.select("station_id", F.window(time, bucket).alias("_bucket")).distinct().persist()
+        try:
+            first, last = touched.agg(F.min("_bucket.start"), F.max("_bucket.end")).first()
+            if first is None:
+                return
+            stored = batch.sparkSession.read.schema(schema).parquet(path).where(
+                (F.col(time) >= F.lit(first)) & (F.col(time) < F.lit(last)))
+            rows = stored.select("*", F.window(time, bucket).alias("_bucket")).join(
+                touched, ["station_id", "_bucket"], "left_semi")
+            write_batch(rollup(rows.select(*schema.names)), target, batch_id)
+        finally:
+            touched.unpersist()
+
+    writer = stream_files(spark, path, schema, max_files).writeStream.foreachBatch(run).option(
+        "checkpointLocation", checkpoint)
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 minute")
     return writer.start()
 
 
 def start_stream_downsample(spark: SparkSession, path: str, target: str, checkpoint: str,
                             max_files: int | None = None, available_now: bool = True) -> StreamingQuery:
-    return start_update_log(hourly_result(hourly_state(stream_files(spark, path, OBSERVATIONS, max_files))),
-                            target, checkpoint, available_now)
+    return start_rollup(spark, path, OBSERVATIONS, "measured_at", "1 hour", hourly_averages, target, checkpoint,
+                        max_files, available_now)
 
 
 def start_stream_alert_counts(spark: SparkSession, path: str, target: str, checkpoint: str,
                               max_files: int | None = None, available_now: bool = True) -> StreamingQuery:
-    return start_update_log(alert_count_state(stream_files(spark, path, ALERTS, max_files)),
-                            target, checkpoint, available_now)
+    return start_rollup(spark, path, ALERTS, "created_at", "15 minutes", alert_counts, target, checkpoint,
+                        max_files, available_now)
 
 
 def current_rollup(spark: SparkSession, target: str, schema, keys) -> DataFrame:

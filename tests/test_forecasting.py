@@ -103,3 +103,15 @@ def test_forecast_cycle_job(spark, tables, models, tmp_path):
                                            str(tmp_path / "snap2"), "2026-01-01 00:00:00")
     assert again["forecasts"] == 0
     assert spark.read.parquet(str(tmp_path / "snap2")).count() == before + first["forecasts"]
+
+
+def test_cycle_appends_then_fills_actuals(spark, data_root):
+    tables = f"{data_root}/sf0.001"
+    stored = spark.read.parquet(f"{tables}/predictions.parquet")
+    after = forecasting.forecast_cycle_backfilled(spark, tables, trees=2).persist()
+    added = after.join(stored.select("prediction_id"), "prediction_id", "left_anti").persist()
+    assert after.columns == stored.columns and after.count() == stored.count() + added.count()
+    assert added.count() > 0 and added.select("prediction_id").distinct().count() == added.count()
+    assert added.where("pred_temp_c is null or actual_temp_c is not null").count() == 0
+    acf = forecasting.holdout_residual_autocorrelation(spark, tables, trees=2).toPandas()
+    assert len(acf) > 0 and acf["lag"].between(1, 48).all() and (acf["r"].dropna().abs() <= 1 + 1e-9).all()

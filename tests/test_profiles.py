@@ -215,3 +215,14 @@ def test_residual_diagnostics(spark, tables, scored):
                      ["horizon_hours", "by", "value", "rows", "mae"], rel=1e-9, abs_tol=1e-9)
     assert_same_rows(racf, pd.DataFrame(rrows, columns=_cols("station_id", "horizon_hours", "lag", "r", "band")),
                      ["station_id", "horizon_hours", "lag", "r", "band"], rel=1e-7, abs_tol=1e-9)
+
+
+def test_delta_histogram_counts_every_change(spark, tables):
+    got = profiling.delta_histogram(spark, tables).toPandas().sort_values(["variable", "bin"])
+    lags = profiling.lag_features(spark, tables).toPandas()
+    for variable, h in got.groupby("variable"):
+        values = lags[variable].dropna().astype(float).to_numpy()
+        counts, edges = np.histogram(values, bins=60)
+        assert h["count"].sum() == len(values)
+        assert np.allclose(h["bin_low"], edges[:-1]) and np.allclose(h["bin_high"], edges[1:])
+        assert np.abs(np.cumsum(h["count"]) - np.cumsum(counts)).max() <= (np.abs(values[:, None] - edges[None, 1:-1]) < 1e-9).sum()

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import json
 import os
 from decimal import Decimal
 
@@ -161,3 +162,28 @@ def test_stream_alert_counts(spark, tables, duck):
     got = streams.stream_alert_counts(spark, tables).toPandas()
     want = duck.execute(ALERT_COUNTS_SQL).df()
     assert_same_rows(got, want, list(want.columns))
+
+
+def test_alert_topic_records(spark, data_root):
+    tables = f"{data_root}/sf0.001"
+    got = streams.alert_topic_messages(spark, tables).toPandas()
+    alerts = streams.anomaly_alert_stream(spark, tables).toPandas()
+    alerts["measured_at"] = [t.isoformat() + "+00:00" for t in alerts["measured_at"]]
+    assert len(got) > 0
+    assert_same_rows(got, alerts, ["station_id", "alert_type", "measured_at", "severity", "trigger_value", "threshold_value"])
+    members = {"station_id", "alert_type", "severity", "message", "trigger_value", "threshold_value", "measured_at", "published_at"}
+    assert all(json.loads(v).keys() == members for v in got["value"])
+
+
+def test_late_file_updates_its_hours_only(spark, tables, tmp_path):
+    src = str(tmp_path / "obs")
+    files = split_file(f"{tables}/observations.parquet", src, 3, "part")
+    os.rename(files[0], files[0] + ".later")
+    target, ck = str(tmp_path / "rollup"), str(tmp_path / "ck")
+    for _ in range(2):
+        rollups.start_stream_downsample(spark, src, target, ck).awaitTermination()
+        if os.path.exists(files[0] + ".later"):
+            os.rename(files[0] + ".later", files[0])
+    got = rollups.current_rollup(spark, target, rollups.DOWNSAMPLE_SCHEMA, list(rollups.DOWNSAMPLE_KEYS)).toPandas()
+    want = reports.downsample(spark.read.parquet(f"{tables}/observations.parquet").dropDuplicates(["seq"])).toPandas()
+    assert_same_rows(got, want, list(want.columns), rel=1e-12, abs_tol=1e-9)
