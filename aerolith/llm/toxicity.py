@@ -2,9 +2,10 @@
 
 Labelled documents give each word a log-odds weight: how much more often toxic documents
 hold it than clean ones, smoothed by a Dirichlet prior that follows the word's overall
-frequency.  Words whose weight stands out from chance form the lexicon; all other words
-share one small negative weight.  A text's passages are its maximal scoring segments, all
-found in one pass.
+frequency.  Word beginnings get weights in the same way, so that inflected and compound forms
+too rare to be learned alone count by what they begin with.  Words and beginnings whose weight
+stands out from chance form the lexicon; all other words share one small negative weight.  A text's
+passages are its maximal scoring segments, all found in one pass.
 
 The best segment of a clean text grows with the logarithm of its length and follows an
 extreme-value distribution, which is fitted on clean labelled documents.  It tells which
@@ -33,6 +34,8 @@ from aerolith.llm.common import send_small_batches, written
 #: ASCII characters other than letters and digits separate words.
 _SEPARATORS = bytes(c for c in range(128) if not chr(c).isalnum())
 _SPACED = bytes.maketrans(_SEPARATORS, b" " * len(_SEPARATORS))
+#: Bytes of a word's beginnings, longest first.
+BEGINNINGS = (8, 7, 6, 5, 4)
 PASSAGES = "array<struct<first_word:int,last_word:int,score:double>>"
 
 
@@ -40,9 +43,14 @@ def split_words(text: str | None) -> list[bytes]:
     return (text or "").encode().lower().translate(_SPACED).split()
 
 
+def word_terms(word: bytes) -> list[bytes]:
+    """The word and its beginnings, each marked by a star, longest first."""
+    return [word, *(word[:n] + b"*" for n in BEGINNINGS if n <= len(word))]
+
+
 @dataclass
 class ToxicityModel:
-    """Word weights, the extreme-value fit and the logistic curve."""
+    """Weights of words and beginnings, the extreme-value fit and the logistic curve."""
 
     weights: dict[bytes, float] = field(default_factory=dict)
     other: float = 0.0  # weight of every word outside the lexicon
@@ -52,13 +60,17 @@ class ToxicityModel:
     intercept: float = -math.inf
     significance: float = 0.01
 
+    def hits(self, words: list[bytes]) -> list[tuple[int, float]]:
+        """Places and weights of the words in the lexicon; a word counts by its longest known term."""
+        weights = self.weights
+        known = {w: next((weights[t] for t in word_terms(w) if t in weights), None) for w in set(words)}
+        return [(i, known[w]) for i, w in enumerate(words) if known[w] is not None]
+
     def segments(self, words: list[bytes]) -> list[tuple[int, int, float]]:
         """All maximal scoring segments: first word, last word, score."""
-        weights = self.weights
-        hits = [(i, weights[w]) for i, w in enumerate(words) if w in weights]
         found: list[tuple[float, float, int, int, int]] = []  # sums before and after, first, last, next lower start
         total, at = 0.0, 0
-        for i, weight in hits:
+        for i, weight in self.hits(words):
             before = total + self.other * (i - at)
             total, at = before + weight, i + 1
             low, first = before, i
@@ -97,11 +109,10 @@ def _document_counts(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
     for batch in batches:
         toxic, clean = Counter(), Counter()
         for text, label in zip(batch["text"], batch["toxic"]):
-            (toxic if label else clean).update(set(split_words(text)))
-        words = [*(toxic.keys() | clean.keys())]
-        if words:
-            yield pd.DataFrame({"word": [w.decode() for w in words], "toxic_docs": [toxic[w] for w in words],
-                                "clean_docs": [clean[w] for w in words]})
+            (toxic if label else clean).update({t for w in set(split_words(text)) for t in word_terms(w)})
+        terms = [*(toxic.keys() | clean.keys())]
+        if terms:
+            yield pd.DataFrame({"term": terms, "toxic_docs": [toxic[t] for t in terms], "clean_docs": [clean[t] for t in terms]})
 
 
 def _logistic(x: np.ndarray, y: np.ndarray, weight: np.ndarray) -> tuple[float, float]:
@@ -117,12 +128,12 @@ def _logistic(x: np.ndarray, y: np.ndarray, weight: np.ndarray) -> tuple[float,
     return float(beta[0]), float(beta[1])
 
 
-def train_toxicity(docs: DataFrame, labels: DataFrame, sample: int = 20_000, prior: float = 10.0, z: float = 5.0,
+def train_toxicity(docs: DataFrame, labels: DataFrame, sample: int = 20_000, prior: float = 10.0, z: float = 4.0,
                    lexicon: int = 5_000) -> ToxicityModel:
     """Learn from ``labels`` (``doc_id``, ``toxic``) and the texts of ``docs``.
 
     At most ``sample`` documents of each label are read, those with the smallest hashed ids.  ``prior``
-    is the weight of the Dirichlet prior in documents.  A word enters the lexicon if a likelihood-ratio test finds its
+    is the weight of the Dirichlet prior in documents.  A term enters the lexicon if a likelihood-ratio test finds its
     counts ``z`` standard deviations from chance and its odds are at least doubled; the ``lexicon`` clearest are kept.
     Texts that repeat count once per label.
     """
@@ -137,8 +148,8 @@ def train_toxicity(docs: DataFrame, labels: DataFrame, sample: int = 20_000, pri
     if len(read) < 2:
         return ToxicityModel()
     n_toxic, n_clean = read[1], read[0]
-    counts = (texts.mapInPandas(_document_counts, "word string, toxic_docs long, clean_docs long")
-              .groupBy("word").agg(F.sum("toxic_docs").alias("t"), F.sum("clean_docs").alias("c")).where("t > 1"))
+    counts = (texts.mapInPandas(_document_counts, "term binary, toxic_docs long, clean_docs long")
+              .groupBy("term").agg(F.sum("toxic_docs").alias("t"), F.sum("clean_docs").alias("c")).where("t > 1"))
     pseudo = (F.col("t") + F.col("c")) / (n_toxic + n_clean) * prior
     odds = lambda k, n: F.log((F.col(k) + pseudo) / (F.lit(n + prior) - F.col(k) - pseudo))
     expected = lambda n: (F.col("t") + F.col("c")) * (n / (n_toxic + n_clean))
@@ -146,14 +157,14 @@ def train_toxicity(docs: DataFrame, labels: DataFrame, sample: int = 20_000, pri
     weighted = (counts.withColumn("weight", odds("t", n_toxic) - odds("c", n_clean))
                 .withColumn("z", F.sqrt(2 * (surplus("t", n_toxic) + surplus("c", n_clean))))
                 .where((F.col("z") >= z) & (F.col("weight") >= math.log(2))))
-    best = weighted.orderBy(F.desc("z"), "word").limit(lexicon).collect()
-    model = ToxicityModel({r["word"].encode(): r["weight"] for r in best})
+    best = weighted.orderBy(F.desc("z"), "term").limit(lexicon).collect()
+    model = ToxicityModel({bytes(r["term"]): r["weight"] for r in best})
 
     def hits(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
             words = [split_words(t) for t in batch["text"]]
             yield pd.DataFrame({"toxic": batch["toxic"], "n": [len(w) for w in words],
-                                "hits": [sum(x in model.weights for x in w) for w in words]})
+                                "hits": [len(model.hits(w)) for w in words]})
 
     rates = {r["toxic"]: (r["hits"] + 1) / (r["n"] + 2) for r in texts.mapInPandas(hits, "toxic int, n long, hits long")
              .groupBy("toxic").agg(F.sum("n").alias("n"), F.sum("hits").alias("hits")).collect()}
