@@ -10,8 +10,8 @@ from __future__ import annotations
 from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.ml import Pipeline, PipelineModel
-from pyspark.ml.feature import VectorAssembler
-from pyspark.ml.regression import GBTRegressor
+from pyspark.ml.feature import Imputer, VectorAssembler
+from pyspark.ml.regression import GBTRegressionModel, GBTRegressor, LinearRegression
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -21,6 +21,7 @@ from aerolith.operators.features import FEATURES, HORIZONS, feature_frame
 from aerolith.operators.hourly import fill_and_interpolate, resample_hourly
 
 MODEL_NAME = "gbt_temperature"
+LINEAR_MODEL_NAME = "linear_temperature"
 MODEL_VERSION = "1.0"
 TREES, DEPTH, STEP, SAMPLING, SEED = 300, 6, 0.05, 0.8, 42
 ROWS_PER_TASK = 100_000
@@ -44,8 +45,16 @@ def model_pipeline(horizon: int, features=FEATURES, trees: int = TREES, depth: i
     return Pipeline(stages=[assembler, gbt])
 
 
-def train_models(train: DataFrame, horizons=HORIZONS, **params) -> dict[int, PipelineModel]:
-    """Fit one model per horizon on the same cached training rows.
+def linear_pipeline(horizon: int, features=FEATURES, penalty: float = 1e-3) -> Pipeline:
+    """A ridge regression for one horizon; features missing at serving time take their training mean."""
+    filled = [f"{f}_filled" for f in features]
+    return Pipeline(stages=[
+        Imputer(inputCols=list(features), outputCols=filled), VectorAssembler(inputCols=filled, outputCol="features"),
+        LinearRegression(featuresCol="features", labelCol=f"target_temp_{horizon}h", regParam=penalty)])
+
+
+def train_models(train: DataFrame, horizons=HORIZONS, pipeline=model_pipeline, **params) -> dict[int, PipelineModel]:
+    """Fit one model per horizon, made by ``pipeline``, on the same cached training rows.
 
     The fits are independent, so they are submitted together from one thread
     each; each boosting round is a handful of small jobs, and running the
@@ -57,7 +66,7 @@ def train_models(train: DataFrame, horizons=HORIZONS, **params) -> dict[int, Pip
     try:
         cached.count()
         with ThreadPoolExecutor(max_workers=len(horizons)) as pool:
-            futures = {h: pool.submit(model_pipeline(h, **params).fit, cached) for h in horizons}
+            futures = {h: pool.submit(pipeline(h, **params).fit, cached) for h in horizons}
             return {h: f.result() for h, f in futures.items()}
     finally:
         cached.unpersist()
@@ -85,6 +94,14 @@ def score(models: dict[int, PipelineModel], rows: DataFrame, keys=("station_id",
     return out.withColumn("error", F.col("prediction") - F.col("actual"))
 
 
+def persistence_scores(rows: DataFrame, horizons=HORIZONS) -> DataFrame:
+    """Rows scored like ``score`` by the forecast that the temperature stays as it is."""
+    items = [F.struct(F.lit(h).alias("horizon_hours"), F.col("temp_c").alias("prediction"),
+                      F.col(f"target_temp_{h}h").alias("actual")) for h in horizons]
+    return rows.select("station_id", "hour_start", F.inline(F.array(*items))).withColumn(
+        "error", F.col("prediction") - F.col("actual"))
+
+
 def feature_importance(spark: SparkSession, model: PipelineModel, k: int = 15) -> DataFrame:
     """Top ``k`` features by total gain, normalised to sum 1; ties by name."""
     gbt = model.stages[-1]
@@ -128,16 +145,18 @@ def latest_features(obs: DataFrame, as_of, hours: int = 55, min_rows: int = 49,
         *[F.coalesce(F.col(f"_r.{f}"), F.col(f"_m_{f}")).alias(f) for f in FEATURES])
 
 
-def forecast_rows(models: dict[int, PipelineModel], latest: DataFrame, as_of, model_name: str = MODEL_NAME,
+def forecast_rows(models: dict[int, PipelineModel], latest: DataFrame, as_of,
                   model_version: str = MODEL_VERSION) -> DataFrame:
     """Four forecast rows per station: target = newest hour label + horizon, value at 3 dp."""
     scored = score(models, latest)
+    names = {h: MODEL_NAME if isinstance(m.stages[-1], GBTRegressionModel) else LINEAR_MODEL_NAME for h, m in models.items()}
+    model_name = F.create_map(*[F.lit(x) for item in names.items() for x in item])[F.col("horizon_hours")]
     return scored.select(
         "station_id",
         instant(as_of).alias("created_at"),
         (F.col("hour_start") + F.make_dt_interval(hours=F.col("horizon_hours"))).alias("predicted_for"),
         F.col("horizon_hours").cast("smallint"),
-        F.lit(model_name).alias("model_name"),
+        model_name.alias("model_name"),
         F.lit(model_version).alias("model_version"),
         F.round(F.col("prediction"), 3).cast("decimal(7,3)").alias("pred_temp_c"),
     )

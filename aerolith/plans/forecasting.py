@@ -75,6 +75,28 @@ def evaluate_forecast_models(spark: SparkSession, tables: str, **params) -> Data
     return m.select(F.col("horizon_hours").cast("int"), F.col("rows").alias("test_rows"), "mae", "rmse", "mape")
 
 
+def select_forecast_models(spark: SparkSession, tables: str, models_path: str | None = None, **params) -> DataFrame:
+    """Compare boosted trees, a linear model and persistence on the test rows, and mark the best trained model per horizon.
+
+    The chosen models are saved for ``run_forecast_cycle`` in ``models_path``, by default a new folder under the work folder.
+    """
+    rows = split_features(spark, tables)
+    test = rows.where(F.col("split") == "test")
+    trained = {"boosted_trees": trained_models(spark, tables, **params)[0],
+               "linear": forecast.train_models(rows.where(F.col("split") == "train"), pipeline=forecast.linear_pipeline)}
+    scored = forecast.persistence_scores(test).withColumn("model", F.lit("persistence"))
+    for name, models in trained.items():
+        scored = scored.unionByName(forecast.score(models, test).withColumn("model", F.lit(name)))
+    metrics = error_metrics(scored, ["horizon_hours", "model"]).collect()  # one row per horizon and candidate
+    best = {h: min((m.mae, m.model) for m in metrics if m.horizon_hours == h and m.model in trained)[1]
+            for h in {m.horizon_hours for m in metrics}}
+    if best:
+        forecast.save_models({h: trained[name][h] for h, name in best.items()}, models_path or new_run_dir(spark, "chosen-models"))
+    return spark.createDataFrame(
+        [(m.horizon_hours, m.model, m.rows, m.mae, m.rmse, m.mape, best[m.horizon_hours] == m.model) for m in metrics],
+        "horizon_hours int, model string, test_rows bigint, mae double, rmse double, mape double, chosen boolean")
+
+
 def feature_importance(spark: SparkSession, tables: str, **params) -> DataFrame:
     """Top 15 features of the 1-hour model by gain."""
     models, _ = trained_models(spark, tables, [1], **params)

@@ -38,6 +38,23 @@ def test_evaluation_columns(spark, tables, models):
     assert all(r.test_rows > 0 and r.rmse >= r.mae for r in rows)
 
 
+def test_best_trained_model_is_chosen_and_served(spark, tables, models, tmp_path):
+    path = str(tmp_path / "chosen")
+    rows = forecasting.select_forecast_models(spark, tables, path, trees=TREES).collect()
+    mae = {(r.horizon_hours, r.model): r.mae for r in rows}
+    assert set(mae) == {(h, m) for h in (1, 3, 6, 24) for m in ("boosted_trees", "linear", "persistence")}
+    assert len({r.test_rows for r in rows}) == 1
+    chosen = {r.horizon_hours: r.model for r in rows if r.chosen}
+    for h in (1, 3, 6, 24):
+        assert mae[h, chosen[h]] == min(mae[h, "boosted_trees"], mae[h, "linear"]) < mae[h, "persistence"]
+    as_of = dt.datetime(2025, 1, 10)
+    latest = forecast.latest_features(_hourly_obs(spark, "s", as_of - dt.timedelta(hours=55), 55), as_of)
+    served = forecast.forecast_rows(forecast.load_models(path), latest, as_of).collect()
+    assert {r.horizon_hours: r.model_name == forecast.LINEAR_MODEL_NAME for r in served} == {
+        h: m == "linear" for h, m in chosen.items()}
+    assert all(r.pred_temp_c is not None for r in served)
+
+
 def test_save_load_round_trip(spark, tables, models, tmp_path):
     forecast.save_models(models, str(tmp_path / "m"))
     loaded = forecast.load_models(str(tmp_path / "m"))
