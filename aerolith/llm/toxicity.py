@@ -23,6 +23,7 @@ import math
 from collections import Counter
 from collections.abc import Iterator
 from dataclasses import dataclass, field
+from functools import cached_property
 
 import numpy as np
 import pandas as pd
@@ -60,11 +61,16 @@ class ToxicityModel:
     intercept: float = -math.inf
     significance: float = 0.01
 
+    @cached_property
+    def heads(self) -> set[bytes]:
+        """The first bytes of all terms: words that begin otherwise need no further look."""
+        return {t[: BEGINNINGS[-1]] for t in self.weights}
+
     def hits(self, words: list[bytes]) -> list[tuple[int, float]]:
         """Places and weights of the words in the lexicon; a word counts by its longest known term."""
-        weights = self.weights
-        known = {w: next((weights[t] for t in word_terms(w) if t in weights), None) for w in set(words)}
-        return [(i, known[w]) for i, w in enumerate(words) if known[w] is not None]
+        weights, heads, head = self.weights, self.heads, BEGINNINGS[-1]
+        near = [(i, next((t for t in word_terms(w) if t in weights), None)) for i, w in enumerate(words) if w[:head] in heads]
+        return [(i, weights[t]) for i, t in near if t is not None]
 
     def segments(self, words: list[bytes]) -> list[tuple[int, int, float]]:
         """All maximal scoring segments: first word, last word, score."""
