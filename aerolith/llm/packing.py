@@ -3,7 +3,7 @@
 Documents are tokenized where they are stored and cut into pieces of the sequence length; the rest of each is a
 shorter piece.  Which lengths share a sequence is decided on the histogram of piece lengths, which
 has one entry per length however large the corpus is: lengths are placed from the longest down, each into the
-open packs with the most room, and packs with equal contents are counted, not listed.  Each
+open packs with the most room, or else as many as fit into each new pack, and packs with equal contents are counted, not listed.  Each
 piece then finds its sequence by its rank among the pieces of its length.
 
 Rows: a NULL or empty text is a piece of the end-of-document id alone; documents that repeat an id are packed one
@@ -90,7 +90,10 @@ def pack_histogram(counts: dict[int, int], length: int = 1024) -> list[tuple[int
         while left:
             free = max(room, default=0)
             if free < size:
-                room.setdefault(length - size, []).append((left, [size]))
+                each = length // size
+                for n, held in ((left // each, each), (1, left % each)):
+                    if n and held:
+                        room.setdefault(length - held * size, []).append((n, [size] * held))
                 break
             n, pattern = room[free].pop()
             used = min(n, left)
