@@ -4,8 +4,9 @@ The base formats are assignments to a secret's usual names, access key ids and l
 hexadecimal strings.  Beyond them, every long unbroken string is a candidate.  A window
 slides over it and keeps the Shannon entropy of the characters inside from their counts,
 changed by one character in and one out per step.  Each character class has its own
-threshold, as ten digits can never look as random as sixty-four letters.  Candidates on the
-allow list (words of letters in one case, dates, UUIDs, placeholders) are not reported.
+threshold, as ten digits can never look as random as sixty-four letters.  Runs of letters and digits
+inside a candidate are judged by their own class too.  Candidates on the allow list (dates, UUIDs, placeholders) are not
+reported, nor are runs in one case whose letters follow each other as in words.
 
 Rows: a NULL or empty text has no secrets.  Spans count code points, ends excluded.
 """
@@ -31,13 +32,24 @@ _HEX = re.compile(r"(?<![0-9a-f])[0-9a-f]{24,}")
 _CANDIDATE = re.compile(r"(?<![A-Za-z0-9+/_=-])[A-Za-z0-9+/_=-]{20,}")
 #: Strings that look random but are no secrets.
 _ALLOWED = re.compile(
-    r"[a-z_/=-]+|[A-Z_/=-]+|[A-Z]?[a-z]+(?:[_/-][A-Z]?[a-z]+)*"  # words, paths and rules of lines
-    r"|[0-9_/=-]+"  # dates and numbers
+    r"[0-9_/=-]+"  # dates and numbers
     r"|[0-9a-fA-F]{8}(?:-[0-9a-fA-F]{4}){3}-[0-9a-fA-F]{12}"  # UUIDs
     r"|.*(?i:example|placeholder|changeme|your[_-]).*", re.ASCII)
+#: Words, paths and rules of lines, which only a long run inside can make random.
+_WORDS = re.compile(r"[a-z_/=-]+|[A-Z_/=-]+|[A-Z]?[a-z]+(?:[_/-][A-Z]?[a-z]+)*")
+_ONE_CASE = re.compile(r"[A-Z]?[a-z0-9]+|[A-Z0-9]+")
+#: Letters that often follow each letter in English, German, French and Spanish words: 4 in 10 of all pairs.
+_FOLLOWERS = {
+    "a": "bcdfgilmnprstuvy", "b": "aeilorsu", "c": "aehikloqrtu", "d": "aeiorsu", "e": "abcdfgilmnprstuvwx", "f": "aefiloru",
+    "g": "aehilnru", "h": "aeilort", "i": "abcdefglmnoprstvz", "j": "aeou", "k": "aeiorst", "l": "adeilostuy", "m": "abeimopu",
+    "n": "acdefgiknostuz", "o": "bcdfgilmnoprstuvw", "p": "aehiloprtu", "q": "u", "r": "abcdegiklmnorstuvy", "s": "acehiklmopstu",
+    "t": "aehilorstuwyz", "u": "abcdefgilmnprstx", "v": "aeio", "w": "aehior", "x": "aeipt", "y": "aeos", "z": "aeiotu"}
 WINDOW = 20
+_RUN = re.compile(rf"[A-Za-z0-9]{{{WINDOW},}}")
 #: Class, its characters, and the bits per character from which a full window counts as random.
-CLASSES = (("hex", re.compile(r"[0-9a-fA-F]+"), 3.0), ("base64", re.compile(r"[A-Za-z0-9+/_=-]+"), 3.8))
+#: Of random windows of one case, 99 in 100 reach theirs.
+CLASSES = (("hex", re.compile(r"[0-9a-fA-F]+"), 3.0), ("letters", re.compile(r"[A-Z]?[a-z]+|[A-Z]+"), 3.2),
+           ("one case", re.compile(r"[A-Z]?[a-z0-9]+|[A-Z0-9]+"), 3.3), ("base64", re.compile(r"[A-Za-z0-9+/_=-]+"), 3.8))
 #: c * log2(c) for each count within a window.
 _TERMS = [0.0] + [c * math.log2(c) for c in range(1, WINDOW + 1)]
 
@@ -60,14 +72,30 @@ def peak_entropy(string: str, window: int = WINDOW) -> float:
     return math.log2(window) - lowest / window
 
 
-def looks_random(string: str) -> bool:
-    """Whether a window of the string reaches the threshold of the string's character class."""
-    if _ALLOWED.fullmatch(string):
+def like_words(run: str) -> bool:
+    """Whether three quarters of the pairs of letters in a run of one case, ten pairs at least, are common in words."""
+    if not _ONE_CASE.fullmatch(run) or CLASSES[0][1].fullmatch(run):
         return False
+    run = run.lower()
+    pairs = [b in _FOLLOWERS[a] for a, b in zip(run, run[1:]) if a.isalpha() and b.isalpha()]
+    return len(pairs) >= 10 and 4 * sum(pairs) >= 3 * len(pairs)
+
+
+def _reaches_threshold(string: str) -> bool:
     threshold = next(t for _, chars, t in CLASSES if chars.fullmatch(string))
     return peak_entropy(string) >= threshold
 
 
+def looks_random(string: str) -> bool:
+    """Whether a window of the string, or of a run of letters and digits in it, reaches the threshold of its character class."""
+    if _ALLOWED.fullmatch(string):
+        return False
+    runs = _RUN.findall(string)
+    if runs != [string] and not _WORDS.fullmatch(string) and _reaches_threshold(string):
+        return True
+    return any(not run.isdigit() and not like_words(run) and _reaches_threshold(run) for run in runs)
+
+
 def secret_spans(text: str | None) -> list[tuple[str, int, int]]:
     """(kind, start, end) of every secret, by start and then kind."""
     if not text:
