@@ -57,15 +57,15 @@ def fingerprint(text: str | None, shingle: int = 3) -> int:
     return int(np.packbits(2 * ones > len(hashes), bitorder="little").view("<i8")[0])
 
 
-def fingerprints(docs: DataFrame, shingle: int = 3) -> DataFrame:
-    """``doc_id`` and ``fingerprint`` (long) of every document."""
+def fingerprints(docs: DataFrame, shingle: int = 3, others: tuple[str, ...] = ()) -> DataFrame:
+    """``doc_id``, the columns ``others`` and ``fingerprint`` (long) of every document."""
 
     @F.pandas_udf("long")
     def of(texts: Iterator[pd.Series]) -> Iterator[pd.Series]:
         for batch in texts:
             yield pd.Series([fingerprint(t, shingle) for t in batch], dtype="int64")
 
-    return send_small_batches(docs).select("doc_id", of("text").alias("fingerprint"))
+    return send_small_batches(docs).select("doc_id", *others, of("text").alias("fingerprint"))
 
 
 def _segment_keys(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
@@ -103,26 +103,40 @@ def near_links(values: DataFrame) -> DataFrame:
     return pairs.unionByName(hubs).distinct()
 
 
-def near_duplicates(docs: DataFrame, shingle: int = 3, max_distance: int = 2) -> DataFrame:
-    """``doc_id``, ``fingerprint`` and ``component_id`` (smallest id of its group) of every document."""
+def near_duplicates(docs: DataFrame, shingle: int = 3, max_distance: int = 2, others: tuple[str, ...] = ()) -> DataFrame:
+    """``doc_id``, the columns ``others``, ``fingerprint`` and ``component_id`` (smallest id of its group) of every document.
+
+    With ``others``, also ``component``: where rows repeat an id, it can be the smallest of several groups, and this tells them apart.
+    """
+    own = ["component"] if others else []
     if max_distance != 2:
         raise ValueError("the keys are made for a distance of two bits")
-    marked = written(fingerprints(docs, shingle), "fingerprints")
+    marked = written(fingerprints(docs, shingle, others), "fingerprints")
     nodes = written(marked.groupBy("fingerprint").agg(F.min("doc_id").alias("first_id")), "fingerprint-nodes")
     groups = components(near_links(nodes))
     named = nodes.join(groups.withColumnRenamed("node", "fingerprint"), "fingerprint", "left").withColumn(
         "component", F.coalesce("component", "fingerprint"))
     named = written(named, "fingerprint-groups")
     smallest = named.groupBy("component").agg(F.min("first_id").alias("component_id"))
-    ids = written(named.join(smallest, "component").select("fingerprint", "component_id"), "group-ids")
-    return marked.join(ids, "fingerprint").select("doc_id", "fingerprint", "component_id")
+    ids = written(named.join(smallest, "component").select("fingerprint", "component_id", *own), "group-ids")
+    return marked.join(ids, "fingerprint").select("doc_id", *others, "fingerprint", "component_id", *own)
 
 
 def drop_near_duplicates(docs: DataFrame, shingle: int = 3, max_distance: int = 2) -> DataFrame:
     """``docs`` with one document of each group: the one with the smallest id.
 
-    Of rows that repeat that id, one stays; rows without an id stay, for nothing tells which document they are.
+    Of rows that repeat that id, one stays, by the hash of its text; rows without an id stay, for nothing tells which document they are.
     """
-    groups = near_duplicates(docs.select("doc_id", "text"), shingle, max_distance)
-    others = written(groups.where("doc_id <> component_id").select("doc_id"), "near-duplicates").distinct()
-    return docs.join(others, "doc_id", "left_anti")
+    hashed = docs.withColumn("_text_hash", F.xxhash64("text"))
+    row = ["doc_id", "_text_hash"]
+    groups = near_duplicates(hashed.select("text", *row), shingle, max_distance, ("_text_hash",)).where("doc_id IS NOT NULL")
+    texts = written(groups.groupBy(*row, "component_id", "component").agg(F.count("*").alias("n")), "grouped-texts")
+    smallest = texts.where("doc_id = component_id")
+    chosen = smallest.groupBy("component").agg(F.min("_text_hash").alias("chosen"))
+    others = texts.where("doc_id <> component_id").select(*row).unionByName(
+        smallest.join(chosen, "component").where("_text_hash <> chosen").select(*row))
+    kept = hashed.join(written(others, "near-duplicates"), row, "left_anti")
+    copied = written(smallest.where("n > 1").select(*row), "copied-texts")
+    if not copied.isEmpty():
+        kept = kept.join(copied, row, "left_anti").unionByName(kept.join(copied, row, "left_semi").dropDuplicates(row))
+    return kept.select(*docs.columns)
