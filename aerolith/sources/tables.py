@@ -70,6 +70,16 @@ def stream_files(spark: SparkSession, path: str, schema: StructType, max_files:
     return reader.option("pathGlobFilter", name).parquet(folder)
 
 
+def stream_observations(spark: SparkSession, path: str, schema: StructType, max_files: int | None = None) -> DataFrame:
+    """All rows of an observations table as a stream: its files and those streamed into it, also if their folder comes later."""
+    folder, _, name = path.rstrip("/").rpartition("/")
+    # Looked up file by file, for only the live rows lie in folders named like partitions.
+    reader = spark.readStream.schema(schema).option("pathGlobFilter", "*.parquet").option("recursiveFileLookup", True)
+    if max_files:
+        reader = reader.option("maxFilesPerTrigger", max_files)
+    return reader.parquet(f"{folder}/{{{name},{live_path(path).rpartition('/')[2]}}}")
+
+
 def distinct_observations(obs: DataFrame) -> DataFrame:
     """Stored readings with retried appends collapsed.
 

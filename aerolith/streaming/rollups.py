@@ -18,7 +18,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from aerolith.operators.reports import downsample
 from aerolith.schemas import ALERTS, OBSERVATIONS
-from aerolith.sources.tables import distinct_observations, stream_files
+from aerolith.sources.tables import distinct_observations, read_observations, stream_files, stream_observations
 from aerolith.streaming.sinks import latest_versions, read_batches, write_batch
 
 DOWNSAMPLE_KEYS = ("station_id", "bucket_start")
@@ -47,10 +47,10 @@ def alert_counts(alerts: DataFrame) -> DataFrame:
         F.sum(F.when(F.col("severity") == "CRITICAL", 1).otherwise(0)).cast("long").alias("critical"))
 
 
-def start_rollup(spark: SparkSession, path: str, schema: T.StructType, time: str, bucket: str,
+def start_rollup(arriving: DataFrame, read: Callable[[SparkSession], DataFrame], time: str, bucket: str,
                  rollup: Callable[[DataFrame], DataFrame], target: str, checkpoint: str,
-                 max_files: int | None = None, available_now: bool = True) -> StreamingQuery:
-    """Keep ``rollup`` of the table at ``path`` current as its files arrive.
+                 available_now: bool = True) -> StreamingQuery:
+    """Keep ``rollup`` of a table current: ``arriving`` streams its rows, ``read`` gives all that are stored.
 
     A batch names the (station, ``bucket`` of ``time``) pairs it touches.  Their
     stored rows, found by a time range that reaches the scan, are rolled up
@@ -62,30 +62,29 @@ def start_rollup(spark: SparkSession, path: str, schema: T.StructType, time: str
             first, last = touched.agg(F.min("_bucket.start"), F.max("_bucket.end")).first()
             if first is None:
                 return
-            stored = batch.sparkSession.read.schema(schema).parquet(path).where(
+            stored = read(batch.sparkSession).where(
                 (F.col(time) >= F.lit(first)) & (F.col(time) < F.lit(last)))
             rows = stored.select("*", F.window(time, bucket).alias("_bucket")).join(
                 touched, ["station_id", "_bucket"], "left_semi")
-            write_batch(rollup(rows.select(*schema.names)), target, batch_id)
+            write_batch(rollup(rows.select(*arriving.columns)), target, batch_id)
         finally:
             touched.unpersist()
 
-    writer = stream_files(spark, path, schema, max_files).writeStream.foreachBatch(run).option(
-        "checkpointLocation", checkpoint)
+    writer = arriving.writeStream.foreachBatch(run).option("checkpointLocation", checkpoint)
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 minute")
     return writer.start()
 
 
 def start_stream_downsample(spark: SparkSession, path: str, target: str, checkpoint: str,
                             max_files: int | None = None, available_now: bool = True) -> StreamingQuery:
-    return start_rollup(spark, path, OBSERVATIONS, "measured_at", "1 hour", hourly_averages, target, checkpoint,
-                        max_files, available_now)
+    return start_rollup(stream_observations(spark, path, OBSERVATIONS, max_files), lambda s: read_observations(s, path),
+                        "measured_at", "1 hour", hourly_averages, target, checkpoint, available_now)
 
 
 def start_stream_alert_counts(spark: SparkSession, path: str, target: str, checkpoint: str,
                               max_files: int | None = None, available_now: bool = True) -> StreamingQuery:
-    return start_rollup(spark, path, ALERTS, "created_at", "15 minutes", alert_counts, target, checkpoint,
-                        max_files, available_now)
+    return start_rollup(stream_files(spark, path, ALERTS, max_files), lambda s: s.read.schema(ALERTS).parquet(path),
+                        "created_at", "15 minutes", alert_counts, target, checkpoint, available_now)
 
 
 def current_rollup(spark: SparkSession, target: str, schema, keys) -> DataFrame:

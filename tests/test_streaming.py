@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import json
 import os
+import shutil
 from decimal import Decimal
 
 import pandas as pd
@@ -13,7 +14,7 @@ from pyspark.sql import functions as F
 
 from aerolith.operators import ingest as ops
 from aerolith.operators import reports
-from aerolith.plans import streams
+from aerolith.plans import ingest, reporting, streams
 from aerolith.schemas import ALERTS, OBSERVATIONS
 from aerolith.sources.tables import distinct_messages
 from aerolith.streaming import alerts as stream_alerts
@@ -48,8 +49,6 @@ def batch_ingest(spark, tables):
 
 
 def test_ingest_stream_equals_batch(spark, tables):
-    from aerolith.plans import ingest
-
     got = ingest.ingest_live_stream(spark, tables).toPandas()
     want = batch_ingest(spark, tables).toPandas()
     assert len(got) > 0
@@ -151,6 +150,18 @@ def test_stream_downsample_equals_batch(spark, tables, tmp_path):
     assert_same_rows(got, want, list(want.columns), rel=1e-12, abs_tol=1e-9)
 
 
+def test_stream_downsample_follows_live_rows(spark, tables, tmp_path):
+    shutil.copyfile(f"{tables}/observations.parquet", tmp_path / "observations.parquet")
+    base, target, ck = str(tmp_path), str(tmp_path / "rollup"), str(tmp_path / "ck")
+    stored = f"{base}/observations.parquet"
+    rollups.start_stream_downsample(spark, stored, target, ck).awaitTermination()
+    ingest.run_live_ingest(spark, f"{tables}/weather_messages.parquet", f"{tables}/weather_codes.parquet", stored, f"{base}/rejects", f"{base}/ingest")
+    rollups.start_stream_downsample(spark, stored, target, ck).awaitTermination()
+    want = reporting.downsample(spark, base).toPandas()
+    for got in (rollups.current_rollup(spark, target, rollups.DOWNSAMPLE_SCHEMA, list(rollups.DOWNSAMPLE_KEYS)), streams.stream_downsample(spark, base)):
+        assert_same_rows(got.toPandas(), want, list(want.columns), rel=1e-12, abs_tol=1e-9)
+
+
 ALERT_COUNTS_SQL = """
 SELECT station_id, alert_type, time_bucket(INTERVAL 15 MINUTE, created_at) AS window_start,
        count(*)::BIGINT AS alerts, count(*) FILTER (WHERE severity = 'CRITICAL')::BIGINT AS critical
