@@ -1,16 +1,20 @@
-"""Ready-made jobs over the ``documents`` table of a tables folder: each applies one operator to every document."""
+"""Ready-made jobs over the ``documents`` and ``pages`` tables of a tables folder: each applies one operator to every row."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from aerolith.llm import host_rules, masked_lm, mixing, packing, repeats, secret_scan, simhash, spots, token_counts, toxicity
+from aerolith.llm import (
+    divergence, fill_middle, host_rules, masked_lm, mixing, packing, repeats, secret_scan, simhash, spots, token_counts, toxicity, url_rules,
+)
 from aerolith.llm.common import tokenizer_file
 from aerolith.sources.tables import read_table
 
 #: Kinds of secrets with a known format.
 KNOWN_KINDS = ("assign", "access", "hex")
+#: Which pages a crawl may use: verdict, host and start of the path.
+URL_RULES = (("block", "net", "/"), ("allow", "example.net", "/en/"), ("block", "example.com", "/de/"), ("allow", "org", "/fr/"))
 
 
 def mix_sources(spark: SparkSession, base: str) -> DataFrame:
@@ -92,3 +96,20 @@ def without_repeats(spark: SparkSession, base: str) -> DataFrame:
 def document_likelihood(spark: SparkSession, base: str) -> DataFrame:
     """Masked pseudo-likelihood of each document under a network trained on all of them."""
     return masked_lm.score_documents(read_table(spark, base, "documents").select("doc_id", "text"))
+
+
+def source_divergence(spark: SparkSession, base: str) -> DataFrame:
+    """How much the sources of each language differ from each other, and their ten most unusual words."""
+    return divergence.source_divergence(read_table(spark, base, "documents"), min_documents=10, top=10)
+
+
+def url_verdicts(spark: SparkSession, base: str) -> DataFrame:
+    """Host and path of every page, and whether the URL rules allow it."""
+    return url_rules.judge_urls(read_table(spark, base, "pages"), url_rules.rule_table(spark, URL_RULES))
+
+
+def filled_middles(spark: SparkSession, base: str) -> DataFrame:
+    """Form, cuts and checksums of every document rearranged for filling in the middle; the second checksum is of the text restored."""
+    made = fill_middle.fill_in_middle(read_table(spark, base, "documents"))
+    return made.select("doc_id", "n", "form", "prefix_chars", "middle_chars", F.sha2("output", 256).alias("output_sha256"),
+                       F.sha2(fill_middle.restored(F.col("output"), F.col("form")), 256).alias("restored_sha256"))
