@@ -71,8 +71,9 @@ def source_cuts(sized: DataFrame, **shares) -> DataFrame:
     ranges = written(keyed.groupBy("source", _range(F.col("order")).alias("range")).agg(F.sum("size").alias("words")),
                      "mix-ranges")
     targets = source_targets(ranges.groupBy("source").agg(F.sum("words").alias("source_size")), **shares)
-    targets = written(targets.withColumn("epochs", F.coalesce(F.floor(F.try_divide("target", "source_size")), F.lit(0)))
-                      .withColumn("rest", F.round(F.col("target") - F.col("epochs") * F.col("source_size")).cast("long"))
+    wanted = F.round("target").cast("long")  # rounded first: a target just under whole epochs takes them whole
+    targets = written(targets.withColumn("epochs", F.coalesce(F.floor(F.try_divide(wanted, F.col("source_size"))), F.lit(0)))
+                      .withColumn("rest", wanted - F.col("epochs") * F.col("source_size"))
                       .withColumnRenamed("source", "of"), "mix-targets")
     running = Window.partitionBy("source").orderBy("range").rowsBetween(Window.unboundedPreceding, 0)
     ends = (ranges.withColumn("upto", F.sum("words").over(running))

@@ -38,7 +38,7 @@ PIECES = "doc_id long, start long, length int, ids_crc32 long, doc_tokens long,
 class ByteTokenizer:
     """Token ids of a byte-level BPE vocabulary file (.json), several times faster than the file's own library.
 
-    The ids are the same.  Texts with unusual characters go through the file's own library.
+    The ids are the same.  Texts with unusual characters or very long runs of blanks go through the file's own library.
     """
 
     def __init__(self, file: bytes):
@@ -52,7 +52,10 @@ class ByteTokenizer:
 
     def ids(self, text: str) -> np.ndarray:
         if _USUAL.fullmatch(text):
-            return self._fast.encode_to_numpy(text, allowed_special="all")
+            try:
+                return self._fast.encode_to_numpy(text, allowed_special="all")
+            except ValueError:  # its pattern gives up on runs of about a million blanks
+                pass
         return np.array(self._own.encode(text, add_special_tokens=False).ids, dtype=np.uint32)
 
 
