@@ -15,6 +15,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import TimestampType
 
 DAY_MICROS = 86_400 * 1_000_000
 DEFAULT_CHUNK_ROWS = 500_000
@@ -29,11 +30,14 @@ def with_position(
 ) -> DataFrame:
     """Add ``_pos``, the 0-based position of each row in its series by ``order``.
 
-    ``order`` must start with ``time_col``.  Counting per (series, unit) is a
-    partial aggregate; the running total runs over one row per unit, and the
+    ``order`` must start with ``time_col``, an instant or a whole number that
+    counts up.  Counting per (series, unit) is a partial aggregate; the running total runs over one row per unit, and the
     final numbering windows over (series, unit), so no task holds a series.
     """
-    unit = F.floor(F.unix_micros(F.col(time_col)) / F.lit(unit_micros)).cast("long")
+    place = F.col(time_col)
+    if isinstance(df.schema[time_col].dataType, TimestampType):
+        place = F.unix_micros(place)
+    unit = F.floor(place / F.lit(unit_micros)).cast("long")
     d = df.withColumn("_unit", unit)
     counts = d.groupBy(key, "_unit").agg(F.count(F.lit(1)).alias("_cnt"))
     earlier = Window.partitionBy(key).orderBy("_unit").rowsBetween(Window.unboundedPreceding, -1)

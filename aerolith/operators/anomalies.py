@@ -2,8 +2,8 @@
 
 Rules are column expressions over per-reading context (window statistics of
 earlier temperatures, the previous pressure), so the batch scan and the
-stateful stream share them.  Within a station, readings are ordered by
-``(measured_at, seq)`` in batch and by arrival in the stream.
+stream share them.  Within a station, readings are ordered by
+``(measured_at, seq)`` in batch and by arrival, ``seq`` alone, in the stream.
 
 Temperature statistics are exact: with n earlier values, their sum S and sum
 of squares Q in thousandths of a degree, ``|x - mean| > k sd`` is
@@ -33,6 +33,10 @@ ALERT_COLUMNS = (
 
 ALERT_VALUE = "decimal(10,3)"
 
+#: Order of a station's readings: by time, or as they arrived (in units of so many numbers).
+BY_TIME = {"order": ["measured_at", "seq"], "time_col": "measured_at"}
+BY_ARRIVAL = {"order": ["seq"], "time_col": "seq", "unit_micros": 1 << 32}
+
 
 def _dec(col: Column) -> Column:
     return col.cast("decimal(38,0)")
@@ -119,7 +123,7 @@ def visibility_alerts(readings: DataFrame, warn: int = 1000, critical: int = 200
 
 
 def temperature_context(
-    readings: DataFrame, size: int = 20, chunk_rows: int = DEFAULT_CHUNK_ROWS
+    readings: DataFrame, size: int = 20, chunk_rows: int = DEFAULT_CHUNK_ROWS, place: dict = BY_TIME
 ) -> DataFrame:
     """Non-null temperatures with n, sum and sum of squares of the previous ``size``.
 
@@ -128,7 +132,7 @@ def temperature_context(
     t = readings.where(F.col("temp_c").isNotNull()).select(
         "station_id", "seq", "measured_at", (F.col("temp_c") * F.lit(1000)).cast("long").alias("_x")
     )
-    t = ordered_series(t, "station_id", ["measured_at", "seq"], "measured_at", halo=size, chunk_rows=chunk_rows)
+    t = ordered_series(t, "station_id", halo=size, chunk_rows=chunk_rows, **place)
     w = chunk_window("station_id").rowsBetween(-size, -1)
     return t.select(
         "station_id", "seq", "measured_at", "_x", "_halo",
@@ -138,10 +142,10 @@ def temperature_context(
     ).where(~F.col("_halo"))
 
 
-def pressure_context(readings: DataFrame, chunk_rows: int = DEFAULT_CHUNK_ROWS) -> DataFrame:
+def pressure_context(readings: DataFrame, chunk_rows: int = DEFAULT_CHUNK_ROWS, place: dict = BY_TIME) -> DataFrame:
     """Non-null pressures with the previous non-null pressure of the station, of any age."""
     p = readings.where(F.col("pressure_hpa").isNotNull()).select("station_id", "seq", "measured_at", "pressure_hpa")
-    p = ordered_series(p, "station_id", ["measured_at", "seq"], "measured_at", halo=1, chunk_rows=chunk_rows)
+    p = ordered_series(p, "station_id", halo=1, chunk_rows=chunk_rows, **place)
     return p.select(
         "station_id", "seq", "measured_at", "pressure_hpa", "_halo",
         F.lag("pressure_hpa", 1).over(chunk_window("station_id")).alias("_prev_p"),
@@ -149,9 +153,9 @@ def pressure_context(readings: DataFrame, chunk_rows: int = DEFAULT_CHUNK_ROWS)
 
 
 def temperature_alerts(readings: DataFrame, size: int = 20, sigma: float = 2.0, min_n: int = 3,
-                       chunk_rows: int = DEFAULT_CHUNK_ROWS) -> DataFrame:
+                       chunk_rows: int = DEFAULT_CHUNK_ROWS, place: dict = BY_TIME) -> DataFrame:
     """TEMP_ANOMALY (WARNING) where a reading is over ``sigma`` sd from the previous ``size``."""
-    ctx = temperature_context(readings, size, chunk_rows)
+    ctx = temperature_context(readings, size, chunk_rows, place)
     fires, threshold, direction, message = temperature_rule(
         F.col("_x"), F.col("_n"), F.col("_s"), F.col("_q"), sigma, min_n
     )
@@ -160,15 +164,17 @@ def temperature_alerts(readings: DataFrame, size: int = 20, sigma: float = 2.0,
                    direction, message, "seq")
 
 
-def pressure_alerts(readings: DataFrame, delta: float = 5.0, chunk_rows: int = DEFAULT_CHUNK_ROWS) -> DataFrame:
+def pressure_alerts(readings: DataFrame, delta: float = 5.0, chunk_rows: int = DEFAULT_CHUNK_ROWS,
+                    place: dict = BY_TIME) -> DataFrame:
     """PRESSURE_DROP (WARNING) where pressure moved more than ``delta`` hPa either way."""
-    ctx = pressure_context(readings, chunk_rows)
+    ctx = pressure_context(readings, chunk_rows, place)
     fires, change, direction, message = pressure_rule(F.col("pressure_hpa"), F.col("_prev_p"), delta)
     return alert_rows(ctx.where(fires), "PRESSURE_DROP", F.lit("WARNING"), change, F.lit(Decimal(str(delta))),
                    direction, message, "seq")
 
 
-def anomaly_alerts(readings: DataFrame, chunk_rows: int = DEFAULT_CHUNK_ROWS, copies: bool = True) -> DataFrame:
+def anomaly_alerts(readings: DataFrame, chunk_rows: int = DEFAULT_CHUNK_ROWS, copies: bool = True,
+                   place: dict = BY_TIME) -> DataFrame:
     """All four rules over the readings: at most one alert per rule and row.
 
     With ``copies`` the input may hold stored copies of a row (same seq).
@@ -183,13 +189,31 @@ def anomaly_alerts(readings: DataFrame, chunk_rows: int = DEFAULT_CHUNK_ROWS, co
         return distinct_readings(d) if copies else d
 
     return (
-        temperature_alerts(prepared("temp_c"), chunk_rows=chunk_rows)
-        .unionByName(pressure_alerts(prepared("pressure_hpa"), chunk_rows=chunk_rows))
+        temperature_alerts(prepared("temp_c"), chunk_rows=chunk_rows, place=place)
+        .unionByName(pressure_alerts(prepared("pressure_hpa"), chunk_rows=chunk_rows, place=place))
         .unionByName(wind_alerts(prepared("wind_speed_ms", F.col("wind_speed_ms") > F.lit(Decimal("15")))))
         .unionByName(visibility_alerts(prepared("visibility_m", F.col("visibility_m") < F.lit(1000))))
     )
 
 
+#: Numbers of the rules, for alert ids.
+ALERT_TYPE_CODE = {"TEMP_ANOMALY": 0, "PRESSURE_DROP": 1, "HIGH_WIND": 2, "LOW_VISIBILITY": 3}
+
+
+def to_alert_rows(alerts: DataFrame, created_at: Column, id_base: int, streamed: bool = False) -> DataFrame:
+    """Alerts in the stored layout, with ids that do not depend on task order.
+
+    An id is made of the reading's ``seq`` and the rule, since each reading fires each rule at most once, and lies above ``id_base``.
+    Streamed alerts have odd ids and scanned ones even ids, so the two never meet.
+    """
+    code = F.create_map(*[x for k, v in ALERT_TYPE_CODE.items() for x in (F.lit(k), F.lit(v))])
+    first = id_base + 1 + (id_base + 1 + streamed) % 2
+    return alerts.select(
+        (F.lit(first) + (F.col("seq") * 4 + code[F.col("alert_type")]) * 2).cast("long").alias("alert_id"),
+        "station_id", created_at.cast("timestamp").alias("created_at"), "alert_type", "severity", "message", "measured_at",
+        "trigger_value", "threshold_value", F.lit(None).cast("timestamp").alias("resolved_at"))
+
+
 def distinct_readings(df: DataFrame) -> DataFrame:
     """Copies of a stored row share (station, time, seq); keep one."""
     return df.dropDuplicates(["station_id", "measured_at", "seq"])

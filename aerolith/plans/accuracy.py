@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from aerolith.operators import accuracy
 from aerolith.session import use_utc
-from aerolith.sources.tables import read_observations, read_table
+from aerolith.sources.tables import read_stored, read_table
 
 AS_OF = "2026-01-01 00:00:00"
 
@@ -54,8 +54,8 @@ def write_backfill_snapshot(spark: SparkSession, predictions_path: str, observat
     so running again with the same ``as_of`` gives the same snapshot.
     """
     use_utc(spark)
-    preds = spark.read.parquet(predictions_path)
-    out = accuracy.backfill_actuals(preds, read_observations(spark, observations_path), as_of)
+    preds = read_stored(spark, predictions_path)
+    out = accuracy.backfill_actuals(preds, read_stored(spark, observations_path), as_of)
     out.write.mode("errorifexists").parquet(output_path)
     before = preds.where("actual_temp_c IS NOT NULL").count()
     after = spark.read.parquet(output_path).where("actual_temp_c IS NOT NULL").count()

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -13,11 +15,12 @@ from aerolith.operators.anomalies import (
     first_alert_per_reading_time,
     new_alerts,
     resolve_alerts as end_alerts,
+    to_alert_rows,
 )
-from aerolith.session import use_utc
-from aerolith.sources.tables import read_observations, read_table
-
-ALERT_TYPE_CODE = {"TEMP_ANOMALY": 0, "PRESSURE_DROP": 1, "HIGH_WIND": 2, "LOW_VISIBILITY": 3}
+from aerolith.schemas import WEATHER_MESSAGES
+from aerolith.session import new_run_dir, use_utc, work_dir
+from aerolith.sources.tables import add_rows, read_alerts, read_stored, read_table, stream_files, table_path
+from aerolith.streaming.alerts import Publisher, start_alert_stream, to_folder
 
 # DuckDB statement of the four rules, for comparison in tests.
 ANOMALY_ALERTS_SQL = """
@@ -145,27 +148,6 @@ def historical_anomaly_scan(spark: SparkSession, tables: str, chunk_rows: int =
     )
 
 
-def to_alert_rows(alerts: DataFrame, created_at, id_base: int) -> DataFrame:
-    """Alerts in the stored layout, with ids that do not depend on task order.
-
-    The id is ``id_base + 4 * seq + rule``, unique because each reading fires
-    each rule at most once.
-    """
-    code = F.create_map(*[x for k, v in ALERT_TYPE_CODE.items() for x in (F.lit(k), F.lit(v))])
-    return alerts.select(
-        (F.lit(id_base) + F.col("seq") * 4 + code[F.col("alert_type")]).cast("long").alias("alert_id"),
-        "station_id",
-        F.lit(created_at).cast("timestamp").alias("created_at"),
-        "alert_type",
-        "severity",
-        "message",
-        "measured_at",
-        "trigger_value",
-        "threshold_value",
-        F.lit(None).cast("timestamp").alias("resolved_at"),
-    )
-
-
 def run_historical_scan(
     spark: SparkSession,
     observations_path: str,
@@ -173,22 +155,40 @@ def run_historical_scan(
     created_at,
     chunk_rows: int = DEFAULT_CHUNK_ROWS,
 ) -> dict[str, int]:
-    """Append the alerts a full-history scan finds to the alerts table; repeatable.
+    """Append the alerts a full-history scan finds to the alerts table; repeatable, also while the alert stream runs.
 
-    Returns the number of new alerts and of candidates skipped because they
-    were stored already.  The candidates are checkpointed once, so both
-    counts and the write come from one evaluation of the rules.
+    Returns the number of new alerts and of those skipped because they were
+    stored already or another reading had the same.  The rules are evaluated once; what is
+    stored by then is looked up after them.  Run one scan at a time.
     """
     use_utc(spark)
-    from aerolith.session import work_dir
-
     work_dir(spark)
-    obs = read_observations(spark, observations_path)
-    stored = spark.read.parquet(alerts_path)
-    cands = first_alert_per_reading_time(apply_rules(obs, chunk_rows=chunk_rows)).checkpoint()
-    fresh = new_alerts(cands, stored).checkpoint()
-    total, added = cands.count(), fresh.count()
+    fired = apply_rules(read_stored(spark, observations_path), chunk_rows=chunk_rows).checkpoint()
+    fresh = new_alerts(first_alert_per_reading_time(fired), read_alerts(spark, alerts_path)).checkpoint()
+    total, added = fired.count(), fresh.count()
     if added:
-        base = stored.agg(F.max("alert_id")).first()[0] or 0
-        to_alert_rows(fresh, created_at, int(base) + 1).write.mode("append").parquet(alerts_path)
+        top = read_alerts(spark, alerts_path).agg(F.max("alert_id")).first()[0] or 0
+        add_rows(to_alert_rows(fresh, F.lit(created_at), int(top)), alerts_path)
     return {"new": added, "skipped": total - added}
+
+
+def run_alert_stream(spark: SparkSession, messages_path: str, alerts_path: str, checkpoint: str, topic: Publisher,
+                     max_files: int | None = None) -> None:
+    """Apply the rules to landed messages not yet consumed; new alerts go to the alerts table and to ``topic``."""
+    use_utc(spark)
+    start_alert_stream(spark, stream_files(spark, messages_path, WEATHER_MESSAGES, max_files), alerts_path, checkpoint,
+                       topic).awaitTermination()
+
+
+def load_alerts(spark: SparkSession, tables: str) -> DataFrame:
+    """The alerts table after the alerts of the live stream and then those of a scan of the history are loaded into it.
+
+    The stored tables are not modified: ``run_alert_stream`` and ``run_historical_scan`` load into a table.
+    """
+    use_utc(spark)
+    run = new_run_dir(spark, "load-alerts")
+    path = table_path(run, "alerts")
+    read_table(spark, tables, "alerts").write.parquet(path)
+    run_alert_stream(spark, table_path(tables, "weather_messages"), path, f"{run}/checkpoint", to_folder(f"{run}/topic"))
+    run_historical_scan(spark, table_path(tables, "observations"), path, dt.datetime(2026, 1, 1))
+    return read_alerts(spark, path)

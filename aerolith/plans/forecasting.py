@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from aerolith.operators import accuracy, features, forecast
 from aerolith.operators.evaluation import error_metrics
 from aerolith.session import new_run_dir, use_utc, work_dir
-from aerolith.sources.tables import read_observations, read_table
+from aerolith.sources.tables import add_rows, read_stored, read_table
 
 AS_OF = "2026-01-01 00:00:00"
 TRAIN_SHARE = 0.8
@@ -149,13 +149,13 @@ def run_forecast_cycle(spark: SparkSession, observations_path: str, predictions_
     """One cycle: load models, append forecasts, then backfill actuals into a new snapshot."""
     use_utc(spark)
     models = forecast.load_models(models_path)
-    obs = read_observations(spark, observations_path)
-    preds = spark.read.parquet(predictions_path)
+    obs = read_stored(spark, observations_path)
+    preds = read_stored(spark, predictions_path)
     rows = cycle_forecasts(spark, obs, preds, models, as_of).checkpoint()
     n = rows.count()
     if n:
-        numbered_forecasts(rows, preds).write.mode("append").parquet(predictions_path)
-    updated = accuracy.backfill_actuals(spark.read.parquet(predictions_path), obs, as_of)
+        add_rows(numbered_forecasts(rows, preds), predictions_path)
+    updated = accuracy.backfill_actuals(read_stored(spark, predictions_path), obs, as_of)
     updated.write.mode("errorifexists").parquet(snapshot_path)
     return {"forecasts": n}
 

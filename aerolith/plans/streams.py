@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from aerolith.session import new_run_dir, use_utc
-from aerolith.sources.tables import read_table, table_path
+from aerolith.sources.tables import table_path
 from aerolith.streaming import alerts as stream_alerts
 from aerolith.streaming import ingest as stream_ingest
 from aerolith.streaming import rollups
@@ -25,8 +25,8 @@ def _run_alert_stream(spark: SparkSession, tables: str) -> str:
     run = new_run_dir(spark, "alert-stream")
     messages = stream_ingest.read_message_files(spark, table_path(tables, "weather_messages"))
     q = stream_alerts.start_alert_stream(
-        spark, messages, [read_table(spark, tables, "alerts")], f"{run}/alerts", f"{run}/topic",
-        f"{run}/emitted", f"{run}/checkpoint")
+        spark, messages, table_path(tables, "alerts"), f"{run}/checkpoint", stream_alerts.to_folder(f"{run}/topic"),
+        f"{run}/emitted", f"{run}/alerts")
     q.awaitTermination()
     return run
 

@@ -20,6 +20,9 @@ TABLES = (
     "predictions",
 )
 
+#: Tables that jobs and streams add rows to.
+APPENDED = ("observations", "alerts", "predictions")
+
 OBSERVATION_COLUMNS = (
     "seq", "station_id", "measured_at", "ingested_at", "temp_k", "temp_c", "feels_like_k", "feels_like_c",
     "temp_min_k", "temp_max_k", "pressure_hpa", "humidity_pct", "visibility_m", "wind_speed_ms", "wind_deg",
@@ -37,25 +40,55 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     return jvm_path.getFileSystem(spark._jsc.hadoopConfiguration()).exists(jvm_path)
 
 
-def live_path(observations_path: str) -> str:
-    """Where rows streamed into an observations table lie: a dataset beside it, one folder per micro-batch.
+def added_path(table: str, by: str) -> str:
+    """Where rows added to a table lie: a dataset beside it, whether the table is one file or many.
 
-    Inside the table such folders would hide its other files from Spark's partition discovery.
+    ``by`` is ``live`` for streams, which write one folder per micro-batch, and ``jobs`` for batch jobs.  Inside the table, such
+    folders would hide its other files from Spark's partition discovery.
     """
-    return f"{observations_path.rstrip('/').removesuffix('.parquet')}_live.parquet"
+    return f"{table.rstrip('/').removesuffix('.parquet')}_{by}.parquet"
+
+
+def add_rows(rows: DataFrame, table: str) -> None:
+    """Append a batch job's rows to a table; every reader of the table sees them."""
+    rows.write.mode("append").parquet(added_path(table, "jobs"))
+
+
+def _added(stored: DataFrame, path: str) -> DataFrame | None:
+    spark = stored.sparkSession
+    return spark.read.schema(stored.schema).parquet(path).select(*stored.columns) if path_exists(spark, path) else None
 
 
-def read_observations(spark: SparkSession, path: str) -> DataFrame:
-    """All rows of an observations table: stored, loaded from the archive and streamed."""
+def read_stored(spark: SparkSession, path: str, streamed: bool = True) -> DataFrame:
+    """All rows of a table: those of its own files, added by jobs and, unless ``streamed`` is false, by streams."""
+    stored = spark.read.parquet(path)
+    whole = stored
+    for by in ("jobs", "live") if streamed else ("jobs",):
+        added = _added(stored, added_path(path, by))
+        whole = whole if added is None else whole.unionByName(added)
+    return whole
+
+
+def read_alerts(spark: SparkSession, path: str) -> DataFrame:
+    """All rows of an alerts table.
+
+    A scan and a stream that run at the same time can both add an alert before either sees the other's; the scan's row is then left out.
+    """
     stored = spark.read.parquet(path)
-    if not path_exists(spark, live_path(path)):
-        return stored
-    return stored.unionByName(spark.read.schema(stored.schema).parquet(live_path(path)).select(*stored.columns))
+    scanned, streamed = (_added(stored, added_path(path, by)) for by in ("jobs", "live"))
+    if scanned is not None and streamed is not None:
+        key = ["station_id", "alert_type", "measured_at"]
+        scanned = scanned.join(streamed.select(*key), key, "left_anti").select(*stored.columns)
+    for added in (scanned, streamed):
+        stored = stored if added is None else stored.unionByName(added)
+    return stored
 
 
 def read_table(spark: SparkSession, base: str, name: str) -> DataFrame:
     path = table_path(base, name)
-    return read_observations(spark, path) if name == "observations" else spark.read.parquet(path)
+    if name == "alerts":
+        return read_alerts(spark, path)
+    return read_stored(spark, path) if name in APPENDED else spark.read.parquet(path)
 
 
 def stream_files(spark: SparkSession, path: str, schema: StructType, max_files: int | None = None) -> DataFrame:
@@ -70,14 +103,15 @@ def stream_files(spark: SparkSession, path: str, schema: StructType, max_files:
     return reader.option("pathGlobFilter", name).parquet(folder)
 
 
-def stream_observations(spark: SparkSession, path: str, schema: StructType, max_files: int | None = None) -> DataFrame:
-    """All rows of an observations table as a stream: its files and those streamed into it, also if their folder comes later."""
+def stream_table(spark: SparkSession, path: str, schema: StructType, max_files: int | None = None) -> DataFrame:
+    """All rows of a table as a stream: its files and those of rows added to it, also if their folders come later."""
     folder, _, name = path.rstrip("/").rpartition("/")
-    # Looked up file by file, for only the live rows lie in folders named like partitions.
+    added = [added_path(path, by).rpartition("/")[2] for by in ("jobs", "live")]
+    # Looked up file by file, for only the streamed rows lie in folders named like partitions.
     reader = spark.readStream.schema(schema).option("pathGlobFilter", "*.parquet").option("recursiveFileLookup", True)
     if max_files:
         reader = reader.option("maxFilesPerTrigger", max_files)
-    return reader.parquet(f"{folder}/{{{name},{live_path(path).rpartition('/')[2]}}}")
+    return reader.parquet(f"{folder}/{{{','.join([name, *added])}}}")
 
 
 def distinct_observations(obs: DataFrame) -> DataFrame:

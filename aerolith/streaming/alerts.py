@@ -1,140 +1,95 @@
 """Alert rules on the live message stream.
 
-One stateful step per station keeps the last 20 non-null temperatures (in
-thousandths of a degree) and the previous non-null pressure.  For every
-reading it emits n, sum and sum of squares of the earlier temperatures and
-the previous pressure; the rules themselves are the batch rule expressions.
-Readings of a station are taken in offset order; state is checkpointed with
-the offsets, and stored alerts guard against repeats, so a restart resumes
-without loss or duplicates.
+Each micro-batch runs the batch rules over its readings in order of arrival.  Before them come the last readings of their
+stations, kept in a small table: 20 with a temperature and one with a pressure, which is all that the rules look back on.
+A busy station's readings are cut into chunks like in the batch rules, so no task holds them all.
+
+Two tables stand for the stream's state, each written anew by every batch: those last readings, and which
+message offsets were seen, as ranges.  Stored alerts are looked up in every batch.  A repeated batch finds the
+same state and replaces its own output, so a restart neither loses nor repeats an alert.
 """
 
 from __future__ import annotations
 
-import sys
-from collections.abc import Iterator, Sequence
+from collections.abc import Callable
 from decimal import Decimal
 
-import pandas as pd
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
-
-from aerolith.operators.anomalies import (
-    alert_rows,
-    first_alert_per_reading_time,
-    new_alerts,
-    pressure_rule,
-    temperature_rule,
-    visibility_alerts,
-    wind_alerts,
-)
+
+from aerolith.operators.anomalies import BY_ARRIVAL, anomaly_alerts, first_alert_per_reading_time, new_alerts, to_alert_rows
 from aerolith.operators.ingest import MAX_PARTITIONS, message_number, parse_messages, split_rejects
-from aerolith.plans.alerting import ALERT_TYPE_CODE
 from aerolith.schemas import ALERTS
-from aerolith.streaming.sinks import pinned_value, read_batches, write_batch
+from aerolith.sources.tables import added_path, distinct_messages, read_stored
+from aerolith.streaming.sinks import Snapshots, first_batch_number, pinned_value, read_batches, write_batch
 
+#: Readings with a temperature that the temperature rule looks back on.
 WINDOW = 20
 STREAM_ALERT_COLUMNS = ("station_id", "measured_at", "alert_type", "severity", "trigger_value", "threshold_value",
                         "direction", "message", "msg_offset")
+#: Offsets of a partition that are put into ranges together.
+OFFSETS_TOGETHER = 1 << 17
+
+#: Takes the alert records (``key``, ``value``) of a micro-batch and its number.
+Publisher = Callable[[DataFrame, int], None]
 
 READING_SCHEMA = T.StructType([
-    T.StructField("station_id", T.StringType()),
-    T.StructField("msg_offset", T.LongType()),
-    T.StructField("measured_at", T.TimestampType()),
-    T.StructField("temp_c", T.DecimalType(7, 3)),
-    T.StructField("pressure_hpa", T.DecimalType(7, 2)),
-    T.StructField("wind_speed_ms", T.DecimalType(6, 3)),
-    T.StructField("visibility_m", T.IntegerType()),
-])
-CONTEXT_SCHEMA = T.StructType(READING_SCHEMA.fields + [
-    T.StructField("_x", T.LongType()),
-    T.StructField("_n", T.LongType()),
-    T.StructField("_s", T.LongType()),
-    T.StructField("_q", T.LongType()),
-    T.StructField("_prev_p", T.DecimalType(7, 2)),
-])
-STATE_SCHEMA = T.StructType([
-    T.StructField("temps", T.ArrayType(T.LongType())),
-    T.StructField("prev_p", T.DecimalType(7, 2)),
-])
+    T.StructField("station_id", T.StringType()), T.StructField("seq", T.LongType()),
+    T.StructField("measured_at", T.TimestampType()), T.StructField("temp_c", T.DecimalType(7, 3)),
+    T.StructField("pressure_hpa", T.DecimalType(7, 2)), T.StructField("wind_speed_ms", T.DecimalType(6, 3)),
+    T.StructField("visibility_m", T.IntegerType())])
+SEEN_SCHEMA = T.StructType([
+    T.StructField("kafka_partition", T.IntegerType()), T.StructField("first", T.LongType()), T.StructField("last", T.LongType())])
 
 
 def readings_from_messages(messages: DataFrame) -> DataFrame:
-    """Accepted messages as readings keyed by station, in the stream's columns.
+    """Accepted messages as readings.
 
-    ``msg_offset`` is the message's number over all partitions, for offsets repeat between them.
+    ``seq`` is the message's number over all partitions, for offsets repeat between them.
     """
     good, _ = split_rejects(parse_messages(messages))
     return good.select(
         F.col("station_key").alias("station_id"),
-        message_number(F.col("msg_offset"), F.col("kafka_partition")).alias("msg_offset"), "measured_at",
+        message_number(F.col("msg_offset"), F.col("kafka_partition")).cast("long").alias("seq"), "measured_at",
         (F.col("temp_k") - F.lit(Decimal("273.15"))).cast("decimal(7,3)").alias("temp_c"),
         "pressure_hpa", "wind_speed_ms", "visibility_m")
 
 
-def rule_context(key: tuple, chunks: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-    """Window statistics before each reading of one station, in offset order."""
-    batch = pd.concat(list(chunks), ignore_index=True).sort_values("msg_offset", kind="stable")
-    if state.exists:
-        temps, prev_p = list(state.get[0] or []), state.get[1]
-    else:
-        temps, prev_p = [], None
-    xs, ns, ss, qs, prevs = [], [], [], [], []
-    for t, p in zip(batch["temp_c"], batch["pressure_hpa"]):
-        x = None if t is None or pd.isna(t) else int(Decimal(t) * 1000)
-        xs.append(x)
-        ns.append(len(temps))
-        ss.append(sum(temps))
-        qs.append(sum(v * v for v in temps))
-        if x is not None:
-            temps = (temps + [x])[-WINDOW:]
-        prevs.append(prev_p)
-        if p is not None and not pd.isna(p):
-            prev_p = Decimal(p)
-    state.update((temps, prev_p))
-    out = batch.assign(_x=xs, _n=ns, _s=ss, _q=qs, _prev_p=prevs)
-    out["_x"] = out["_x"].astype("Int64")
-    yield out[[f.name for f in CONTEXT_SCHEMA.fields]]
-
-
-def with_rule_context(readings: DataFrame) -> DataFrame:
-    # Ship the state function by value, so Python workers need not import
-    # this package to run it.
-    from pyspark import cloudpickle
-
-    cloudpickle.register_pickle_by_value(sys.modules[__name__])
-    return readings.groupBy("station_id").applyInPandasWithState(
-        rule_context, CONTEXT_SCHEMA, STATE_SCHEMA, "append", GroupStateTimeout.NoTimeout)
-
-
-def context_alerts(ctx: DataFrame) -> DataFrame:
-    """The four rules over readings with their window context, keyed by offset."""
-    fires, threshold, direction, message = temperature_rule(F.col("_x"), F.col("_n"), F.col("_s"), F.col("_q"))
-    temp = alert_rows(ctx.where(fires), "TEMP_ANOMALY", F.lit("WARNING"), F.col("_x") / F.lit(1000), threshold,
-                   direction, message, "msg_offset")
-    pf, change, pdir, pmsg = pressure_rule(F.col("pressure_hpa"), F.col("_prev_p"))
-    pres = alert_rows(ctx.where(pf), "PRESSURE_DROP", F.lit("WARNING"), change, F.lit(Decimal(5)), pdir, pmsg,
-                   "msg_offset")
-    return (temp.unionByName(pres).unionByName(wind_alerts(ctx, order_col="msg_offset"))
-            .unionByName(visibility_alerts(ctx, order_col="msg_offset")).select(*STREAM_ALERT_COLUMNS))
-
-
-def alert_table_rows(alerts: DataFrame, created_at, id_base: int) -> DataFrame:
-    code = F.create_map(*[x for k, v in ALERT_TYPE_CODE.items() for x in (F.lit(k), F.lit(v))])
-    return alerts.select(
-        (F.lit(id_base) + F.col("msg_offset") * 4 + code[F.col("alert_type")]).cast("long").alias("alert_id"),
-        "station_id", created_at.alias("created_at"), "alert_type", "severity", "message", "measured_at",
-        "trigger_value", "threshold_value", F.lit(None).cast("timestamp").alias("resolved_at"))
+def unseen_messages(messages: DataFrame, seen: DataFrame) -> DataFrame:
+    """Messages whose offset lies in none of the ``seen`` ranges, each once."""
+    ranges = seen.withColumnRenamed("kafka_partition", "_partition")
+    inside = (F.col("kafka_partition") == F.col("_partition")) & F.col("msg_offset").between(F.col("first"), F.col("last"))
+    return distinct_messages(messages).join(ranges, inside, "left_anti")
 
 
-TOPIC_SCHEMA = T.StructType([T.StructField("key", T.StringType()), T.StructField("value", T.StringType())])
-ALERT_RECORD = T.StructType(
-    [T.StructField(c, T.StringType()) for c in ("station_id", "alert_type", "measured_at", "severity", "message")]
-    + [T.StructField("trigger_value", T.DoubleType()), T.StructField("threshold_value", T.DoubleType()),
-       T.StructField("published_at", T.StringType())])
+def seen_offsets(seen: DataFrame, messages: DataFrame) -> DataFrame:
+    """The ranges of offsets seen once ``messages`` are too.  Ranges that touch become one, so few remain."""
+    offsets = messages.select("kafka_partition", F.col("msg_offset").alias("first"),
+                              F.floor(F.col("msg_offset") / OFFSETS_TOGETHER).alias("together")).distinct()
+    place = F.row_number().over(Window.partitionBy("kafka_partition", "together").orderBy("first"))
+    runs = (offsets.withColumn("run", F.col("first") - place).groupBy("kafka_partition", "together", "run")
+            .agg(F.min("first").alias("first"), F.max("first").alias("last")).select("kafka_partition", "first", "last"))
+    in_order = Window.partitionBy("kafka_partition").orderBy("first", "last")
+    reached = F.max("last").over(in_order.rowsBetween(Window.unboundedPreceding, -1))
+    starts = seen.unionByName(runs).withColumn("starts", F.when(F.col("first") <= reached + 1, 0).otherwise(1))
+    joined = starts.withColumn("run", F.sum("starts").over(in_order.rowsBetween(Window.unboundedPreceding, 0)))
+    return joined.groupBy("kafka_partition", "run").agg(F.min("first").alias("first"), F.max("last").alias("last")).drop("run")
+
+
+def last_readings(readings: DataFrame) -> DataFrame:
+    """Of each station's readings in order of arrival, those that the rules can still look back on."""
+    newest = Window.partitionBy("station_id").orderBy(F.desc("seq"))
+
+    def kept(value: str, n: int) -> DataFrame:
+        rows = readings.where(F.col(value).isNotNull()).select("station_id", "seq", value)
+        return rows.withColumn("_rank", F.row_number().over(newest)).where(F.col("_rank") <= n).drop("_rank")
+
+    both = kept("temp_c", WINDOW).unionByName(kept("pressure_hpa", 1), allowMissingColumns=True)
+    # without a time they give context, but no alert
+    return both.select(*[(F.col(f.name) if f.name in both.columns else F.lit(None)).cast(f.dataType).alias(f.name)
+                         for f in READING_SCHEMA])
 
 
 def iso_time(t: Column) -> Column:
@@ -143,6 +98,13 @@ def iso_time(t: Column) -> Column:
     return F.concat(F.date_format(t, "yyyy-MM-dd'T'HH:mm:ss"), fraction, F.lit("+00:00"))
 
 
+TOPIC_SCHEMA = T.StructType([T.StructField("key", T.StringType()), T.StructField("value", T.StringType())])
+ALERT_RECORD = T.StructType(
+    [T.StructField(c, T.StringType()) for c in ("station_id", "alert_type", "measured_at", "severity", "message")]
+    + [T.StructField("trigger_value", T.DoubleType()), T.StructField("threshold_value", T.DoubleType()),
+       T.StructField("published_at", T.StringType())])
+
+
 def topic_messages(alerts: DataFrame, published_at) -> DataFrame:
     """Alert topic records: station key and JSON of the alert with measured and published times."""
     body = F.struct(
@@ -153,9 +115,17 @@ def topic_messages(alerts: DataFrame, published_at) -> DataFrame:
     return alerts.select(F.col("station_id").alias("key"), F.to_json(body).alias("value"))
 
 
-def publish_alerts(records: DataFrame, servers: str, topic: str = "weather-alerts") -> None:
-    """Publish alert records (``topic_messages``) to a Kafka topic, keyed by station."""
-    records.write.format("kafka").option("kafka.bootstrap.servers", servers).option("topic", topic).save()
+def to_folder(path: str) -> Publisher:
+    """Publish alert records as JSON files."""
+    return lambda records, batch_id: write_batch(records, path, batch_id, fmt="json")
+
+
+def to_topic(servers: str, topic: str = "weather-alerts") -> Publisher:
+    """Publish alert records to a Kafka topic, keyed by station.  A repeated batch publishes its alerts again."""
+    def publish(records: DataFrame, batch_id: int) -> None:
+        records.write.format("kafka").option("kafka.bootstrap.servers", servers).option("topic", topic).save()
+
+    return publish
 
 
 EMITTED_SCHEMA = T.StructType([
@@ -166,55 +136,57 @@ EMITTED_SCHEMA = T.StructType([
     T.StructField("msg_offset", T.LongType())])
 
 
-def alert_batch(spark: SparkSession, ctx: DataFrame, batch_id: int, stored: Sequence[DataFrame], table: str,
-                topic: str, emitted: str, id_base: int) -> None:
-    """Rules, repeat guard and both sinks for one micro-batch; the batch is computed once."""
-    now = F.current_timestamp()
-    ctx = ctx.persist()
-    cands = first_alert_per_reading_time(context_alerts(ctx), "msg_offset")
-    lo, hi = ctx.agg(F.min("measured_at"), F.max("measured_at")).first()
-    guard = [s.select("station_id", "alert_type", "measured_at") for s in stored]
-    earlier = read_batches(spark, table, ALERTS, before=batch_id)
-    if earlier is not None:
-        guard.append(earlier.select("station_id", "alert_type", "measured_at"))
-    g = guard[0]
-    for x in guard[1:]:
-        g = g.unionByName(x)
-    if lo is not None:
-        # Stored alerts outside the batch's reading times cannot match it.
-        g = g.where(F.col("measured_at").between(F.lit(lo), F.lit(hi)))
-    fresh = new_alerts(cands, g).persist()
-    try:
-        write_batch(alert_table_rows(fresh, now, id_base), table, batch_id)
-        write_batch(topic_messages(fresh, now), topic, batch_id, fmt="json")
-        own_offset = F.floor(F.col("msg_offset") / MAX_PARTITIONS).cast("long")
-        write_batch(fresh.withColumn("msg_offset", own_offset).select(*STREAM_ALERT_COLUMNS), emitted, batch_id)
-    finally:
-        fresh.unpersist()
-        ctx.unpersist()
-
-
-def start_alert_stream(spark: SparkSession, messages: DataFrame, stored_alerts: Sequence[DataFrame], table: str,
-                       topic: str, emitted: str, checkpoint: str, available_now: bool = True) -> StreamingQuery:
-    """Start the alert query: dedup landed copies, parse, stateful rules, guarded fan-out.
-
-    Each new alert goes to the alerts ``table`` (with created_at), to the
-    ``topic`` folder as JSON (with published_at) and to the ``emitted`` log
-    in the stream's own layout.
+def stored_keys(spark: SparkSession, alerts_path: str, target: str, batch_id: int, readings: DataFrame) -> DataFrame:
+    """Keys of alerts stored by now: before the stream, by scans, and by the stream's earlier batches.
+
+    Alerts outside the readings' times cannot match them; the bounds reach the scan.
     """
-    def top_id() -> int:
-        top = 0
-        for df in stored_alerts:
-            top = max(top, df.agg(F.max("alert_id")).first()[0] or 0)
-        return top + 1
+    stored = read_stored(spark, alerts_path, streamed=False)
+    earlier = read_batches(spark, target, ALERTS, before=batch_id)
+    keys = [df.select("station_id", "alert_type", "measured_at") for df in (stored, earlier) if df is not None]
+    lo, hi = readings.agg(F.min("measured_at"), F.max("measured_at")).first()
+    whole = keys[0] if len(keys) == 1 else keys[0].unionByName(keys[1])
+    return whole.where(F.col("measured_at").between(F.lit(lo), F.lit(hi))) if lo else whole.limit(0)
 
-    id_base = pinned_value(spark, checkpoint, "alert_id_base", top_id)
-    distinct = messages.dropDuplicates(["kafka_partition", "msg_offset"])
-    ctx = with_rule_context(readings_from_messages(distinct))
 
-    def run(batch: DataFrame, batch_id: int) -> None:
-        alert_batch(spark, batch, batch_id, stored_alerts, table, topic, emitted, id_base)
+def start_alert_stream(spark: SparkSession, messages: DataFrame, alerts_path: str, checkpoint: str, publish: Publisher,
+                       emitted: str | None = None, target: str | None = None, available_now: bool = True) -> StreamingQuery:
+    """Start the alert query over landed messages.
 
-    writer = ctx.writeStream.foreachBatch(run).option("checkpointLocation", checkpoint)
+    Each new alert goes to the alerts table ``alerts_path`` (with created_at), where every report sees it, and to ``publish``
+    (with published_at).  ``target`` sends the rows elsewhere than into the table, and ``emitted`` keeps
+    a log of the alerts with the offsets of their messages.
+    """
+    target = target or added_path(alerts_path, "live")
+    top = pinned_value(spark, checkpoint, "alert_id_base", lambda: read_stored(spark, alerts_path).agg(F.max("alert_id")).first()[0] or 0)
+    first = first_batch_number(spark, checkpoint, target, ALERTS)
+    seen = Snapshots(f"{checkpoint}/_seen", SEEN_SCHEMA)
+    recent = Snapshots(f"{checkpoint}/_recent", READING_SCHEMA)
+
+    def run(batch: DataFrame, batch_id: int) -> None:
+        number = first + batch_id
+        ranges, known = seen.before(spark, batch_id), recent.before(spark, batch_id)
+        readings = readings_from_messages(unseen_messages(batch, ranges)).persist()
+        stations = readings.select("station_id").distinct().persist()
+        fresh = None
+        try:
+            with_context = readings.unionByName(known.join(stations, "station_id", "left_semi"))
+            fired = anomaly_alerts(with_context, copies=False, place=BY_ARRIVAL).where("measured_at IS NOT NULL")
+            stored = stored_keys(spark, alerts_path, target, number, readings)
+            fresh = new_alerts(first_alert_per_reading_time(fired), stored).persist()
+            now = F.current_timestamp()
+            write_batch(to_alert_rows(fresh, now, top, streamed=True), target, number)
+            publish(topic_messages(fresh, now), number)
+            if emitted:
+                own_offset = F.floor(F.col("seq") / MAX_PARTITIONS).cast("long")
+                write_batch(fresh.withColumn("msg_offset", own_offset).select(*STREAM_ALERT_COLUMNS), emitted, number)
+            others = known.join(stations, "station_id", "left_anti")
+            recent.write(last_readings(with_context).unionByName(others), batch_id)
+            seen.write(seen_offsets(ranges, batch), batch_id)
+        finally:
+            for df in (readings, stations, *([fresh] if fresh else [])):
+                df.unpersist()
+
+    writer = messages.writeStream.foreachBatch(run).option("checkpointLocation", checkpoint)
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 minute")
     return writer.start()

@@ -18,7 +18,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from aerolith.operators.reports import downsample
 from aerolith.schemas import ALERTS, OBSERVATIONS
-from aerolith.sources.tables import distinct_observations, read_observations, stream_files, stream_observations
+from aerolith.sources.tables import distinct_observations, read_alerts, read_stored, stream_table
 from aerolith.streaming.sinks import latest_versions, read_batches, write_batch
 
 DOWNSAMPLE_KEYS = ("station_id", "bucket_start")
@@ -77,13 +77,13 @@ def start_rollup(arriving: DataFrame, read: Callable[[SparkSession], DataFrame],
 
 def start_stream_downsample(spark: SparkSession, path: str, target: str, checkpoint: str,
                             max_files: int | None = None, available_now: bool = True) -> StreamingQuery:
-    return start_rollup(stream_observations(spark, path, OBSERVATIONS, max_files), lambda s: read_observations(s, path),
+    return start_rollup(stream_table(spark, path, OBSERVATIONS, max_files), lambda s: read_stored(s, path),
                         "measured_at", "1 hour", hourly_averages, target, checkpoint, available_now)
 
 
 def start_stream_alert_counts(spark: SparkSession, path: str, target: str, checkpoint: str,
                               max_files: int | None = None, available_now: bool = True) -> StreamingQuery:
-    return start_rollup(stream_files(spark, path, ALERTS, max_files), lambda s: s.read.schema(ALERTS).parquet(path),
+    return start_rollup(stream_table(spark, path, ALERTS, max_files), lambda s: read_alerts(s, path),
                         "created_at", "15 minutes", alert_counts, target, checkpoint, available_now)
 
 

@@ -40,6 +40,28 @@ def written_rows(spark: SparkSession, path: str, schema: T.StructType, fmt: str
     return spark.createDataFrame([], schema) if df is None else df.drop(BATCH_COLUMN)
 
 
+class Snapshots:
+    """A table that every micro-batch replaces, kept as one snapshot per batch.
+
+    A batch reads what its predecessor wrote, so a repeated batch starts from the same rows.  Snapshots that this run wrote
+    and no batch can need again are deleted.
+    """
+
+    def __init__(self, path: str, schema: T.StructType):
+        self.path, self.schema, self.own = path, schema, []
+
+    def before(self, spark: SparkSession, batch_id: int) -> DataFrame:
+        path = f"{self.path}/{BATCH_COLUMN}={batch_id - 1}"
+        return spark.read.schema(self.schema).parquet(path) if batch_id else spark.createDataFrame([], self.schema)
+
+    def write(self, df: DataFrame, batch_id: int) -> None:
+        write_batch(df.select(*self.schema.names), self.path, batch_id)
+        self.own.append(batch_id)
+        if len(self.own) > 2:
+            old = df.sparkSession._jvm.org.apache.hadoop.fs.Path(f"{self.path}/{BATCH_COLUMN}={self.own.pop(0)}")
+            old.getFileSystem(df.sparkSession._jsc.hadoopConfiguration()).delete(old, True)
+
+
 def latest_versions(log: DataFrame, keys: Sequence[str]) -> DataFrame:
     """The newest version of each key in an update log."""
     cols = [c for c in log.columns if c != BATCH_COLUMN]
@@ -59,3 +81,13 @@ def pinned_value(spark: SparkSession, checkpoint: str, name: str, compute) -> in
     value = int(compute())
     spark.createDataFrame([(value,)], "value long").coalesce(1).write.parquet(path)
     return value
+
+
+def first_batch_number(spark: SparkSession, checkpoint: str, target: str, schema: T.StructType) -> int:
+    """What to add to a query's batch ids, so that a query with a new checkpoint replaces nothing that another one wrote."""
+    def free() -> int:
+        written = read_batches(spark, target, schema)
+        top = None if written is None else written.agg(F.max(BATCH_COLUMN)).first()[0]
+        return 0 if top is None else top + 1
+
+    return pinned_value(spark, checkpoint, "first_batch", free)

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from aerolith.operators.anomalies import anomaly_alerts
 from aerolith.plans import alerting
+from aerolith.sources.tables import read_alerts
 from helpers import assert_same_rows
 
 COLS = ["station_id", "seq", "measured_at", "alert_type", "severity", "trigger_value", "threshold_value", "direction"]
@@ -116,7 +117,7 @@ def test_scan_job_is_repeatable(spark, tables, tmp_path):
     before = spark.read.parquet(alerts_path).count()
     first = alerting.run_historical_scan(spark, obs_path, alerts_path, dt.datetime(2026, 1, 2))
     assert first["new"] > 0
-    assert spark.read.parquet(alerts_path).count() == before + first["new"]
+    assert read_alerts(spark, alerts_path).count() == before + first["new"]
     second = alerting.run_historical_scan(spark, obs_path, alerts_path, dt.datetime(2026, 1, 3))
     assert second["new"] == 0
     assert second["skipped"] == first["new"] + first["skipped"]

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from aerolith.operators import evaluation, forecast
 from aerolith.operators.features import FEATURES
 from aerolith.plans import forecasting
+from aerolith.sources.tables import read_stored
 
 TREES = 20  # a short ensemble keeps the test quick; the jobs default to 300 trees
 
@@ -115,7 +116,7 @@ def test_forecast_cycle_job(spark, tables, models, tmp_path):
     first = forecasting.run_forecast_cycle(spark, f"{tables}/observations.parquet", preds, mpath,
                                            str(tmp_path / "snap1"), "2026-01-01 00:00:00")
     assert first["forecasts"] > 0 and first["forecasts"] % 4 == 0
-    assert spark.read.parquet(preds).count() == before + first["forecasts"]
+    assert read_stored(spark, preds).count() == before + first["forecasts"]
     again = forecasting.run_forecast_cycle(spark, f"{tables}/observations.parquet", preds, mpath,
                                            str(tmp_path / "snap2"), "2026-01-01 00:00:00")
     assert again["forecasts"] == 0

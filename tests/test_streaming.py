@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import datetime as dt
 import json
 import os
 import shutil
@@ -14,9 +15,9 @@ from pyspark.sql import functions as F
 
 from aerolith.operators import ingest as ops
 from aerolith.operators import reports
-from aerolith.plans import ingest, reporting, streams
+from aerolith.plans import alerting, ingest, reporting, streams
 from aerolith.schemas import ALERTS, OBSERVATIONS
-from aerolith.sources.tables import distinct_messages
+from aerolith.sources.tables import distinct_messages, read_table
 from aerolith.streaming import alerts as stream_alerts
 from aerolith.streaming import ingest as stream_ingest
 from aerolith.streaming import rollups
@@ -107,7 +108,7 @@ def brute_alerts(readings: pd.DataFrame) -> set[tuple]:
 def test_alert_stream_matches_brute_force(spark, tables):
     got = streams.anomaly_alert_stream(spark, tables).toPandas()
     msgs = distinct_messages(spark.read.parquet(f"{tables}/weather_messages.parquet"))
-    readings = stream_alerts.readings_from_messages(msgs).toPandas()
+    readings = stream_alerts.readings_from_messages(msgs).withColumnRenamed("seq", "msg_offset").toPandas()
     stored = spark.read.parquet(f"{tables}/alerts.parquet").toPandas()
     stored_keys = {(a, b, pd.Timestamp(c)) for a, b, c in zip(stored.station_id, stored.alert_type, stored.measured_at)
                    if not pd.isna(c)}
@@ -122,12 +123,12 @@ def test_alert_stream_restart(spark, tables, tmp_path):
     src = str(tmp_path / "landed")
     files = split_file(f"{tables}/weather_messages.parquet", src, 3, "part")
     os.rename(files[2], files[2] + ".later")
-    stored = [spark.read.parquet(f"{tables}/alerts.parquet")]
     dirs = {k: str(tmp_path / k) for k in ("alerts", "topic", "emitted", "ck")}
     for _ in range(2):
         msgs = stream_ingest.read_message_files(spark, src, max_files=1)
-        stream_alerts.start_alert_stream(spark, msgs, stored, dirs["alerts"], dirs["topic"], dirs["emitted"],
-                                         dirs["ck"]).awaitTermination()
+        stream_alerts.start_alert_stream(
+            spark, msgs, f"{tables}/alerts.parquet", dirs["ck"], stream_alerts.to_folder(dirs["topic"]), dirs["emitted"],
+            dirs["alerts"]).awaitTermination()
         if os.path.exists(files[2] + ".later"):
             os.rename(files[2] + ".later", files[2])
     emitted = read_batches(spark, dirs["emitted"], stream_alerts.EMITTED_SCHEMA).toPandas()
@@ -198,3 +199,67 @@ def test_late_file_updates_its_hours_only(spark, tables, tmp_path):
     got = rollups.current_rollup(spark, target, rollups.DOWNSAMPLE_SCHEMA, list(rollups.DOWNSAMPLE_KEYS)).toPandas()
     want = reports.downsample(spark.read.parquet(f"{tables}/observations.parquet").dropDuplicates(["seq"])).toPandas()
     assert_same_rows(got, want, list(want.columns), rel=1e-12, abs_tol=1e-9)
+
+
+def test_streamed_and_scanned_alerts_share_one_table(spark, data_root, tmp_path):
+    small, base = f"{data_root}/sf0.001", str(tmp_path)
+    src = f"{base}/landed"
+    files = split_file(f"{small}/weather_messages.parquet", src, 3, "part")
+    os.rename(files[2], files[2] + ".later")
+    spark.read.parquet(f"{small}/alerts.parquet").repartition(3).write.parquet(f"{base}/alerts.parquet")
+    shutil.copyfile(f"{small}/observations.parquet", f"{base}/observations.parquet")
+    before = read_table(spark, base, "alerts").count()
+    scans = []
+
+    def scan_meanwhile(records, batch_id):
+        stream_alerts.to_folder(f"{base}/topic")(records, batch_id)
+        if not scans:  # in the middle of a batch, whose alerts the scan may or may not see
+            scans.append(alerting.run_historical_scan(spark, f"{base}/observations.parquet", f"{base}/alerts.parquet", dt.datetime(2026, 1, 2)))
+
+    args = (spark, src, f"{base}/alerts.parquet", f"{base}/ck", scan_meanwhile)
+    alerting.run_alert_stream(*args, max_files=1)
+    os.rename(files[2] + ".later", files[2])
+    alerting.run_alert_stream(*args, max_files=1)
+    table = read_table(spark, base, "alerts").toPandas()
+    added = table[table.created_at > pd.Timestamp("2026-01-01 12:00")]
+    assert scans[0]["new"] > 0 and len(table) == before + len(added) > before + scans[0]["new"]
+    assert table.alert_id.is_unique
+    assert not added.duplicated(["station_id", "alert_type", "measured_at"]).any()
+    assert reporting.latest_alerts(spark, base).where(F.col("created_at") > "2026-01-01 12:00").count() > 0
+    again = alerting.run_historical_scan(spark, f"{base}/observations.parquet", f"{base}/alerts.parquet", dt.datetime(2026, 1, 3))
+    assert again == {"new": 0, "skipped": sum(scans[0].values())}
+    want = streams.anomaly_alert_stream(spark, small).count() + alerting.historical_anomaly_scan(spark, small).count()
+    both = streams.anomaly_alert_stream(spark, small).join(alerting.historical_anomaly_scan(spark, small), ["station_id", "alert_type", "measured_at"]).count()
+    assert len(added) == want - both
+
+
+def test_alert_that_scan_and_stream_both_added_is_read_once(spark, tmp_path):
+    row = [(1, "st_a", dt.datetime(2026, 1, 1), "HIGH_WIND", "WARNING", None, dt.datetime(2026, 1, 1), None, None, None)]
+    alert = spark.createDataFrame(row, ALERTS)
+    alert.write.parquet(f"{tmp_path}/alerts.parquet")
+    late = alert.withColumn("measured_at", F.lit("2026-01-01 01:00:00").cast("timestamp"))
+    late.write.parquet(f"{tmp_path}/alerts_jobs.parquet")
+    late.write.parquet(f"{tmp_path}/alerts_live.parquet/{BATCH_COLUMN}=0")
+    assert read_table(spark, str(tmp_path), "alerts").count() == 2
+
+
+def test_seen_offsets_become_ranges(spark, monkeypatch):
+    monkeypatch.setattr(stream_alerts, "OFFSETS_TOGETHER", 4)
+    messages = lambda offsets: spark.createDataFrame([(0, o) for o in offsets] + [(1, 7)], "kafka_partition int, msg_offset long")
+    seen = spark.createDataFrame([], stream_alerts.SEEN_SCHEMA)
+    seen = stream_alerts.seen_offsets(seen, messages([0, 1, 2, 3, 4, 5, 9, 9, 12]))
+    assert sorted(map(tuple, seen.collect())) == [(0, 0, 5), (0, 9, 9), (0, 12, 12), (1, 7, 7)]
+    assert [r.msg_offset for r in stream_alerts.unseen_messages(messages([3, 6, 6, 12, 8]), seen).orderBy("msg_offset").collect()] == [6, 8]
+    seen = stream_alerts.seen_offsets(seen, messages([6, 7, 8, 3]))
+    assert sorted(map(tuple, seen.collect())) == [(0, 0, 9), (0, 12, 12), (1, 7, 7)]
+
+
+def test_messages_landed_again_later_change_no_alert(spark, data_root, tmp_path):
+    small, src = f"{data_root}/sf0.001", str(tmp_path / "landed")
+    split_file(f"{small}/weather_messages.parquet", src, 2, "a")
+    split_file(f"{small}/weather_messages.parquet", src, 1, "b")
+    msgs = stream_ingest.read_message_files(spark, src, max_files=1)
+    stream_alerts.start_alert_stream(spark, msgs, f"{small}/alerts.parquet", str(tmp_path / "ck"), stream_alerts.to_folder(str(tmp_path / "topic")),
+                                     str(tmp_path / "emitted"), str(tmp_path / "alerts")).awaitTermination()
+    got = read_batches(spark, str(tmp_path / "emitted"), stream_alerts.EMITTED_SCHEMA).toPandas()
+    assert_same_rows(got, streams.anomaly_alert_stream(spark, small).toPandas(), list(stream_alerts.STREAM_ALERT_COLUMNS))
