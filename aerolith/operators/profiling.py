@@ -8,12 +8,15 @@ quantiles use ``percentile``, whose buffer counts distinct values; the
 from __future__ import annotations
 
 import math
+from collections.abc import Iterator
 
+import numpy as np
+import pandas as pd
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from aerolith.functions.exact import round_ratio
-from aerolith.functions.stats import linear_quantiles, mean_double, pair_count, safe_corr
+from aerolith.functions.stats import linear_quantiles, mean_double
 from aerolith.functions.timefns import DEFAULT_TZ, local_time
 
 DESCRIBED = ("temp_c", "feels_like_c", "pressure_hpa", "humidity_pct", "wind_speed_ms", "wind_gust_ms",
@@ -141,8 +144,8 @@ def kernel_density(filled: DataFrame, cols=DISTRIBUTION_VARS, points: int = 1000
 
     Bandwidth is sd * n^(-1/5).  Values are first counted per distinct value;
     each value then adds to the grid points within ``KERNEL_REACH``
-    bandwidths, the only ones its term does not underflow at, so work grows
-    with the data and never with all value-point pairs.
+    bandwidths, the only ones its term does not underflow at.  Tasks sum their
+    values' terms in one grid per variable, and only those grids are shuffled.
     """
     vals = _long_values(filled, cols)
     stats = vals.groupBy("variable").agg(
@@ -156,15 +159,24 @@ def kernel_density(filled: DataFrame, cols=DISTRIBUTION_VARS, points: int = 1000
     distinct = vals.groupBy("variable", "x").agg(F.count(F.lit(1)).alias("cnt"))
     # One row per variable.
     j = distinct.join(F.broadcast(stats), "variable")
-    reach = F.lit(KERNEL_REACH) * F.col("h")
-    first = F.greatest(F.ceil((F.col("x") - reach - F.col("g0")) / F.col("step")), F.lit(0)).cast("int")
-    last = F.least(F.floor((F.col("x") + reach - F.col("g0")) / F.col("step")), F.lit(points - 1)).cast("int")
-    spread = j.where(first <= last).select("variable", "x", "cnt", "h", "g0", "step",
-                                           F.explode(F.sequence(first, last)).alias("point"))
-    gx = F.col("g0") + F.col("point") * F.col("step")
-    z = (gx - F.col("x")) / F.col("h")
-    terms = spread.select("variable", "point", (F.col("cnt") * F.exp(-0.5 * z * z)).alias("k"))
-    sums = terms.groupBy("variable", "point").agg(F.sum("k").alias("ksum"))
+
+    def densities(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        """One grid per variable, summed over all of a task's values."""
+        grids: dict[str, np.ndarray] = {}
+        for batch in batches:
+            for variable, rows in batch.groupby("variable"):
+                grid = grids.setdefault(variable, np.zeros(points))
+                h, g0, step = (rows[c].iloc[0] for c in ("h", "g0", "step"))
+                x, cnt = rows["x"].to_numpy(), rows["cnt"].to_numpy()
+                first = np.maximum(np.ceil((x - KERNEL_REACH * h - g0) / step), 0).astype(int)
+                last = np.minimum(np.floor((x + KERNEL_REACH * h - g0) / step), points - 1).astype(int)
+                for value, count, i, j in zip(x, cnt, first, last + 1):
+                    grid[i:j] += count * np.exp(-0.5 * ((g0 + np.arange(i, j) * step - value) / h) ** 2)
+        for variable, grid in grids.items():
+            yield pd.DataFrame({"variable": variable, "point": np.arange(points), "k": grid})
+
+    sums = j.select("variable", "x", "cnt", "h", "g0", "step").mapInPandas(densities, "variable string, point int, k double").groupBy(
+        "variable", "point").agg(F.sum("k").alias("ksum"))
     grid = stats.select("variable", "n", "h", "g0", "step",
                         F.explode(F.sequence(F.lit(0), F.lit(points - 1))).alias("point"))
     norm = F.lit(1.0 / math.sqrt(2 * math.pi)) / (F.col("n") * F.col("h"))
@@ -264,35 +276,51 @@ def hour_weekday_pivot(filled: DataFrame, tz: str = DEFAULT_TZ) -> DataFrame:
     ).withColumn("hour", F.col("hour").cast("int"))
 
 
+def _correlation(x: np.ndarray, y: np.ndarray) -> tuple[int, float | None]:
+    """Number of pairs without NaN and their Pearson r; None if a side is constant or there are fewer than two."""
+    both = ~(np.isnan(x) | np.isnan(y))
+    x, y = x[both], y[both]
+    if len(x) < 2 or x.min() == x.max() or y.min() == y.max():
+        return len(x), None
+    x, y = x - x.mean(), y - y.mean()
+    return len(x), float(np.clip((x @ y) / np.sqrt((x @ x) * (y @ y)), -1.0, 1.0))
+
+
 def correlation_matrix(filled: DataFrame, cols=CORRELATED) -> DataFrame:
     """Pearson r and pair count for each pair of columns, lower triangle, per station.
 
-    Each row is spread into one (pair, a, b) row per pair and aggregated per
-    (station, pair): a narrow aggregate that is partially combined before the
-    shuffle, rather than one very wide aggregate row.
+    Each station's hourly series, bounded by its time span, is one array per column.  The series comes partitioned by station, so
+    nothing is shuffled and no row is repeated per pair.
     """
     pairs = [(a, b) for i, a in enumerate(cols) for b in cols[i + 1:]]
-    items = [F.struct(F.lit(a).alias("var_a"), F.lit(b).alias("var_b"), F.col(a).cast("double").alias("_a"),
-                      F.col(b).cast("double").alias("_b")) for a, b in pairs]
-    long = filled.select("station_id", F.inline(F.array(*items)))
-    return long.groupBy("station_id", "var_a", "var_b").agg(
-        pair_count("_a", "_b").cast("long").alias("n"), safe_corr("_a", "_b").alias("r"))
+
+    def correlate(rows: pd.DataFrame) -> pd.DataFrame:
+        of = {c: rows[c].to_numpy(dtype=float) for c in cols}
+        return pd.DataFrame([(rows["station_id"].iloc[0], a, b, *_correlation(of[a], of[b])) for a, b in pairs],
+                            columns=["station_id", "var_a", "var_b", "n", "r"])
+
+    series = filled.select("station_id", *[F.col(c).cast("double").alias(c) for c in cols])
+    return series.groupBy("station_id").applyInPandas(correlate, "station_id string, var_a string, var_b string, n long, r double")
 
 
 def lagged_correlations(df: DataFrame, keys, order: str, col: str, max_lag: int = MAX_LAG) -> DataFrame:
     """Pearson r between a series and itself k rows earlier, k = 1..max_lag, per group.
 
-    ``_n`` is the number of non-null values of the series.  The lagged
-    copies are spread into one row per lag and aggregated per (group, lag).
+    ``_n`` is the number of non-null values of the series.  A group's series is one array that is compared with itself, moved
+    by each lag, so no row is repeated per lag.
     """
-    w = Window.partitionBy(*keys).orderBy(order)
-    x = F.col(col).cast("double")
-    lagged = df.select(*keys, x.alias("_x"), *[F.lag(x, k).over(w).alias(f"_l{k}") for k in range(1, max_lag + 1)])
-    items = [F.struct(F.lit(k).alias("lag"), F.col(f"_l{k}").alias("_y")) for k in range(1, max_lag + 1)]
-    long = lagged.select(*keys, "_x", F.inline(F.array(*items)))
-    return long.groupBy(*keys, "lag").agg(
-        F.count("_x").alias("_n"), pair_count("_x", "_y").cast("long").alias("pairs"),
-        safe_corr("_x", "_y").alias("r"))
+    keys = list(keys)
+
+    def correlate(rows: pd.DataFrame) -> pd.DataFrame:
+        x = rows.sort_values("_order")["_x"].to_numpy(dtype=float)
+        n = int((~np.isnan(x)).sum())
+        out = pd.DataFrame([(k, n, *_correlation(x[k:], x[:-k])) for k in range(1, max_lag + 1)], columns=["lag", "_n", "pairs", "r"])
+        return out.assign(**{k: rows[k].iloc[0] for k in keys})
+
+    types = dict(df.dtypes)
+    schema = ", ".join([*(f"{k} {types[k]}" for k in keys), "lag int, _n long, pairs long, r double"])
+    series = df.select(*keys, F.unix_micros(order).alias("_order"), F.col(col).cast("double").alias("_x"))
+    return series.groupBy(*keys).applyInPandas(correlate, schema)
 
 
 def autocorrelation(filled: DataFrame, col: str = "temp_c", max_lag: int = MAX_LAG) -> DataFrame:

@@ -4,8 +4,9 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from aerolith.operators import accuracy
-from aerolith.session import use_utc
+from aerolith.functions.timefns import instant
+from aerolith.operators import accuracy, correction
+from aerolith.session import new_run_dir, use_utc
 from aerolith.sources.tables import read_stored, read_table
 
 AS_OF = "2026-01-01 00:00:00"
@@ -62,6 +63,19 @@ def write_backfill_snapshot(spark: SparkSession, predictions_path: str, observat
     return after - before
 
 
+def run_learn_correction(spark: SparkSession, tables: str, correction_path: str, learned_until="2025-12-31 00:00:00") -> None:
+    """Learn the correction from forecasts whose errors were known by ``learned_until``, and save it for new forecasts."""
+    past = correction.with_last_error(prediction_accuracy(spark, tables)).where(correction.known_at() <= instant(learned_until))
+    correction.learn_correction(past).coalesce(1).write.mode("errorifexists").parquet(correction_path)
+
+
+def correct_forecasts(spark: SparkSession, tables: str, learned_until="2025-12-31 00:00:00") -> DataFrame:
+    """Every stored temperature forecast corrected by the station's latest error known when it was made."""
+    path = new_run_dir(spark, "forecast-correction")
+    run_learn_correction(spark, tables, path, learned_until)
+    return correction.correct(correction.with_last_error(prediction_accuracy(spark, tables)), spark.read.parquet(path))
+
+
 PREDICTION_ACCURACY_SQL = """
 WITH p AS (SELECT * FROM predictions WHERE pred_temp_c IS NOT NULL),
 m AS (

@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from aerolith.functions.timefns import DEFAULT_TZ
 from aerolith.operators import evaluation, features, hourly, profiling
+from aerolith.plans.series_store import hourly_series
 from aerolith.session import use_utc
 from aerolith.sources.tables import OBSERVATION_COLUMNS, distinct_observations, null_flags, read_table
 
@@ -29,10 +30,11 @@ def stored_rows(spark: SparkSession, tables: str) -> DataFrame:
 def filled_series(spark: SparkSession, tables: str) -> DataFrame:
     """The filled and interpolated hourly series of every station.
 
-    Resampling keeps the value at the latest (time, seq) of each hour, which
-    copies of a row share, so it reads the stored rows without a dedup pass.
+    Starts from the stored hourly series if the folder has one.  Otherwise resampling keeps the value at the latest
+    (time, seq) of each hour, which copies of a row share, so it reads the stored rows without a dedup pass.
     """
-    return hourly.fill_and_interpolate(hourly.resample_hourly(stored_rows(spark, tables)))
+    use_utc(spark)
+    return hourly.fill_and_interpolate(hourly_series(spark, tables))
 
 
 def resample_hourly(spark: SparkSession, tables: str) -> DataFrame:
