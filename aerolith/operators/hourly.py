@@ -40,12 +40,8 @@ def resample_hourly(obs: DataFrame, measures=MEASURES) -> DataFrame:
 
 def last_reading_per_hour(obs: DataFrame) -> DataFrame:
     """The latest row of each station and UTC hour, even if its temperature is NULL."""
-    last = F.max_by(F.struct("seq", "measured_at", "temp_c"), F.struct("measured_at", "seq"))
-    return (
-        obs.groupBy("station_id", hour_start("measured_at").alias("hour_start"))
-        .agg(last.alias("_r"))
-        .select("station_id", "hour_start", "_r.seq", "_r.measured_at", "_r.temp_c")
-    )
+    return obs.groupBy("station_id", hour_start("measured_at").alias("hour_start")).agg(
+        *[F.max_by(c, reading_order()).alias(c) for c in ("seq", "measured_at", "temp_c")])
 
 
 def fill_defaults(hourly: DataFrame) -> DataFrame:

@@ -23,6 +23,7 @@ DESCRIBED = ("temp_c", "feels_like_c", "pressure_hpa", "humidity_pct", "wind_spe
              "clouds_pct", "rain_1h_mm", "snow_1h_mm", "visibility_m")
 DISTRIBUTION_VARS = ("temp_c", "pressure_hpa", "humidity_pct", "wind_speed_ms", "clouds_pct", "visibility_m")
 CORRELATED = DESCRIBED
+DELTAS = ("temp_delta_1h", "pressure_delta_1h")
 MAX_LAG = 48
 # Beyond this many bandwidths a Gaussian kernel term underflows to 0.0 in double precision.
 KERNEL_REACH = 38.7
@@ -133,7 +134,7 @@ def histogram(filled: DataFrame, cols=DISTRIBUTION_VARS, bins: int = 50) -> Data
     )
 
 
-def delta_histogram(lags: DataFrame, cols=("temp_delta_1h", "pressure_delta_1h"), bins: int = 60) -> DataFrame:
+def delta_histogram(lags: DataFrame, cols=DELTAS, bins: int = 60) -> DataFrame:
     """Counts of hourly changes in equal-width bins, all stations pooled."""
     h = equal_width_bins(_long_values(lags, cols), ["variable"], "x", bins)
     return h.select("variable", "bin", "bin_low", "bin_high", "count")

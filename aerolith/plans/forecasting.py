@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from aerolith.operators import accuracy, features, forecast
 from aerolith.operators.evaluation import error_metrics
-from aerolith.session import new_run_dir, use_utc, work_dir
+from aerolith.session import new_run_dir, stored_once, use_utc, work_dir
 from aerolith.sources.tables import add_rows, read_stored, read_table
 
 AS_OF = "2026-01-01 00:00:00"
@@ -164,14 +164,14 @@ def holdout_residual_distribution(spark: SparkSession, tables: str, **params) ->
     """Error histogram (50 bins per horizon) of the trained models on the test rows."""
     from aerolith.operators.evaluation import residual_distribution
 
-    return residual_distribution(score_holdout(spark, tables, **params))
+    return residual_distribution(stored_once(score_holdout(spark, tables, **params), "scored"))
 
 
 def holdout_bias_by_decile(spark: SparkSession, tables: str, **params) -> DataFrame:
     """Mean actual and error of the trained models by decile of the actual, on the test rows."""
     from aerolith.operators.evaluation import bias_by_decile
 
-    return bias_by_decile(score_holdout(spark, tables, **params))
+    return bias_by_decile(stored_once(score_holdout(spark, tables, **params), "scored"))
 
 
 def holdout_residual_autocorrelation(spark: SparkSession, tables: str, **params) -> DataFrame:

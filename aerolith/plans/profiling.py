@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from aerolith.functions.timefns import DEFAULT_TZ
 from aerolith.operators import evaluation, features, hourly, profiling
 from aerolith.plans.series_store import hourly_series
-from aerolith.session import use_utc
+from aerolith.session import stored_once, use_utc
 from aerolith.sources.tables import OBSERVATION_COLUMNS, distinct_observations, null_flags, read_table
 
 
@@ -99,17 +99,17 @@ def describe_columns(spark: SparkSession, tables: str) -> DataFrame:
 
 def histogram(spark: SparkSession, tables: str) -> DataFrame:
     """Density histograms of six measures of the hourly series."""
-    return profiling.histogram(filled_series(spark, tables))
+    return profiling.histogram(stored_once(filled_series(spark, tables).select(*profiling.DISTRIBUTION_VARS), "series"))
 
 
 def delta_histogram(spark: SparkSession, tables: str) -> DataFrame:
     """Hourly temperature and pressure changes in 60 bins."""
-    return profiling.delta_histogram(lag_features(spark, tables))
+    return profiling.delta_histogram(stored_once(lag_features(spark, tables).select(*profiling.DELTAS), "deltas"))
 
 
 def kernel_density(spark: SparkSession, tables: str) -> DataFrame:
     """Gaussian kernel density curves of six measures on a 1000-point grid."""
-    return profiling.kernel_density(filled_series(spark, tables))
+    return profiling.kernel_density(stored_once(filled_series(spark, tables).select(*profiling.DISTRIBUTION_VARS), "series"))
 
 
 def monthly_box_stats(spark: SparkSession, tables: str) -> DataFrame:
@@ -184,12 +184,12 @@ def persistence_forecast_metrics(spark: SparkSession, tables: str) -> DataFrame:
 
 def residual_distribution(spark: SparkSession, tables: str) -> DataFrame:
     """Error histogram in 50 bins per horizon, persistence forecast."""
-    return evaluation.residual_distribution(persistence_scored(spark, tables))
+    return evaluation.residual_distribution(stored_once(persistence_scored(spark, tables), "scored"))
 
 
 def bias_by_decile(spark: SparkSession, tables: str) -> DataFrame:
     """Mean actual and error by decile of the actual, persistence forecast."""
-    return evaluation.bias_by_decile(persistence_scored(spark, tables))
+    return evaluation.bias_by_decile(stored_once(persistence_scored(spark, tables), "scored"))
 
 
 def error_by_calendar(spark: SparkSession, tables: str) -> DataFrame:

@@ -5,7 +5,7 @@ from __future__ import annotations
 import tempfile
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 
 def use_utc(spark: SparkSession) -> None:
@@ -36,3 +36,10 @@ def new_run_dir(spark: SparkSession, name: str) -> str:
     """A fresh, uniquely named folder under the work folder for one run."""
     base = work_dir(spark).rstrip("/")
     return f"{base}/{name}-{uuid.uuid4().hex[:12]}"
+
+
+def stored_once(df: DataFrame, name: str) -> DataFrame:
+    """``df`` written under the work folder and read back, for steps that need it several times."""
+    path = new_run_dir(df.sparkSession, name)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
