@@ -15,6 +15,7 @@ from aerolith.session import new_run_dir, use_utc
 from aerolith.sources.tables import table_path
 from aerolith.streaming import alerts as stream_alerts
 from aerolith.streaming import ingest as stream_ingest
+from aerolith.streaming import notifications as notices
 from aerolith.streaming import rollups
 from aerolith.streaming.sinks import written_rows
 
@@ -59,3 +60,24 @@ def stream_alert_counts(spark: SparkSession, tables: str) -> DataFrame:
     q.awaitTermination()
     return rollups.current_rollup(spark, f"{run}/rollup", rollups.ALERT_COUNT_SCHEMA,
                                   list(rollups.ALERT_COUNT_KEYS))
+
+
+def alert_notifications(spark: SparkSession, tables: str) -> DataFrame:
+    """One notification per period in which a station's alert check fires, maintained from the alerts as a stream."""
+    use_utc(spark)
+    run = new_run_dir(spark, "alert-notifications")
+    notify = stream_alerts.to_folder(f"{run}/notifications")
+    notices.start_notifications(spark, table_path(tables, "alerts"), f"{run}/periods", f"{run}/checkpoint", notify).awaitTermination()
+    return notices.notifications(notices.current_periods(spark, f"{run}/periods"))
+
+
+# A period starts with each alert that follows the station's alert before it by over 15 minutes.
+ALERT_NOTIFICATIONS_SQL = """
+WITH gaps AS (
+  SELECT *, coalesce(created_at > lag(created_at) OVER w + INTERVAL 15 MINUTE, TRUE) AS starts
+  FROM alerts WINDOW w AS (PARTITION BY station_id ORDER BY created_at)),
+periods AS (SELECT *, count(*) FILTER (WHERE starts) OVER (PARTITION BY station_id ORDER BY created_at) AS period FROM gaps)
+SELECT station_id, min(created_at) AS started_at, max(created_at) + INTERVAL 15 MINUTE AS ended_at, count(*) AS alerts,
+       count(*) FILTER (WHERE severity = 'CRITICAL') AS critical, list_sort(list(DISTINCT alert_type)) AS alert_types
+FROM periods GROUP BY station_id, period
+"""
