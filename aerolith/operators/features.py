@@ -148,9 +148,9 @@ def complete_cases(feat: DataFrame, cols=FEATURES + TARGETS) -> DataFrame:
     return feat.where(present == F.lit(len(cols)))
 
 
-def chronological_split(feat: DataFrame, train_share: float = 0.8) -> DataFrame:
-    """Label each station's complete rows: the first floor(share * n) in time order train."""
-    rows = complete_cases(feat)
+def chronological_split(feat: DataFrame, train_share: float = 0.8, cols=FEATURES + TARGETS) -> DataFrame:
+    """Label each station's rows that have all of ``cols``: the first floor(share * n) in time order train."""
+    rows = complete_cases(feat, cols)
     w = series_window()
     n = F.count(F.lit(1)).over(Window.partitionBy("station_id"))
     rn = F.row_number().over(w)

@@ -6,11 +6,14 @@ evaluation, importance and serving jobs of one table share a training run.
 
 from __future__ import annotations
 
+from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from aerolith.operators import accuracy, features, forecast
+from aerolith.functions.timefns import instant
+from aerolith.operators import accuracy, features, forecast, measures
 from aerolith.operators.evaluation import error_metrics
+from aerolith.operators.hourly import fill_and_interpolate, resample_hourly
 from aerolith.session import new_run_dir, stored_once, use_utc, work_dir
 from aerolith.sources.tables import add_rows, read_stored, read_table
 
@@ -160,6 +163,43 @@ def run_forecast_cycle(spark: SparkSession, observations_path: str, predictions_
     return {"forecasts": n}
 
 
+def train_measures(spark: SparkSession, obs: DataFrame, models_path: str) -> None:
+    """Train the models of all measures on the readings of all stations, and save them with their bounds."""
+    filled = fill_and_interpolate(resample_hourly(obs))
+    rows = stored_once(measures.labelled_rows(filled), "labelled-rows")
+    model = measures.train(rows.where(F.col("split") == "train"))
+    model.save(f"{models_path}/model")
+    measures.temperature_bounds(model, rows.where(F.col("split") == "test")).coalesce(1).write.parquet(f"{models_path}/bounds")
+
+
+def measure_forecasts(obs: DataFrame, preds: DataFrame, models_path: str, as_of) -> DataFrame:
+    """Forecasts of all measures at ``as_of``; stations already forecast then are skipped."""
+    done = preds.where(F.col("created_at") == instant(as_of)).select("station_id").distinct()
+    latest = forecast.latest_features(obs, as_of).join(done, "station_id", "left_anti")
+    return measures.forecast(PipelineModel.load(f"{models_path}/model"), obs.sparkSession.read.parquet(f"{models_path}/bounds"), latest, as_of)
+
+
+def forecast_all_measures(spark: SparkSession, tables: str, as_of="2025-12-30 00:00:00") -> DataFrame:
+    """Temperature with bounds, pressure, humidity and wind of every station, forecast from what was measured by ``as_of``."""
+    use_utc(spark)
+    path = new_run_dir(spark, "measure-models")
+    obs = read_table(spark, tables, "observations").where(F.col("measured_at") <= instant(as_of))
+    train_measures(spark, obs, path)
+    return measure_forecasts(obs, read_table(spark, tables, "predictions"), path, as_of)
+
+
+def run_measure_forecasts(spark: SparkSession, observations_path: str, predictions_path: str, models_path: str, as_of) -> int:
+    """Append the forecasts of saved models to the predictions; repeatable.  Returns how many were appended."""
+    use_utc(spark)
+    obs = read_stored(spark, observations_path).where(F.col("measured_at") <= instant(as_of))
+    preds = read_stored(spark, predictions_path)
+    rows = stored_once(measure_forecasts(obs, preds, models_path, as_of), "measure-forecasts")
+    n = rows.count()
+    if n:
+        add_rows(numbered_forecasts(rows, preds), predictions_path)
+    return n
+
+
 def holdout_residual_distribution(spark: SparkSession, tables: str, **params) -> DataFrame:
     """Error histogram (50 bins per horizon) of the trained models on the test rows."""
     from aerolith.operators.evaluation import residual_distribution
