@@ -4,7 +4,7 @@ Each micro-batch runs the batch rules over its readings in order of arrival.  Be
 stations, kept in a small table: 20 with a temperature and one with a pressure, which is all that the rules look back on.
 A busy station's readings are cut into chunks like in the batch rules, so no task holds them all.
 
-Two tables stand for the stream's state, each written anew by every batch: those last readings, and which
+Two small tables stand for the stream's state, each written anew by every batch: those last readings, and which
 message offsets were seen, as ranges.  Stored alerts are looked up in every batch.  A repeated batch finds the
 same state and replaces its own output, so a restart neither loses nor repeats an alert.
 """
@@ -162,30 +162,30 @@ def start_alert_stream(spark: SparkSession, messages: DataFrame, alerts_path: st
     first = first_batch_number(spark, checkpoint, target, ALERTS)
     seen = Snapshots(f"{checkpoint}/_seen", SEEN_SCHEMA)
     recent = Snapshots(f"{checkpoint}/_recent", READING_SCHEMA)
+    # Stored readings also take the rules out of the stream's session, which plans without adaptive execution.
+    arrived = Snapshots(f"{checkpoint}/_arrived", READING_SCHEMA)
 
     def run(batch: DataFrame, batch_id: int) -> None:
         number = first + batch_id
-        ranges, known = seen.before(spark, batch_id), recent.before(spark, batch_id)
-        readings = readings_from_messages(unseen_messages(batch, ranges)).persist()
-        stations = readings.select("station_id").distinct().persist()
-        fresh = None
+        ranges, known = seen.read(spark, batch_id - 1), recent.read(spark, batch_id - 1)
+        arrived.write(readings_from_messages(unseen_messages(batch, ranges)), batch_id)
+        readings = arrived.read(spark, batch_id)
+        stations = readings.select("station_id").distinct()
+        with_context = readings.unionByName(known.join(stations, "station_id", "left_semi"))
+        fired = anomaly_alerts(with_context, copies=False, place=BY_ARRIVAL).where("measured_at IS NOT NULL")
+        fresh = new_alerts(first_alert_per_reading_time(fired), stored_keys(spark, alerts_path, target, number, readings)).persist()
         try:
-            with_context = readings.unionByName(known.join(stations, "station_id", "left_semi"))
-            fired = anomaly_alerts(with_context, copies=False, place=BY_ARRIVAL).where("measured_at IS NOT NULL")
-            stored = stored_keys(spark, alerts_path, target, number, readings)
-            fresh = new_alerts(first_alert_per_reading_time(fired), stored).persist()
             now = F.current_timestamp()
             write_batch(to_alert_rows(fresh, now, top, streamed=True), target, number)
             publish(topic_messages(fresh, now), number)
             if emitted:
                 own_offset = F.floor(F.col("seq") / MAX_PARTITIONS).cast("long")
                 write_batch(fresh.withColumn("msg_offset", own_offset).select(*STREAM_ALERT_COLUMNS), emitted, number)
-            others = known.join(stations, "station_id", "left_anti")
-            recent.write(last_readings(with_context).unionByName(others), batch_id)
-            seen.write(seen_offsets(ranges, batch), batch_id)
         finally:
-            for df in (readings, stations, *([fresh] if fresh else [])):
-                df.unpersist()
+            fresh.unpersist()
+        others = known.join(stations, "station_id", "left_anti")
+        recent.write(last_readings(with_context).unionByName(others), batch_id)
+        seen.write(seen_offsets(ranges, batch), batch_id)
 
     writer = messages.writeStream.foreachBatch(run).option("checkpointLocation", checkpoint)
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 minute")

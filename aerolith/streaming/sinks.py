@@ -50,9 +50,10 @@ class Snapshots:
     def __init__(self, path: str, schema: T.StructType):
         self.path, self.schema, self.own = path, schema, []
 
-    def before(self, spark: SparkSession, batch_id: int) -> DataFrame:
-        path = f"{self.path}/{BATCH_COLUMN}={batch_id - 1}"
-        return spark.read.schema(self.schema).parquet(path) if batch_id else spark.createDataFrame([], self.schema)
+    def read(self, spark: SparkSession, batch_id: int) -> DataFrame:
+        """What a batch wrote; before the first one there are no rows."""
+        path = f"{self.path}/{BATCH_COLUMN}={batch_id}"
+        return spark.read.schema(self.schema).parquet(path) if batch_id >= 0 else spark.createDataFrame([], self.schema)
 
     def write(self, df: DataFrame, batch_id: int) -> None:
         write_batch(df.select(*self.schema.names), self.path, batch_id)
