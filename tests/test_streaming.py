@@ -10,7 +10,6 @@ from decimal import Decimal
 
 import pandas as pd
 import pyarrow.parquet as pq
-import pytest
 from pyspark.sql import functions as F
 
 from aerolith.operators import ingest as ops
