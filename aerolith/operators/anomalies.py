@@ -13,11 +13,13 @@ of squares Q in thousandths of a degree, ``|x - mean| > k sd`` is
 from __future__ import annotations
 
 from decimal import Decimal
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from aerolith.functions.series import DEFAULT_CHUNK_ROWS, chunk_window, ordered_series, with_position
+from aerolith.functions.series import DEFAULT_CHUNK_ROWS, chunk_window, ordered_series
+from aerolith.functions.timefns import reading_order
 
 ALERT_COLUMNS = (
     "station_id",
@@ -241,20 +243,36 @@ RULE_MEASURES = {"TEMP_ANOMALY": "temp_c", "PRESSURE_DROP": "pressure_hpa", "HIG
 
 
 def _episodes(readings: DataFrame, alert_type: str, hit: Column, critical: Column, peak) -> DataFrame:
-    """Unbroken runs of ``hit`` among a station's readings of the rule's measure."""
+    """Unbroken runs of ``hit`` among a station's readings of the rule's measure.
+
+    Readings of one run have the same number of calm readings before them.  These are counted within each day and then over
+    the days, of which a station has few, so readings are shuffled and sorted once and no task holds a series.
+    """
     value = RULE_MEASURES[alert_type]
-    order = ["measured_at", "seq"]
-    rows = distinct_readings(readings.where(F.col(value).isNotNull()).select("station_id", "seq", "measured_at", value))
-    placed = with_position(rows, "station_id", order, "measured_at").withColumnRenamed("_pos", "_place")
-    # Within a run, the place among all readings and the place among hits rise together.
-    hits = with_position(placed.where(hit), "station_id", order, "measured_at")
-    return hits.groupBy("station_id", (F.col("_place") - F.col("_pos")).alias("_run")).agg(
-        F.min_by("seq", "_place").alias("first_seq"),
-        F.min("measured_at").alias("started_at"),
-        F.max("measured_at").alias("ended_at"),
-        F.count(F.lit(1)).alias("readings"),
-        peak(value).cast(ALERT_VALUE).alias("peak_value"),
-        F.when(F.max(critical), F.lit("CRITICAL")).otherwise(F.lit("WARNING")).alias("severity"),
+    day = F.unix_date(F.to_date("measured_at")).cast("long")
+    rows = readings.where(F.col(value).isNotNull()).select("station_id", "seq", "measured_at", value, day.alias("_day"))
+    rows = rows.repartition("station_id", "_day").dropDuplicates(["station_id", "_day", "measured_at", "seq"])
+    upto = Window.partitionBy("station_id", "_day").orderBy("measured_at", "seq").rowsBetween(Window.unboundedPreceding, 0)
+    placed = rows.withColumn("_calm", F.sum(F.when(hit, 0).otherwise(1)).over(upto))
+    in_days = placed.groupBy("station_id", "_day", F.when(hit, F.col("_calm")).alias("_part")).agg(  # no part: the day's calm readings
+        F.min(reading_order()).alias("_first"),
+        F.min_by("seq", reading_order()).alias("_seq"),
+        F.min("measured_at").alias("_from"),
+        F.max("measured_at").alias("_to"),
+        F.count(F.lit(1)).alias("_n"),
+        peak(value).alias("_peak"),
+        F.max(critical).alias("_critical"),
+    )
+    earlier_days = Window.partitionBy("station_id").orderBy("_day").rangeBetween(Window.unboundedPreceding, -1)
+    calm_before = F.coalesce(F.sum(F.when(F.col("_part").isNull(), F.col("_n"))).over(earlier_days), F.lit(0))
+    parts = in_days.withColumn("_run", calm_before + F.col("_part")).where(F.col("_part").isNotNull())
+    return parts.groupBy("station_id", "_run").agg(
+        F.min_by("_seq", "_first").alias("first_seq"),
+        F.min("_from").alias("started_at"),
+        F.max("_to").alias("ended_at"),
+        F.sum("_n").alias("readings"),
+        peak("_peak").cast(ALERT_VALUE).alias("peak_value"),
+        F.when(F.max("_critical"), F.lit("CRITICAL")).otherwise(F.lit("WARNING")).alias("severity"),
     ).select("station_id", F.lit(alert_type).alias("alert_type"), "first_seq", "started_at", "ended_at", "readings",
              "peak_value", "severity")
 
@@ -266,20 +284,54 @@ def extreme_weather_episodes(readings: DataFrame) -> DataFrame:
         _episodes(readings, "LOW_VISIBILITY", visibility < 1000, visibility < 200, F.min))
 
 
+def _since_first_alert(readings: DataFrame, open_alerts: DataFrame, alert_type: str, earlier: int = 0) -> DataFrame:
+    """Readings of the rule's measure after a station's first open alert, and at least the ``earlier`` ones before them.
+
+    How far back those reach is told by the hours that have readings, of which there are never more than readings: a
+    station's day needs one number, whatever it reported.  Stations without open alerts are left out.
+    """
+    value = RULE_MEASURES[alert_type]
+    rows = readings.where(F.col(value).isNotNull()).select("station_id", "seq", "measured_at", value)
+    since = open_alerts.where(F.col("alert_type") == alert_type).groupBy("station_id").agg(F.min("measured_at").alias("_since"))
+    if earlier:
+        hour = F.call_function("shiftleft", F.lit(1), F.hour("measured_at"))
+        hours = rows.join(since, "station_id").where(F.col("measured_at") <= F.col("_since")).groupBy(
+            "station_id", F.to_date("measured_at").alias("_day")).agg(F.bit_count(F.bit_or(hour)).alias("_hours"))
+        back = Window.partitionBy("station_id").orderBy(F.desc("_day")).rowsBetween(Window.unboundedPreceding, 0)
+        enough = hours.select("station_id", "_day", F.sum("_hours").over(back).alias("_hours")).where(F.col("_hours") >= earlier)
+        start = enough.groupBy("station_id").agg(F.max("_day").cast("timestamp").alias("_start"))
+        since = since.join(start, "station_id", "left").select("station_id", F.col("_start").alias("_since"))
+    return rows.join(since, "station_id").where(
+        F.col("_since").isNull() | (F.col("measured_at") >= F.col("_since"))).drop("_since")
+
+
+def _calm_readings(readings: DataFrame, open_alerts: DataFrame) -> DataFrame:
+    """(station, alert type, time) of readings after the open alerts that fire no such alert."""
+    temperature = temperature_context(distinct_readings(_since_first_alert(readings, open_alerts, "TEMP_ANOMALY", 20)))
+    pressure = pressure_context(distinct_readings(_since_first_alert(readings, open_alerts, "PRESSURE_DROP", 1)))
+    wind = _since_first_alert(readings, open_alerts, "HIGH_WIND")
+    visibility = _since_first_alert(readings, open_alerts, "LOW_VISIBILITY")
+    outlier, jump = temperature_rule(*map(F.col, ("_x", "_n", "_s", "_q")))[0], pressure_rule(F.col("pressure_hpa"), F.col("_prev_p"))[0]
+    calm = {
+        "TEMP_ANOMALY": temperature.where(~F.coalesce(outlier, F.lit(False))),
+        "PRESSURE_DROP": pressure.where(~F.coalesce(jump, F.lit(False))),
+        "HIGH_WIND": wind.where(F.col("wind_speed_ms") <= 15),
+        "LOW_VISIBILITY": visibility.where(F.col("visibility_m") >= 1000),
+    }
+    return reduce(DataFrame.unionByName, (d.select("station_id", F.lit(rule).alias("alert_type"), "measured_at") for rule, d in calm.items()))
+
+
 def resolve_alerts(alerts: DataFrame, readings: DataFrame) -> DataFrame:
     """``alerts`` with ``resolved_at`` set where the station has since had a reading that fires no such alert.
 
-    The next calm reading is searched within the alert's day first, then among
-    the first calm readings of later days, so no task holds a whole series.
+    Only readings of stations with open alerts are looked at, from shortly before the first of these on.  The next calm
+    reading is searched within the alert's day first, then among the first calm readings of later days, so no task holds a
+    whole series.
     """
-    items = [F.struct(F.lit(rule).alias("alert_type"), F.col(c).isNotNull().alias("_has")) for rule, c in RULE_MEASURES.items()]
-    measured = distinct_readings(readings).select("station_id", "seq", "measured_at", F.inline(F.array(*items))).where("_has")
-    fired = anomaly_alerts(readings).select("station_id", "alert_type", "seq", "measured_at")
-    calm = measured.join(fired, ["station_id", "alert_type", "seq", "measured_at"], "left_anti").select(
-        "station_id", "alert_type", "measured_at", F.col("measured_at").alias("_calm"))
     open_alerts = alerts.where(F.col("resolved_at").isNull() & F.col("measured_at").isNotNull()
                                & F.col("alert_type").isin(*RULE_MEASURES))
     asked = open_alerts.select("station_id", "alert_type", "measured_at").distinct()
+    calm = _calm_readings(readings, asked).withColumn("_calm", F.col("measured_at"))
     keys = ["station_id", "alert_type"]
     events = asked.withColumn("_calm", F.lit(None).cast("timestamp")).unionByName(calm).withColumn(
         "_day", F.to_date("measured_at"))

@@ -8,7 +8,7 @@ from decimal import Decimal
 import pytest
 from pyspark.sql import functions as F
 
-from aerolith.operators.anomalies import anomaly_alerts
+from aerolith.operators.anomalies import anomaly_alerts, extreme_weather_episodes, resolve_alerts, to_alert_rows
 from aerolith.plans import alerting
 from aerolith.sources.tables import read_alerts
 from helpers import assert_same_rows
@@ -128,3 +128,27 @@ def test_small_chunks_on_odd_rows(spark, odd_tables, duck_odd):
     got = alerting.anomaly_alerts(spark, odd_tables, chunk_rows=21).toPandas()
     want = duck_odd.execute(alerting.ANOMALY_ALERTS_SQL).df()
     assert_same_rows(got, want, COLS)
+
+
+def test_alerts_end_by_readings_that_came_after_them(spark):
+    # Twenty steady readings long before the alert decide whether the reading after it is an outlier.
+    temps = [10, 11] * 12 + [30, 10.5, None, 40]
+    readings = _readings(spark, temps=temps).where(F.col("temp_c").isNotNull())
+    at = {r.seq: r.measured_at for r in readings.collect()}
+    fired = anomaly_alerts(readings).where(F.col("alert_type") == "TEMP_ANOMALY")
+    stored = to_alert_rows(fired, F.current_timestamp(), 0)
+    other = stored.limit(1).withColumn("station_id", F.lit("elsewhere"))
+    got = {(r.station_id, r.measured_at): r.resolved_at for r in resolve_alerts(stored.unionByName(other), readings).collect()}
+    station = readings.first().station_id
+    assert got[station, at[25]] == at[26] and got[station, at[28]] is None
+    assert [v for (s, _), v in got.items() if s == "elsewhere"] == [None]
+
+
+def test_episodes_continue_over_days_and_gaps(spark):
+    day = lambda d, h: dt.datetime(2025, 1, d, h)
+    winds = [(day(1, 22), 16), (day(1, 23), 17), (day(2, 0), 26), (day(4, 5), 18), (day(4, 6), 3), (day(5, 0), 4), (day(6, 0), 20), (day(6, 1), None),
+             (day(6, 2), 21)]
+    rows = [("a", i, t, None if w is None else Decimal(w), None) for i, (t, w) in enumerate(winds)]
+    readings = spark.createDataFrame(rows * 2, "station_id string, seq long, measured_at timestamp, wind_speed_ms decimal(6,3), visibility_m int")
+    got = sorted((r.first_seq, r.readings, r.peak_value, r.severity) for r in extreme_weather_episodes(readings).collect())
+    assert got == [(0, 4, Decimal(26), "CRITICAL"), (6, 2, Decimal(21), "WARNING")]
