@@ -78,11 +78,11 @@ def document_quality(spark: SparkSession, base: str) -> DataFrame:
 
 
 def document_tokens(spark: SparkSession, base: str) -> DataFrame:
-    """Size of each document in bytes and tokens, and whether it is over a context of 4,096 tokens."""
+    """Size of each document in bytes and tokens, whether it is over a context of 4,096 tokens, and how many characters fit into one."""
     docs = read_table(spark, base, "documents").select("doc_id", "text")
-    counted = token_counts.count_tokens(docs, tokenizer_file("piece_bpe_32k.model"))
+    counted = token_counts.count_tokens(docs, tokenizer_file("piece_bpe_32k.model"), budget=4096)
     return counted.select("doc_id", F.coalesce(F.octet_length("text"), F.lit(0)).cast("long").alias("n_bytes"), "n_tokens",
-                          (F.col("n_tokens") > 4096).alias("over_limit"))
+                          (F.col("n_tokens") > 4096).alias("over_limit"), "fitting_chars")
 
 
 def without_repeats(spark: SparkSession, base: str) -> DataFrame:

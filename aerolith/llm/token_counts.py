@@ -5,6 +5,9 @@ merge ever crosses these places, and the tokens of a text up to such a place are
 therefore the count at the last such place before it plus that of the part begun since.  Parts are short
 and repeat; each is encoded once, and counts at all places of a text are running sums.
 
+Inside a part, the counts of all prefixes come from dynamic programming: the tokens of a prefix are those of a shorter one
+and one more piece, and that piece is the only one that the model leaves standing beside the last token before it.
+
 With the table of a text at hand, its count, the count of any prefix, and the longest prefix within a budget need no encoding
 of the text.  Models whose pieces do cross these places are counted with the whole text as one part.
 
@@ -28,8 +31,8 @@ from aerolith.llm.common import send_small_batches
 #: How the vocabulary writes a blank.
 _BLANK = "▁"
 _PARTS = re.compile(r" +[^ \n]*|\n|[^ \n]+")
-#: Parts kept with their counts; beyond that the memory starts anew.
-_KEPT = 500_000
+#: Parts kept with their counts; beyond that the memory starts anew.  Longer parts hardly repeat and are not kept.
+_KEPT, _KEPT_LENGTH = 500_000, 64
 
 
 class PrefixCounter:
@@ -40,8 +43,11 @@ class PrefixCounter:
         pieces = [self._model.id_to_piece(i) for i in range(self._model.get_piece_size())]
         self._divides = not any(re.search(f"[^{_BLANK}]{_BLANK}|\n", p) for p in pieces)
         self._known: dict[str, int] = {}
+        self._pieces = {p: i for i, p in enumerate(pieces) if not (self._model.is_control(i) or self._model.is_byte(i) or self._model.is_unknown(i))}
+        self._longest = max(map(len, self._pieces))
+        self._beside: dict[tuple[str, str], bool] = {}
 
-    def _encode(self, parts: set[str]) -> None:
+    def _encode(self, parts: set[str]) -> dict[str, int]:
         """Count parts not seen before.
 
         The model puts a blank before each text.  It stands for a part's own first blank; parts without one follow a
@@ -49,8 +55,11 @@ class PrefixCounter:
         """
         order = [*parts]
         encoded = self._model.encode([p[1:] if p[0] == " " else "\n" + p for p in order], num_threads=1)
-        self._known.update((p, len(ids) - (0 if p[0] == " " else 2)) for p, ids in zip(order, encoded))
-        self._known[" "] = 1  # a lone blank: the model gives an empty text no token
+        counts = {p: len(ids) - (0 if p[0] == " " else 2) for p, ids in zip(order, encoded)}
+        if " " in counts:
+            counts[" "] = 1  # a lone blank: the model gives an empty text no token
+        self._known.update((p, n) for p, n in counts.items() if len(p) <= _KEPT_LENGTH)
+        return counts
 
     def tokens(self, parts: list[str]) -> list[int]:
         """Tokens of each part."""
@@ -58,10 +67,37 @@ class PrefixCounter:
             self._known.clear()
         found = [*map(self._known.get, parts)]
         if None in found:
-            self._encode({p for p, n in zip(parts, found) if n is None})
-            found = [*map(self._known.get, parts)]
+            new = self._encode({p for p, n in zip(parts, found) if n is None})
+            found = [new[p] if n is None else n for p, n in zip(parts, found)]
         return found
 
+    def _stand(self, left: str, right: str) -> bool:
+        """Whether the model leaves two pieces as they are when one follows the other."""
+        if len(self._beside) > _KEPT:
+            self._beside.clear()
+        pair = left, right
+        if pair not in self._beside:
+            ids = self._model.encode("\n" + (left + right).replace(_BLANK, " "))[2:]
+            self._beside[pair] = ids == [i for p in pair for i in self._ids(p)]
+        return self._beside[pair]
+
+    def _ids(self, piece: str) -> list[int]:
+        """A piece's id, or those of its bytes if the vocabulary lacks the character."""
+        return [self._pieces[piece]] if piece in self._pieces else [self._model.piece_to_id(f"<0x{b:02X}>") for b in piece.encode()]
+
+    def prefix_counts(self, part: str) -> list[int]:
+        """Tokens of the first 0, 1, 2, ... characters of a part."""
+        part = part.replace(" ", _BLANK)
+        counts, last = [0], [""]
+        for end in range(1, len(part) + 1):
+            for start in range(max(0, end - self._longest), end):
+                piece = part[start:end]
+                if (piece in self._pieces or start == end - 1) and (start == 0 or self._stand(last[start], piece)):
+                    break
+            counts.append(counts[start] + len(self._ids(piece)))
+            last.append(piece)
+        return counts
+
     def table(self, text: str | None) -> PrefixTable:
         """The running counts of a text."""
         text = (text or "").replace(_BLANK, " ")
@@ -93,7 +129,7 @@ class PrefixTable:
         at = int(np.searchsorted(ends, chars + 1, side="right"))  # parts that lie in the prefix whole
         before = int(self._upto[at - 1]) if at else 0
         begun = chars + 1 - (int(ends[at - 1]) if at else 0)
-        return before + (self._counter.tokens([self._parts[at][:begun]])[0] if at < len(ends) and begun else 0)
+        return before + (self._counter.prefix_counts(self._parts[at][:begun])[-1] if at < len(ends) and begun else 0)
 
     def longest_prefix(self, budget: int) -> int:
         """The most characters that take at most ``budget`` tokens."""
@@ -101,8 +137,7 @@ class PrefixTable:
         chars = sum(len(p) for p in self._parts[:at]) - 1
         if at < len(self._parts):
             part, left = self._parts[at], budget - (int(self._upto[at - 1]) if at else 0)
-            begun = [part[:n] for n in range(1, len(part))]
-            chars += max((len(p) for p, n in zip(begun, self._counter.tokens(begun)) if n <= left), default=0)
+            chars += max(i for i, n in enumerate(self._counter.prefix_counts(part)) if n <= left)
         return max(chars, 0)
 
 
@@ -111,14 +146,21 @@ def prefix_counter(file: bytes) -> PrefixCounter:
     return PrefixCounter(file)
 
 
-def count_tokens(docs: DataFrame, model: bytes) -> DataFrame:
-    """``docs`` with ``n_tokens``: tokens of ``text`` without begin and end tokens."""
+def count_tokens(docs: DataFrame, model: bytes, budget: int | None = None) -> DataFrame:
+    """``docs`` with ``n_tokens``: tokens of ``text`` without begin and end tokens.
+
+    With a ``budget`` also ``fitting_chars``: the most characters from the text's start that take at most so many tokens.
+    """
     sent = docs.sparkSession.sparkContext.broadcast(model)  # one vocabulary file
 
-    @F.pandas_udf("long")
-    def counted(texts: Iterator[pd.Series]) -> Iterator[pd.Series]:
+    @F.pandas_udf("struct<n_tokens:long,fitting_chars:long>")
+    def counted(texts: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
         counter = prefix_counter(sent.value)
         for batch in texts:
-            yield pd.Series([counter.table(t).total for t in batch], dtype="int64")
+            tables = [counter.table(t) for t in batch]
+            fitting = [None if budget is None else len(t or "") if p.total <= budget else p.longest_prefix(budget) for t, p in zip(batch, tables)]
+            yield pd.DataFrame({"n_tokens": [p.total for p in tables], "fitting_chars": pd.array(fitting, dtype="Int64")})
 
-    return send_small_batches(docs).withColumn("n_tokens", counted("text"))
+    given = [F.col(f"document.{c}") for c in docs.columns if c not in ("n_tokens", "fitting_chars")]
+    answers = ["counted.n_tokens"] if budget is None else ["counted.n_tokens", "counted.fitting_chars"]
+    return send_small_batches(docs).select(F.struct(*docs.columns).alias("document"), counted("text").alias("counted")).select(*given, *answers)
