@@ -127,16 +127,17 @@ def drop_near_duplicates(docs: DataFrame, shingle: int = 3, max_distance: int =
 
     Of rows that repeat that id, one stays, by the hash of its text; rows without an id stay, for nothing tells which document they are.
     """
-    hashed = docs.withColumn("_text_hash", F.xxhash64("text"))
-    row = ["doc_id", "_text_hash"]
-    groups = near_duplicates(hashed.select("text", *row), shingle, max_distance, ("_text_hash",)).where("doc_id IS NOT NULL")
+    hashed = docs.select(F.struct(*docs.columns).alias("document"), "doc_id", "text", F.xxhash64("text").alias("text_hash"))
+    row = ["doc_id", "text_hash"]
+    groups = near_duplicates(hashed.select("text", *row), shingle, max_distance, ("text_hash",)).where("doc_id IS NOT NULL")
     texts = written(groups.groupBy(*row, "component_id", "component").agg(F.count("*").alias("n")), "grouped-texts")
     smallest = texts.where("doc_id = component_id")
-    chosen = smallest.groupBy("component").agg(F.min("_text_hash").alias("chosen"))
+    chosen = smallest.groupBy("component").agg(F.min("text_hash").alias("chosen"))
     others = texts.where("doc_id <> component_id").select(*row).unionByName(
-        smallest.join(chosen, "component").where("_text_hash <> chosen").select(*row))
+        smallest.join(chosen, "component").where("text_hash <> chosen").select(*row))
+    hashed = hashed.drop("text")
     kept = hashed.join(written(others, "near-duplicates"), row, "left_anti")
     copied = written(smallest.where("n > 1").select(*row), "copied-texts")
     if not copied.isEmpty():
         kept = kept.join(copied, row, "left_anti").unionByName(kept.join(copied, row, "left_semi").dropDuplicates(row))
-    return kept.select(*docs.columns)
+    return kept.select("document.*")

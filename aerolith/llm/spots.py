@@ -23,7 +23,8 @@ COMMON = tuple(
     "der die das den dem des ein eine einer und ist war von zu mit auf für als auch sich im nicht "
     "le la les un une du et est que qui dans pour par sur au avec ne pas "
     "el los las de en y se con una por es su lo como más".split())
-CHAIN = 2
+#: Text in one range of ids, about.
+RANGE_BYTES = 64_000_000
 
 
 def _next(array: Column, by: int = 1) -> Column:
@@ -71,27 +72,34 @@ def likeness(a: Column, b: Column, floor: float = 0.0) -> Column:
 def with_next_document(docs: DataFrame, *columns: str) -> DataFrame:
     """``docs`` with ``next_<column>`` from the document with the next larger ``doc_id``; the first follows the last.
 
-    Documents are dealt out by ranges of ids, whose ends come from the ids' quantiles.  The first document of each
-    range also goes to the range before it, so every neighbour is found within a range.  Rows that repeat an id follow each other.
+    Documents are dealt out by ranges of ids, each with about ``RANGE_BYTES`` of text, so there are more ranges in a larger table, not larger
+    ones.  The first document of each range also goes to the range before it, so every neighbour is found within a range.
+    Only the first id of each range passes through the driver.
+
+    Rows that repeat an id follow each other; rows without an id come before all others.  Columns of ``docs`` that are
+    already called ``next_<column>`` are replaced.
     """
-    ranges = max(1, min(int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions")), 1000))
-    shares = [i / ranges for i in range(1, ranges)] or [0.5]
-    ends = docs.agg(F.percentile_approx("doc_id", shares, 10_000)).first()[0] or []
-    ends = F.array(*[F.lit(e).cast("long") for e in sorted(set(ends))]) if ends else F.array().cast("array<long>")
-    range_of = F.size(F.filter(ends, lambda end: end < F.col("doc_id")))
-    firsts = docs.groupBy(range_of.alias("range")).agg(F.min("doc_id").alias("first")).where("first is not null").orderBy("range").collect()
-    dealt = docs.withColumn("range", range_of).withColumn("guest", F.lit(False))
-    if firsts:
-        before = [firsts[i - 1]["range"] for i in range(len(firsts))]  # the first document of all visits the last range
-        ids = [r["first"] for r in firsts]
-        target = F.element_at(F.array(*map(F.lit, before)), F.array_position(F.array(*[F.lit(i).cast("long") for i in ids]), F.col("doc_id").cast("long")).cast("int"))
-        places = F.when(F.col("doc_id").isin(ids), F.array(F.struct(range_of.alias("range"), F.lit(False).alias("guest")),
-                                                           F.struct(target.alias("range"), F.lit(True).alias("guest"))))
-        places = F.coalesce(places, F.array(F.struct(range_of.alias("range"), F.lit(False).alias("guest"))))
-        dealt = docs.withColumn("place", F.explode(places)).select(*docs.columns, "place.range", "place.guest")
-    order = Window.partitionBy("range").orderBy("guest", "doc_id", *[c for c in columns[:1]])
-    return (dealt.select("*", *[F.lead(c).over(order).alias(f"next_{c}") for c in columns])
-            .where(~F.col("guest")).drop("range", "guest"))
+    n_bytes = docs.agg(F.sum(F.octet_length("text"))).first()[0] or 0
+    ranges = max(int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions")), n_bytes // RANGE_BYTES + 1)
+    ids = docs.select(F.col("doc_id").cast("long").alias("id")).where("id IS NOT NULL").repartitionByRange(ranges, "id")
+    firsts = sorted(r["first"] for r in ids.groupBy(F.spark_partition_id()).agg(F.min("id").alias("first")).collect())
+    last = max(len(firsts) - 1, 0)
+    # folded into one constant, however many ranges there are
+    starts = F.split(F.lit(",".join(map(str, firsts or [0]))), ",").cast("array<long>")
+    own = F.col("document.doc_id").cast("long")
+    steps = F.array(*[F.lit(1 << i) for i in reversed(range(last.bit_length()))]).cast("array<int>")
+    # binary search for the last range that starts at or before the id
+    found = F.aggregate(steps, F.lit(0), lambda at, step: F.when((at + step <= last) & (F.get(starts, at + step) <= own), at + step).otherwise(at))
+    place = lambda where, guest: F.struct(where.alias("range"), F.lit(guest).alias("guest"))
+    before = F.when(F.col("range") == 0, F.lit(last)).otherwise(F.col("range") - 1)
+    places = F.when(F.get(starts, F.col("range")) == own, F.array(place(F.col("range"), False), place(before, True))).otherwise(
+        F.array(place(F.col("range"), False)))
+    dealt = (docs.select(F.struct(*docs.columns).alias("document")).withColumn("range", found)
+             .select("document", F.explode(places).alias("place")).select("document", "place.range", "place.guest").repartition(ranges, "range"))
+    order = Window.partitionBy("range").orderBy("guest", "document.doc_id", *[f"document.{c}" for c in columns[:1]])
+    following = [F.lead(f"document.{c}").over(order).alias(f"next_{c}") for c in columns]
+    given = [f"document.{c}" for c in docs.columns if c not in {f"next_{c}" for c in columns}]
+    return dealt.select("document", "guest", *following).where(~F.col("guest")).select(*given, *[f"next_{c}" for c in columns])
 
 
 def similar_documents(docs: DataFrame, threshold: float = 0.8) -> tuple[DataFrame, DataFrame]:
