@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import datetime as dt
 import math
 
 import numpy as np
@@ -226,3 +227,16 @@ def test_delta_histogram_counts_every_change(spark, tables):
         assert h["count"].sum() == len(values)
         assert np.allclose(h["bin_low"], edges[:-1]) and np.allclose(h["bin_high"], edges[1:])
         assert np.abs(np.cumsum(h["count"]) - np.cumsum(counts)).max() <= (np.abs(values[:, None] - edges[None, 1:-1]) < 1e-9).sum()
+
+
+def test_copies_are_collapsed_by_one_number_per_reading(spark):
+    from aerolith.sources.tables import null_flags
+
+    at = dt.datetime(2025, 1, 1)
+    rows = [(1, "a", at, 2.5, None, "x"), (1, "a", at, 2.5, None, "x"), (2, "a", at, None, None, "y"), (3, None, at, 0.0, 4, None)]
+    flags = null_flags(spark.createDataFrame(rows, "seq long, station_id string, measured_at timestamp, temp_c double, wind_deg int, raw_payload string"))
+    assert sorted(map(tuple, flags.collect()), key=lambda r: r[0]) == [
+        (1, "a", at, 1, None, 1), (2, "a", at, None, None, 1), (3, None, at, 1, 1, None)]
+    plan = flags._jdf.queryExecution().optimizedPlan().toString()
+    kept = next(line for line in plan.splitlines() if "Aggregate" in line)
+    assert kept.count("first(") == 1  # what each reading takes in memory does not grow with the number of columns
