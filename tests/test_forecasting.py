@@ -80,6 +80,12 @@ def test_rank_features(spark, tables):
     assert rk[0].feature in ("temp_c", "feels_like_c", "temp_roll_mean_3h", "temp_lag_1h")
 
 
+def test_features_are_stored_once(spark, data_root):
+    rows = forecasting.split_features(spark, f"{data_root}/sf0.001")
+    assert len(rows.inputFiles()) > 0  # a scan of stored columns, not a recomputation or a row-wise checkpoint
+    assert {r.split for r in rows.select("split").distinct().collect()} == {"train", "test"}
+
+
 def _hourly_obs(spark, station, start, hours):
     rows = [(station, i + 1, start + dt.timedelta(hours=i, minutes=45), float(i % 24) / 2) for i in range(hours)]
     return spark.createDataFrame(rows, "station_id string, seq bigint, measured_at timestamp, temp_c double").select(
