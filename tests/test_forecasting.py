@@ -86,6 +86,18 @@ def test_features_are_stored_once(spark, data_root):
     assert {r.split for r in rows.select("split").distinct().collect()} == {"train", "test"}
 
 
+def test_features_are_ranked_one_by_one(spark):
+    rows = [(float(i), float(i % 3), 1.0, 2.0 * i + i % 2) for i in range(30)]
+    df = spark.createDataFrame(rows, "rising double, cycle double, constant double, target double")
+    ranked = forecast.rank_features(df, "target", features=("rising", "cycle", "constant"))
+    expected = df.toPandas().corr()["target"]
+    found = {r.feature: r.r for r in ranked.collect()}
+    assert set(found) == {"rising", "cycle"}  # a constant has no correlation
+    assert all(found[f] == pytest.approx(expected[f]) for f in found)
+    plan = ranked._jdf.queryExecution().optimizedPlan().toString()
+    assert "Aggregate [feature#" in plan  # not one aggregate over all features
+
+
 def _hourly_obs(spark, station, start, hours):
     rows = [(station, i + 1, start + dt.timedelta(hours=i, minutes=45), float(i % 24) / 2) for i in range(hours)]
     return spark.createDataFrame(rows, "station_id string, seq bigint, measured_at timestamp, temp_c double").select(
