@@ -7,7 +7,7 @@ import datetime as dt
 import pytest
 from pyspark.sql import functions as F
 
-from aerolith.operators import evaluation, forecast
+from aerolith.operators import boosting, evaluation, forecast
 from aerolith.operators.features import FEATURES
 from aerolith.plans import forecasting
 from aerolith.sources.tables import read_stored
@@ -151,3 +151,25 @@ def test_cycle_appends_then_fills_actuals(spark, data_root):
     assert added.where("pred_temp_c is null or actual_temp_c is not null").count() == 0
     acf = forecasting.holdout_residual_autocorrelation(spark, tables, trees=2).toPandas()
     assert len(acf) > 0 and acf["lag"].between(1, 48).all() and (acf["r"].dropna().abs() <= 1 + 1e-9).all()
+
+
+def test_boosted_trees_find_the_best_splits(spark):
+    rows = [(float(i % 40), float(i * 7 % 11), 10.0 if i % 40 > 25 else float(i * 7 % 11 > 4)) for i in range(4400)]
+    df = spark.createDataFrame([(a, b, y, -y) for a, b, y in rows], "a double, b double, y double, opposite double")
+    fitted = boosting.boosted_trees(df, ["a", "b"], ["y", "opposite"], trees=30, depth=2, step=0.5, sampling=1.0, seed=1)
+    for model, label in zip(fitted, ("y", "opposite")):
+        assert model.n_trees == 30 and model.gains()[0] > model.gains()[1] > 0
+        found = model.transform(df).agg(F.max(F.abs(F.col("prediction") - F.col(label)))).first()[0]
+        assert found < 0.01  # two splits explain every row
+
+
+def test_all_horizons_share_the_jobs_of_a_tree(spark):
+    df = spark.range(3000).selectExpr("cast(id % 50 as double) x", *[f"cast(id % 50 + {h} as double) target_temp_{h}h" for h in (1, 3, 6, 24)])
+    sc = spark.sparkContext
+
+    def jobs(trees):
+        sc.setJobGroup(f"fit-{trees}", "training")
+        forecast.train_models(df, features=["x"], trees=trees, depth=3)
+        return len(sc.statusTracker().getJobIdsForGroup(f"fit-{trees}"))
+
+    assert jobs(12) - jobs(2) == 10 * 3  # one per level
