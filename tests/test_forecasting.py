@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import datetime as dt
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
@@ -86,6 +87,13 @@ def test_features_are_stored_once(spark, data_root):
     assert {r.split for r in rows.select("split").distinct().collect()} == {"train", "test"}
 
 
+def test_scoring_uses_the_features_of_training(spark, data_root, monkeypatch):
+    stored, store = [], forecasting.stored_once
+    monkeypatch.setattr(forecasting, "stored_once", lambda df, name: stored.append(name) or store(df, name))
+    scored = forecasting.score_holdout(spark, f"{data_root}/sf0.001", trees=1)
+    assert stored == ["features"] and scored.count() > 0
+
+
 def test_features_are_ranked_one_by_one(spark):
     rows = [(float(i), float(i % 3), 1.0, 2.0 * i + i % 2) for i in range(30)]
     df = spark.createDataFrame(rows, "rising double, cycle double, constant double, target double")
@@ -173,3 +181,19 @@ def test_all_horizons_share_the_jobs_of_a_tree(spark):
         return len(sc.statusTracker().getJobIdsForGroup(f"fit-{trees}"))
 
     assert jobs(12) - jobs(2) == 10 * 3  # one per level
+
+
+def test_errors_are_summed_by_node_feature_and_bin():
+    draw = np.random.default_rng(0)
+    bins, error = draw.integers(0, boosting.BINS, (5, 3000)).astype(np.uint8), draw.normal(size=3000).astype(np.float32)
+    tree = boosting.Tree(np.array([0, 3, 4]), np.array([30, 12, boosting.BINS]), np.zeros(3), np.zeros(4))
+    node = np.where(bins[0] > 30, 2, np.where(bins[3] > 12, 1, 0))  # the right child of the root is not split
+    assert (boosting.leaves(bins, tree.feature, tree.cut, 2) == node).all()
+    features, summed = np.array([0, 2, 4]), np.array([[True, False, True, False]])
+    block = boosting.Block(0, bins, error[None])
+    found, = boosting._sums(iter([block]), [tree], 2, summed, features, 1.0, (1,))
+    for i, wanted in enumerate((0, 2)):
+        for j, f in enumerate(features):
+            rows = node == wanted
+            assert (found[0, i, j, :, 0] == np.bincount(bins[f][rows], minlength=boosting.BINS)).all()
+            assert found[0, i, j, :, 1] == pytest.approx(np.bincount(bins[f][rows], error[rows], boosting.BINS), abs=0.01)
