@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from aerolith.functions.stats import grouped_quantiles
 from aerolith.functions.timefns import instant
-from aerolith.operators.features import FEATURES, HORIZONS, chronological_split, feature_frame, series_window
+from aerolith.operators.features import FEATURES, HORIZONS, chronological_split, evenly_dealt, feature_frame, series_window
 
 MODEL_NAME = "linear_measures"
 MODEL_VERSION = "1.0"
@@ -50,7 +50,7 @@ def train(rows: DataFrame, penalty: float = 1e-3) -> PipelineModel:
     imputer = Imputer(inputCols=list(FEATURES), outputCols=filled).fit(rows)
     assembler = VectorAssembler(inputCols=filled, outputCol="features")
     labels = [(m, h) for m in MEASURES for h in HORIZONS]
-    table = assembler.transform(imputer.transform(rows)).select("features", *[_label(*at) for at in labels]).persist()
+    table = assembler.transform(imputer.transform(evenly_dealt(rows))).select("features", *[_label(*at) for at in labels]).persist()
 
     def fit(at: tuple[str, int]):
         return LinearRegression(labelCol=_label(*at), predictionCol=_forecast(*at), regParam=penalty).fit(table)

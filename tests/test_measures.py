@@ -7,7 +7,7 @@ import shutil
 import pytest
 from pyspark.sql import functions as F
 
-from aerolith.operators import measures
+from aerolith.operators import features, measures
 from aerolith.plans import forecasting
 from aerolith.sources.tables import read_stored
 
@@ -22,6 +22,23 @@ def models(spark, tables, tmp_path_factory):
     return path
 
 
+def test_tasks_read_no_more_when_the_table_grows(spark, monkeypatch):
+    monkeypatch.setattr(features, "ROWS_PER_TASK", 500)
+    names = [*features.FEATURES, *[measures._label(m, h) for m in measures.MEASURES for h in measures.HORIZONS]]
+    read = []
+
+    class Fit(measures.LinearRegression):
+        def fit(self, table):
+            read.append([len(part) for part in table.rdd.glom().collect()])
+            return super().fit(table)
+
+    monkeypatch.setattr(measures, "LinearRegression", Fit)
+    rows = spark.range(0, 4000, 1, 1).selectExpr("'s' station_id", "timestamp_seconds(id * 3600) hour_start",
+                                                 *[f"cast(hash(id, {i}) % 100 as double) {c}" for i, c in enumerate(names)])
+    measures.train(rows)
+    assert all(sum(sizes) == 4000 and max(sizes) < 1000 for sizes in read) and len(read) == 16
+
+
 def test_held_out_errors(spark, tables, models):
     from pyspark.ml import PipelineModel
 
